@@ -78,7 +78,8 @@ def build_area_index(areas: DataFrame, cell_size: float, key_cols: list[str], ge
 
     Each candidate is ``struct(k, xmin, ymin, xmax, ymax, edges)`` for one part
     of one area, where ``k`` holds the key columns in sort order (the caller
-    puts its preference first, e.g. "cp NULL last, then gid").
+    puts its preference first, e.g. "cp NULL last, then gid") and each edge
+    carries its ring number ``r`` (0 for the shell).
     """
     s = float(cell_size)
     keys = F.struct(*[F.col(c) for c in key_cols]).alias("k")
@@ -88,9 +89,11 @@ def build_area_index(areas: DataFrame, cell_size: float, key_cols: list[str], ge
         "k", "part", "env",
         F.explode(_cells(F.col("env.xmin"), F.col("env.xmax"), s)).alias("cx"),
     ).select("*", F.explode(_cells(F.col("env.ymin"), F.col("env.ymax"), s)).alias("cy"))
-    e = G._v("e")
+    e, r, ri, f = G._v("e"), G._v("r"), G._v("ri"), G._v("f")
+    ringed = (f"flatten(transform(part, ({r}, {ri}) -> transform({G.ring_edges_sql(r)}, {f} -> "
+              f"named_struct('x1', {f}.x1, 'y1', {f}.y1, 'x2', {f}.x2, 'y2', {f}.y2, 'r', {ri}))))")
     edges = F.expr(
-        f"filter({G.part_edges_sql('part')}, {e} -> greatest({e}.y1, {e}.y2) >= cy * {s!r}D "
+        f"filter({ringed}, {e} -> greatest({e}.y1, {e}.y2) >= cy * {s!r}D "
         f"AND least({e}.y1, {e}.y2) <= (cy + 1) * {s!r}D AND greatest({e}.x1, {e}.x2) >= cx * {s!r}D)"
     )
     cand = F.struct(
@@ -108,7 +111,7 @@ def member_hits_sql(pt: str, cands: str) -> str:
     return f"array_distinct(transform(filter({cands}, {c} -> {test}), {h} -> {h}.k))"
 
 
-def _join_index(points: DataFrame, index: DataFrame, limit: int) -> DataFrame:
+def join_index(points: DataFrame, index: DataFrame, limit: int) -> DataFrame:
     acc, c = G._v("acc"), G._v("c")
     est = F.expr(f"size(cands) * 64 + aggregate(cands, 0L, ({acc}, {c}) -> {acc} + size({c}.edges)) * 40")
     if _fits_broadcast(index, est, limit):
@@ -136,16 +139,16 @@ def area_hits(points: DataFrame, areas: DataFrame, id_col: str, geom_col: str, k
 
     g = f"`{geom_col}`"
     p = G._v("p")
-    cell_x = f"CAST(floor({g}[0].x / {s!r}D) AS BIGINT)"
-    cell_y = f"CAST(floor({g}[0].y / {s!r}D) AS BIGINT)"
-    same_cell = (f"forall({g}, {p} -> floor({p}.x / {s!r}D) = floor({g}[0].x / {s!r}D) "
-                 f"AND floor({p}.y / {s!r}D) = floor({g}[0].y / {s!r}D))")
+    cell_x = f"CAST(floor(get({g}, 0).x / {s!r}D) AS BIGINT)"
+    cell_y = f"CAST(floor(get({g}, 0).y / {s!r}D) AS BIGINT)"
+    same_cell = (f"forall({g}, {p} -> floor({p}.x / {s!r}D) = floor(get({g}, 0).x / {s!r}D) "
+                 f"AND floor({p}.y / {s!r}D) = floor(get({g}, 0).y / {s!r}D))")
     tagged = points.withColumn("_fast", F.expr(f"coalesce(size({g}) <= 1, true) OR coalesce({same_cell}, false)"))
 
     fast = tagged.where("_fast").drop("_fast")
     fast = fast.withColumn("cx", F.expr(f"CASE WHEN size({g}) > 0 THEN {cell_x} END")) \
                .withColumn("cy", F.expr(f"CASE WHEN size({g}) > 0 THEN {cell_y} END"))
-    fast = _join_index(fast, index, limit)
+    fast = join_index(fast, index, limit)
     q, acc, h = G._v("q"), G._v("acc"), G._v("h")
     fast = fast.withColumn("_per", F.expr(f"transform({g}, {q} -> {member_hits_sql(q, 'coalesce(cands, array())')})"))
     fast = fast.withColumn("hits", F.expr(
@@ -156,7 +159,7 @@ def area_hits(points: DataFrame, areas: DataFrame, id_col: str, geom_col: str, k
     members = slow.select(F.col(id_col).alias("_pid"), F.posexplode(geom_col).alias("_m", "_pt"))
     members = members.withColumn("cx", F.expr(f"CAST(floor(_pt.x / {s!r}D) AS BIGINT)")) \
                      .withColumn("cy", F.expr(f"CAST(floor(_pt.y / {s!r}D) AS BIGINT)"))
-    members = _join_index(members, index, limit)
+    members = join_index(members, index, limit)
     members = members.select("_pid", F.explode(F.expr(member_hits_sql("_pt", "coalesce(cands, array())"))).alias("k"))
     n_members = slow.select(F.col(id_col).alias("_pid"), F.size(geom_col).alias("_n"))
     agreed = (
