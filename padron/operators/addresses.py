@@ -64,9 +64,10 @@ def validate(staged: DataFrame, labelled: DataFrame, cell_size: float | None = N
 
 def final_projection(validated: DataFrame) -> DataFrame:
     """The exported columns: gid, estado, cidade, via, hnum, nsvia, latitude, longitude, postcode."""
-    pt = G.single_point("geom")
-    deg = P.to_degrees(pt["x"], pt["y"])
-    return validated.select(
+    staged = validated.withColumn("_pt", G.single_point("geom"))
+    staged = staged.withColumn("_deg", P.to_degrees(F.col("_pt.x"), F.col("_pt.y")))
+    deg = F.col("_deg")
+    return staged.select(
         "gid",
         F.col("estado_name").alias("estado"),
         F.col("municipio_name").alias("cidade"),

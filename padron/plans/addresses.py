@@ -42,9 +42,9 @@ def classify_postcodes(spark: SparkSession, base: str) -> DataFrame:
 
 def points_to_wgs84(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    pt = G.single_point("geom")
-    deg = P.to_degrees(pt["x"], pt["y"])
-    return t.address_points.select("gid", deg["lon"].alias("longitude"), deg["lat"].alias("latitude"))
+    staged = t.address_points.select("gid", G.single_point("geom").alias("_pt"))
+    staged = staged.withColumn("_deg", P.to_degrees(F.col("_pt.x"), F.col("_pt.y")))
+    return staged.select("gid", F.col("_deg.lon").alias("longitude"), F.col("_deg.lat").alias("latitude"))
 
 
 def dedupe_reloaded_files(spark: SparkSession, base: str) -> DataFrame:
