@@ -45,6 +45,18 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(n)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Make every column a plain attribute before array loops refer to it.
+
+    The optimizer inlines a computed column into the projection that uses
+    it; inside an array lambda that would recompute it for every element.
+    A one-row-per-row generator is a barrier the inlining does not cross,
+    at the cost of one pass over the row.
+    """
+    packed = df.select(F.explode(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))).alias("_row"))
+    return packed.select(*[F.col(f"_row.`{c}`").alias(c) for c in df.columns])
+
+
 def _cells(lo: Column, hi: Column, size: float) -> Column:
     return F.sequence(F.floor(lo / F.lit(size)).cast("long"), F.floor(hi / F.lit(size)).cast("long"))
 
@@ -137,6 +149,7 @@ def area_hits(points: DataFrame, areas: DataFrame, id_col: str, geom_col: str, k
     limit = conf_int(spark, BROADCAST_KEY, DEFAULT_BROADCAST_BYTES)
     index = build_area_index(areas, s, key_cols, area_geom_col)
 
+    points = materialize(points)
     g = f"`{geom_col}`"
     p = G._v("p")
     cell_x = f"CAST(floor(get({g}, 0).x / {s!r}D) AS BIGINT)"
