@@ -26,6 +26,24 @@ from .postal import label_postal_areas_full, store
 
 CELL_SIZE_M = 10_000.0
 
+# Reference SQL (DuckDB) over the input tables registered as views by name.
+CLASSIFY_POSTCODES_SQL = """
+SELECT gid, CASE WHEN cp IS NULL THEN 'null'
+                 WHEN length(cp) > 0 AND replace(cp, '0', '') = '' THEN 'zero' ELSE 'other' END AS cp_class
+FROM address_points
+"""
+
+DEDUPE_RELOADED_SQL = """
+SELECT gid, source_file, record_no, tipovial, nomvial, numext, nomasen, cp, geom
+FROM (SELECT *, row_number() OVER (PARTITION BY source_file, record_no ORDER BY gid) AS rn FROM address_points)
+WHERE rn = 1
+"""
+
+STAGE_ADDRESSES_SQL = """
+SELECT gid, concat_ws(' ', tipovial, nomvial) AS via, numext AS hnum, nomasen AS nsvia, cp AS postcode_original, geom
+FROM address_points
+"""
+
 
 def stage_addresses(spark: SparkSession, base: str) -> DataFrame:
     """Narrow staging table, stored fresh on each run; gid must be unique and not NULL."""

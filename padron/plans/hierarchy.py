@@ -12,6 +12,29 @@ from ..session import work_dir
 from ..sources.tables import JURISDICTION_SHAPES, JURISDICTIONS, Tables, table_path
 
 
+# Reference SQL (DuckDB) over the input tables registered as views by name.
+ADMIN_LEVELS_SQL = """
+SELECT osm_id, isolabel_ext,
+       CASE WHEN length(isolabel_ext) = 6 THEN 'state' WHEN length(isolabel_ext) > 6 THEN 'municipality' END AS level
+FROM jurisdictions
+"""
+
+PARENT_LOOKUP_SQL = """
+SELECT m.osm_id, m.name, m.parent_id, p.isolabel_ext AS state_label, p.name AS state_name
+FROM jurisdictions m JOIN jurisdictions p ON m.parent_id = p.osm_id
+WHERE length(m.isolabel_ext) > 6
+"""
+
+ATTACH_ATTRIBUTES_SQL = """
+SELECT s.osm_id, j.isolabel_ext, j.name, j.parent_id, s.geom
+FROM jurisdiction_shapes s JOIN jurisdictions j ON s.osm_id = j.osm_id
+"""
+
+MIGRATE_SQL = """
+SELECT osm_id, parent_id, isolabel_ext, name FROM jurisdictions WHERE starts_with(isolabel_ext, 'MX')
+"""
+
+
 def admin_levels(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return t.jurisdictions.select("osm_id", "isolabel_ext", state_level(F.col("isolabel_ext")).alias("level"))
