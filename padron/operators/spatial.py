@@ -243,7 +243,7 @@ def polygon_pairs(left: DataFrame, right: DataFrame, left_key: str, right_key: s
     rg = right.select(F.col(right_key).alias("rk"), G.trapezoid_edges(geom_col).alias("rt"), G.geometry_edges(geom_col).alias("rsegs"))
     if _fits_broadcast(rg, F.expr("(size(rt) + size(rsegs)) * 48 + 64"), limit):
         rg = F.broadcast(rg)
-    joined = spread(pairs).join(lg, "lk").join(rg, "rk")
+    joined = materialize(spread(pairs).join(lg, "lk").join(rg, "rk"))
     b1, b2 = G._v("b"), G._v("b")
     near = joined.select(
         "lk", "rk", "le", "lt", "lsegs",
@@ -251,12 +251,14 @@ def polygon_pairs(left: DataFrame, right: DataFrame, left_key: str, right_key: s
         F.expr(f"filter(rsegs, {b2} -> greatest({b2}.x1, {b2}.x2) >= le.xmin AND least({b2}.x1, {b2}.x2) <= le.xmax)").alias("ns"),
     )
     a, b = G._v("a"), G._v("b")
+    near = materialize(near)
     scored = near.select(
         "lk", "rk", "lsegs", "ns",
         F.expr(f"CASE WHEN size(nt) > 0 THEN {G.overlap_area_sql('lt', 'nt', 'le.ymin')} ELSE 0D END").alias("raw"),
     )
     touching = F.expr(f"size(ns) > 0 AND exists(lsegs, {a} -> exists(ns, {b} -> {G.segments_intersect_sql(a, b)}))")
-    out = scored.where((F.col("raw") >= MIN_OVERLAP_M2) | touching)
+    scored = materialize(scored.select("lk", "rk", "raw", F.when(F.col("raw") >= MIN_OVERLAP_M2, F.lit(True)).otherwise(touching).alias("hit")))
+    out = scored.where("hit")
     return out.select(
         F.col("lk").alias(left_key), F.col("rk").alias(right_key),
         F.when(F.col("raw") < MIN_OVERLAP_M2, F.lit(0.0)).otherwise(F.col("raw")).alias("overlap"),
