@@ -42,7 +42,8 @@ def overlap_pairs(postal: DataFrame, regions: DataFrame, region_key: str, cell_s
         pv = valid_rows(pv)
     if check_regions:
         rv = valid_rows(rv)
-    return polygon_pairs(pv, rv, "gid", region_key, cell_size)
+    # both sides are fixed-size boundary tables, read several times below
+    return polygon_pairs(pv.cache(), rv.cache(), "gid", region_key, cell_size)
 
 
 def best_per_postcode(pairs: DataFrame, postal: DataFrame, regions: DataFrame, region_key: str,
@@ -112,9 +113,9 @@ def enrich_by_hierarchy(postal: DataFrame, shapes: DataFrame, jurisdictions: Dat
     municipality-level shape, only for cps whose state label is set and is
     not the capital (``MX-CMX``).
     """
-    regions = hierarchy_regions(shapes, jurisdictions, repaired)
+    regions = hierarchy_regions(shapes, jurisdictions, repaired).cache()
     st = best_hierarchy(postal, regions, "state", cell_size).select(
-        "cp", F.col("label").alias("estado_isolabel"), F.col("name").alias("estado_name"))
+        "cp", F.col("label").alias("estado_isolabel"), F.col("name").alias("estado_name")).cache()
     mu = best_hierarchy(postal, regions, "municipality", cell_size).select("cp", F.col("name").alias("municipio_name"))
     eligible = st.where(F.col("estado_isolabel").isNotNull() & (F.col("estado_isolabel") != "MX-CMX")).select("cp")
     mu = mu.join(eligible, "cp", "left_semi")
@@ -135,6 +136,7 @@ def patch_orphans(labelled: DataFrame, postal: DataFrame, shapes: DataFrame, jur
     looked up after the top-1, so a winner without a parent changes nothing.
     Adds ``patched``.
     """
+    labelled = labelled.cache()
     orphan_cps = labelled.where(F.col("cp").isNotNull() & F.col("estado_name").isNull()).select("cp").distinct()
     candidates = postal.join(orphan_cps, "cp", "left_semi").where(F.col("geom").isNotNull() & (F.size("geom") > 0))
     regions = hierarchy_regions(shapes, jurisdictions, repaired)

@@ -217,10 +217,12 @@ def repair_geometries(df: DataFrame, geom_col: str = "geom") -> DataFrame:
     """Replace invalid geometries by their even-odd repair; valid and NULL rows are untouched.
 
     Adds ``was_valid`` (the audit result).  The output has the input columns
-    in the same order.
+    in the same order.  The audited table is cached: boundary layers are of
+    fixed size (tens of thousands of shapes nationally), and both branches of
+    the split read it.
     """
     cols = df.columns
-    audited = G.with_validity(spread(df), geom_col, "was_valid")
+    audited = G.with_validity(spread(df), geom_col, "was_valid").cache()
     keep = audited.where(F.col("was_valid") | F.col("was_valid").isNull())
     bad = audited.where(~F.col("was_valid"))
     schema = bad.schema

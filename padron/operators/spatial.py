@@ -147,7 +147,8 @@ def area_hits(points: DataFrame, areas: DataFrame, id_col: str, geom_col: str, k
         cell_size = median_extent(areas, area_geom_col)
     s = float(cell_size)
     limit = conf_int(spark, BROADCAST_KEY, DEFAULT_BROADCAST_BYTES)
-    index = build_area_index(areas, s, key_cols, area_geom_col)
+    # the index comes from the fixed area table and is read by both paths
+    index = build_area_index(areas, s, key_cols, area_geom_col).cache()
 
     points = materialize(points)
     g = f"`{geom_col}`"

@@ -19,10 +19,10 @@ from ..operators import addresses as A
 from ..operators.spatial import (
     BROADCAST_KEY, DEFAULT_BROADCAST_BYTES, build_area_index, join_index, median_extent, points_in_areas,
 )
-from ..session import conf_int, work_dir
+from ..session import conf_int, stored_once, work_dir
 from ..sinks.csv_export import read_product_csv, write_product_csv
-from ..sources.tables import Tables
-from .postal import label_postal_areas_full, store
+from ..sources.tables import ADDRESS_POINTS, Tables, table_path
+from .postal import LABEL_INPUTS, label_postal_areas_full, store
 
 CELL_SIZE_M = 10_000.0
 
@@ -84,12 +84,18 @@ def point_in_postal_area(spark: SparkSession, base: str) -> DataFrame:
 
 
 def validated_addresses(spark: SparkSession, base: str) -> DataFrame:
-    """Staging plus validation columns for every address row, stored (gid, geom and text fields kept)."""
-    t = Tables(spark, base)
-    labelled = label_postal_areas_full(spark, base)
-    staged = A.stage(t.address_points)
-    validated = A.validate(staged, labelled)
-    return store(validated, "staging_validated")
+    """Staging plus validation columns for every address row, stored (gid, geom and text fields kept).
+
+    Earlier validation columns are not carried over: the staging projection
+    starts from the raw address table.  Stored once per session while the
+    inputs are unchanged, so the reports built on it share one validation.
+    """
+    def build() -> DataFrame:
+        t = Tables(spark, base)
+        labelled = label_postal_areas_full(spark, base)
+        return A.validate(A.stage(t.address_points), labelled)
+    inputs = [table_path(base, n) for n in LABEL_INPUTS + [ADDRESS_POINTS]]
+    return stored_once(spark, "staging_validated", inputs, build)
 
 
 VALIDATION_COLUMNS = ["gid", "postcode_original", "postcode_validado", "estado_name", "municipio_name", "flag_postcode_match"]
@@ -218,7 +224,8 @@ def cluster_points_spatially(spark: SparkSession, base: str, cell_size: float =
     )
     n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     path = work_dir(spark, "address_points_by_cell")
-    (df.repartitionByRange(n, "cell_x", "cell_y").sortWithinPartitions("cell_x", "cell_y", "gid")
+    # gid in the range key splits a hot cell (a dense city) over several files
+    (df.repartitionByRange(n, "cell_x", "cell_y", "gid").sortWithinPartitions("cell_x", "cell_y", "gid")
        .write.mode("errorifexists").parquet(path + "/data"))
     stored = spark.read.parquet(path + "/data")
     manifest = stored.select(

@@ -16,8 +16,10 @@ from ..functions import projection as P
 from ..operators import labeling as L
 from ..operators.repair import audit_validity, repair_geometries
 from ..operators.spatial import polygon_pairs
-from ..session import work_dir
-from ..sources.tables import Tables
+from ..session import stored_once, work_dir
+from ..sources.tables import (
+    JURISDICTION_SHAPES, JURISDICTIONS, MUNICIPALITIES, POSTAL_AREAS, STATES, Tables, table_path,
+)
 
 SRID_KEY = "srid"
 
@@ -159,14 +161,22 @@ def repaired_inputs(spark: SparkSession, base: str) -> tuple[DataFrame, DataFram
     return postal, shapes
 
 
+LABEL_INPUTS = [POSTAL_AREAS, STATES, MUNICIPALITIES, JURISDICTIONS, JURISDICTION_SHAPES]
+
+
 def label_postal_areas_full(spark: SparkSession, base: str) -> DataFrame:
-    """Repaired postal rows with their labels (gid, cp, geom, estado_name, municipio_name), stored."""
-    t = Tables(spark, base)
-    postal, shapes = repaired_inputs(spark, base)
-    labelled = L.enrich_by_layers(postal, t.states, t.municipalities)
-    patched = L.patch_orphans(labelled, postal, shapes, t.jurisdictions, repaired=True)
-    full = patched.join(postal.select("gid", "geom"), "gid").select("gid", "cp", "geom", "estado_name", "municipio_name")
-    return store(full, "postal_labelled")
+    """Repaired postal rows with their labels (gid, cp, geom, estado_name, municipio_name), stored.
+
+    Stored once per session while the input tables are unchanged; every
+    address job of the session reads the same labelled layer.
+    """
+    def build() -> DataFrame:
+        t = Tables(spark, base)
+        postal, shapes = repaired_inputs(spark, base)
+        labelled = L.enrich_by_layers(postal, t.states, t.municipalities)
+        patched = L.patch_orphans(labelled, postal, shapes, t.jurisdictions, repaired=True)
+        return patched.join(postal.select("gid", "geom"), "gid").select("gid", "cp", "geom", "estado_name", "municipio_name")
+    return stored_once(spark, "postal_labelled", [table_path(base, n) for n in LABEL_INPUTS], build)
 
 
 def label_postal_areas(spark: SparkSession, base: str) -> DataFrame:

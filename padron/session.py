@@ -39,3 +39,47 @@ def conf_int(spark: SparkSession, key: str, default: int) -> int:
 def conf_float(spark: SparkSession, key: str, default: float) -> float:
     value = spark.conf.get(key, None)
     return float(value) if value not in (None, "") else default
+
+
+_STORED: dict[tuple, str] = {}
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> tuple:
+    """Modification time and size of every input path (files or folders), from the file system."""
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    marks = []
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            marks.append((p, None))
+            continue
+        it = fs.listFiles(path, True)
+        newest, total, count = 0, 0, 0
+        while it.hasNext():
+            st = it.next()
+            newest = max(newest, st.getModificationTime())
+            total += st.getLen()
+            count += 1
+        marks.append((p, newest, total, count))
+    return tuple(marks)
+
+
+def stored_once(spark: SparkSession, name: str, inputs: list[str], build):
+    """Build and store a derived table once per session and set of unchanged inputs.
+
+    Later jobs of the same session that need the same table (for example the
+    labelled postal layer behind every address report) read the stored copy
+    instead of recomputing it, as long as no input file has changed since.
+    """
+    key = (spark.sparkContext.applicationId, name, fingerprint(spark, inputs))
+    path = _STORED.get(key)
+    if path is not None:
+        jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+        if jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath):
+            return spark.read.parquet(path)
+    path = work_dir(spark, name)
+    build().write.mode("errorifexists").parquet(path)
+    _STORED[key] = path
+    return spark.read.parquet(path)
