@@ -22,7 +22,7 @@ from ..operators.spatial import (
 from ..session import conf_int, stored_once, work_dir
 from ..sinks.csv_export import read_product_csv, write_product_csv
 from ..sources.tables import ADDRESS_POINTS, Tables, table_path
-from .postal import LABEL_INPUTS, label_postal_areas_full, store
+from .postal import LABEL_INPUTS, label_postal_areas_full
 
 CELL_SIZE_M = 10_000.0
 
@@ -46,11 +46,8 @@ FROM address_points
 
 
 def stage_addresses(spark: SparkSession, base: str) -> DataFrame:
-    """Narrow staging table, stored fresh on each run; gid must be unique and not NULL."""
-    t = Tables(spark, base)
-    staged = A.stage(t.address_points)
-    A.require_unique_key(staged, "gid")
-    return store(staged, "staging")
+    """Narrow staging table, stored for the current input state; gid must be unique and not NULL."""
+    return staging_table(spark, base)
 
 
 def classify_postcodes(spark: SparkSession, base: str) -> DataFrame:
@@ -91,13 +88,26 @@ def validated_addresses(spark: SparkSession, base: str) -> DataFrame:
     inputs are unchanged, so the reports built on it share one validation.
     """
     def build() -> DataFrame:
-        t = Tables(spark, base)
         labelled = label_postal_areas_full(spark, base)
-        return A.validate(A.stage(t.address_points), labelled)
+        return A.validate(staging_table(spark, base), labelled)
     inputs = [table_path(base, n) for n in LABEL_INPUTS + [ADDRESS_POINTS]]
     return stored_once(spark, "staging_validated", inputs, build)
 
 
+def staging_table(spark: SparkSession, base: str) -> DataFrame:
+    """The narrow staging copy of the address table, stored once per session and input state.
+
+    The point join reads it more than once (the rare multipoints that span
+    grid cells take a second path), so it reads this narrow copy rather than
+    the wide source table.
+    """
+    def build() -> DataFrame:
+        staged = A.stage(Tables(spark, base).address_points)
+        A.require_unique_key(staged, "gid")
+        return staged
+    return stored_once(spark, "staging", [table_path(base, ADDRESS_POINTS)], build)
+
+
 VALIDATION_COLUMNS = ["gid", "postcode_original", "postcode_validado", "estado_name", "municipio_name", "flag_postcode_match"]
 
 
