@@ -211,3 +211,44 @@ def compare_labeling_methods(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+
+
+# ---------------------------------------------------------------------------
+# postal layer quality checks
+# ---------------------------------------------------------------------------
+
+def overlapping_postal_areas(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of valid postal rows whose interiors overlap (area > 0), each pair once.
+
+    Postal areas should tile the land; an overlap means a point there gets two
+    candidate postcodes.  Reloaded copies of one polygon show up with their
+    whole area.
+    """
+    t = Tables(spark, base)
+    valid = L.valid_rows(t.postal_areas.select("gid", "geom")).cache()
+    other = valid.select(F.col("gid").alias("other_gid"), "geom")
+    pairs = polygon_pairs(valid, other, "gid", "other_gid")
+    cps = t.postal_areas.select("gid", "cp")
+    out = pairs.where((F.col("gid") < F.col("other_gid")) & (F.col("overlap") > 0))
+    out = out.join(cps, "gid").join(cps.select(F.col("gid").alias("other_gid"), F.col("cp").alias("other_cp")), "other_gid")
+    return out.select("gid", "cp", "other_gid", "other_cp", F.col("overlap").alias("overlap_m2"))
+
+
+# Reference SQL (DuckDB) over the input tables registered as views by name.
+REPEATED_POSTAL_SQL = """
+SELECT cp, list_sort(list(gid)) AS gids, min(gid) AS keep_gid
+FROM postal_areas WHERE geom IS NOT NULL
+GROUP BY cp, geom HAVING count(*) > 1
+"""
+
+
+def repeated_postal_polygons(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of postal rows carrying the same postcode and the same geometry (reloaded copies).
+
+    One row per group of two or more: cp, the rows' gids in order, and the
+    first gid, which a cleanup keeps.
+    """
+    t = Tables(spark, base)
+    rows = t.postal_areas.where(F.col("geom").isNotNull()).select("gid", "cp", "geom")
+    groups = rows.groupBy("cp", "geom").agg(F.array_sort(F.collect_list("gid")).alias("gids"))
+    return groups.where(F.size("gids") > 1).select("cp", "gids", F.col("gids")[0].alias("keep_gid"))

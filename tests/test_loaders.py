@@ -120,3 +120,16 @@ def test_ancestors_with_broken_links_and_cycles(spark):
     assert got[4] == (4, 0, False)
     assert got[5] == (4, 1, False)
     assert got[6] == (None, None, False) and got[8] == (None, None, False) and got[9] == (None, None, False)
+
+
+def test_read_shapefile_folder(spark, tmp_path):
+    (tmp_path / "a").mkdir()
+    (tmp_path / "a" / "5ne.shp").write_bytes(_shp([(1.0, 2.0), (3.0, 4.0)]))
+    (tmp_path / "a" / "5ne.dbf").write_bytes(_dbf(["CP"], [("1",), ("2",)]))
+    (tmp_path / "a" / "7ne.shp").write_bytes(_shp([(1.0, 2.0)], declared_extra=8))
+    (tmp_path / "a" / "7ne.dbf").write_bytes(_dbf(["CP"], [("1",)]))
+    rows = AR.read_shapefile_folder(spark, str(tmp_path)).collect()
+    recs = sorted((r.source_file, r.record_no, r.attributes["cp"]) for r in rows if r.record_no is not None)
+    assert recs == [("5ne.shp", 1, "1"), ("5ne.shp", 2, "2")]
+    failed = [r.source_file for r in rows if r.record_no is None and r.error]
+    assert failed == ["7ne.shp"]
