@@ -226,12 +226,15 @@ def on_edge_sql(px: str, py: str, e: str) -> str:
 
 
 def strictly_inside_sql(px: str, py: str, edges: str) -> str:
-    """Odd number of ray crossings and on no edge: strict containment in one polygon part."""
-    e1, e2 = _v("e"), _v("e")
-    return (
-        f"(size(filter({edges}, {e1} -> {crosses_ray_sql(px, py, e1)})) % 2 = 1 "
-        f"AND NOT exists({edges}, {e2} -> {on_edge_sql(px, py, e2)}))"
-    )
+    """Odd number of ray crossings and on no edge: strict containment in one polygon part.
+
+    One pass over the edges counts crossings and watches for a boundary hit.
+    """
+    acc, e, r = _v("acc"), _v("e"), _v("r")
+    step = (f"named_struct('c', {acc}.c + CASE WHEN {crosses_ray_sql(px, py, e)} THEN 1 ELSE 0 END, "
+            f"'o', {acc}.o OR {on_edge_sql(px, py, e)})")
+    return (f"aggregate({edges}, named_struct('c', 0, 'o', false), ({acc}, {e}) -> {step}, "
+            f"{r} -> {r}.c % 2 = 1 AND NOT {r}.o)")
 
 
 def point_status_sql(px: str, py: str, edges: str) -> str:

@@ -45,6 +45,19 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(n)
 
 
+def balance(df: DataFrame) -> DataFrame:
+    """Spread a table that arrives in fewer partitions than the cluster has cores.
+
+    Large inputs arrive as many files and pass through unchanged; a small
+    input stored as one file would otherwise run its per-row geometry in a
+    single task.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Make every column a plain attribute before array loops refer to it.
 
@@ -150,7 +163,7 @@ def area_hits(points: DataFrame, areas: DataFrame, id_col: str, geom_col: str, k
     # the index comes from the fixed area table and is read by both paths
     index = build_area_index(areas, s, key_cols, area_geom_col).cache()
 
-    points = materialize(points)
+    points = materialize(balance(points))
     g = f"`{geom_col}`"
     p = G._v("p")
     cell_x = f"CAST(floor(get({g}, 0).x / {s!r}D) AS BIGINT)"
@@ -164,10 +177,12 @@ def area_hits(points: DataFrame, areas: DataFrame, id_col: str, geom_col: str, k
                .withColumn("cy", F.expr(f"CASE WHEN size({g}) > 0 THEN {cell_y} END"))
     fast = join_index(fast, index, limit)
     q, acc, h = G._v("q"), G._v("acc"), G._v("h")
-    fast = fast.withColumn("_per", F.expr(f"transform({g}, {q} -> {member_hits_sql(q, 'coalesce(cands, array())')})"))
+    single = member_hits_sql(f"get({g}, 0)", "coalesce(cands, array())")
+    several = (f"array_sort(aggregate(transform({g}, {q} -> {member_hits_sql(q, 'coalesce(cands, array())')}), "
+               f"{member_hits_sql(f'get({g}, 0)', 'coalesce(cands, array())')}, ({acc}, {h}) -> array_intersect({acc}, {h})))")
     fast = fast.withColumn("hits", F.expr(
-        f"CASE WHEN size(_per) > 0 THEN array_sort(aggregate(_per, _per[0], ({acc}, {h}) -> array_intersect({acc}, {h}))) "
-        f"ELSE array() END")).drop("cx", "cy", "cands", "_per")
+        f"CASE WHEN size({g}) = 1 THEN {single} WHEN size({g}) > 1 THEN {several} ELSE array() END"
+    )).drop("cx", "cy", "cands")
 
     slow = tagged.where(~F.col("_fast")).drop("_fast")
     members = slow.select(F.col(id_col).alias("_pid"), F.posexplode(geom_col).alias("_m", "_pt"))
