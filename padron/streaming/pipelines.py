@@ -2,10 +2,11 @@
 
 Each pipeline reads newly arrived files of rows with ``readStream`` and
 handles every micro-batch with the same DataFrame code as the batch job
-(``foreachBatch``).  Progress lives in the checkpoint location; a batch
-writes its output into a folder named by its batch id with overwrite, so a
-batch replayed after a restart replaces its own output instead of adding to
-it -- the sink is exactly-once without a transactional table format.
+(``foreachBatch``).  Progress lives in the checkpoint location.  A batch
+writes its output as a new committed attempt keyed by its batch id
+(:mod:`padron.sinks.commits`); readers take one committed attempt per batch,
+so a batch replayed after a restart never adds rows twice and nothing
+written earlier is deleted.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import types as T
 from ..operators import addresses as A
 from ..plans import archives as AP
 from ..plans import csv_addresses as C
+from ..sinks.commits import committed_keys, read_committed, write_attempt
 from ..sources import archives as AR
 
 
@@ -38,8 +40,16 @@ def run_file_stream(spark: SparkSession, source: str, schema: T.StructType, chec
     query.awaitTermination()
 
 
-def batch_folder(out: str, batch_id: int) -> str:
-    return f"{out}/batch_id={batch_id}"
+def batch_key(batch_id: int) -> str:
+    return f"batch_id={batch_id:012d}"
+
+
+def read_batches(spark: SparkSession, out: str, columns: list[str]) -> DataFrame:
+    """All committed micro-batch outputs below ``out``."""
+    df = read_committed(spark, out)
+    if df is None:
+        return spark.createDataFrame([], ", ".join(f"{c} string" for c in columns)).select(*columns)
+    return df.select(*columns)
 
 
 # ---------------------------------------------------------------------------
@@ -52,14 +62,17 @@ def validation_handler(labelled: DataFrame, out: str) -> Callable[[DataFrame, in
         staged = A.stage(batch)
         validated = A.validate(staged, labelled).select(
             "gid", "postcode_original", "postcode_validado", "estado_name", "municipio_name", "flag_postcode_match")
-        validated.write.mode("overwrite").parquet(batch_folder(out, batch_id))
+        write_attempt(validated, out, batch_key(batch_id))
     return handle
 
 
+VALIDATION_COLUMNS = ["gid", "postcode_original", "postcode_validado", "estado_name", "municipio_name", "flag_postcode_match"]
+
+
 def stream_validate(spark: SparkSession, source: str, schema: T.StructType, labelled: DataFrame,
                     out: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     run_file_stream(spark, source, schema, checkpoint, validation_handler(labelled, out), max_files_per_trigger)
-    return spark.read.parquet(out).drop("batch_id")
+    return read_batches(spark, out, VALIDATION_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
@@ -70,8 +83,8 @@ def csv_handler(postal: DataFrame, out: str) -> Callable[[DataFrame, int], None]
     """Parse, quarantine and geocode each micro-batch of whole CSV files."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = C.parse_lines(batch).cache()
-        C.quarantine(parsed).write.mode("overwrite").parquet(batch_folder(out + "/quarantine", batch_id))
-        C.geocode(C.loaded_records(parsed), postal).write.mode("overwrite").parquet(batch_folder(out + "/records", batch_id))
+        write_attempt(C.quarantine(parsed), out + "/quarantine", batch_key(batch_id))
+        write_attempt(C.geocode(C.loaded_records(parsed), postal), out + "/records", batch_key(batch_id))
         parsed.unpersist()
     return handle
 
@@ -79,8 +92,8 @@ def csv_handler(postal: DataFrame, out: str) -> Callable[[DataFrame, int], None]
 def stream_geocode(spark: SparkSession, source: str, schema: T.StructType, postal: DataFrame, out: str,
                    checkpoint: str, max_files_per_trigger: int | None = None) -> tuple[DataFrame, DataFrame]:
     run_file_stream(spark, source, schema, checkpoint, csv_handler(postal, out), max_files_per_trigger)
-    return (spark.read.parquet(out + "/records").drop("batch_id"),
-            spark.read.parquet(out + "/quarantine").drop("batch_id"))
+    return (read_batches(spark, out + "/records", C.RECORD_COLUMNS),
+            read_batches(spark, out + "/quarantine", ["source_file", "line_no", "reason"]))
 
 
 # ---------------------------------------------------------------------------
@@ -93,25 +106,25 @@ FILE_ID_SHIFT = 1 << 32
 def archive_handler(state: str) -> Callable[[DataFrame, int], None]:
     """Expand each micro-batch of archives and upsert members by name (greatest full path wins).
 
-    ``state/members/v=<batch>`` holds the kept members after each batch;
-    shapefile sets touched by a replaced or new member are decoded again and
-    their rows overwrite the set's folder in ``state/table``.  Every file
-    gets a stable id on first sight, and ``gid = id * 2**32 + record_no``
-    stays unique across restarts.
+    After each batch the kept members are committed as version ``v=<batch>``
+    of ``state/members``; shapefile sets touched by a replaced or new member
+    are decoded again and committed as ``state/table`` rows of that batch.
+    A reader keeps, per shapefile, the rows of the latest batch that wrote
+    it.  Every file gets a stable id on first sight (``state/file_ids``), and
+    ``gid = id * 2**32 + record_no`` stays unique across restarts.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = AR.route(AR.expand(batch)).withColumn("batch", F.lit(batch_id))
-        AR.expand(batch).where(F.col("member").isNull()).write.mode("overwrite").parquet(
-            batch_folder(state + "/failures", batch_id))
+        expanded = AR.expand(batch).cache()
+        write_attempt(expanded.where(F.col("member").isNull()).drop("content"), state + "/failures", batch_key(batch_id))
+        fresh = AR.route(expanded).withColumn("batch", F.lit(batch_id))
         previous = _latest(spark, state + "/members", batch_id)
         if previous is not None:
             everything = previous.unionByName(fresh)
             kept = everything.groupBy("member").agg(F.max_by(F.struct("*"), F.col("chain")).alias("k")).select("k.*")
         else:
             kept = fresh
-        kept.write.mode("overwrite").parquet(f"{state}/members/v={batch_id:012d}")
-        kept = spark.read.parquet(f"{state}/members/v={batch_id:012d}")
+        kept = spark.read.parquet(write_attempt(kept, state + "/members", _version(batch_id)))
         changed = kept.where(F.col("batch") == batch_id).select(F.regexp_extract("member", r"^([^.]*)", 1).alias("base")).distinct()
         sets = AR.shapefile_sets(kept).join(changed, "base", "left_semi")
         decoded = AR.decode_sets(sets).cache()
@@ -119,31 +132,29 @@ def archive_handler(state: str) -> Callable[[DataFrame, int], None]:
         recs = decoded.where(F.col("record_no").isNotNull()).join(F.broadcast(ids), "source_file")
         cols = [F.col("attributes")[c].alias(c) for c in AP.ADDRESS_COLUMNS]
         rows = recs.select("source_file", "record_no", (F.col("file_id") * F.lit(FILE_ID_SHIFT) + F.col("record_no")).alias("gid"),
-                           *cols, "geom")
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("source_file").parquet(state + "/table"))
-        decoded.where(F.col("record_no").isNull()).select("source_file", "n_rows", "error").write.mode("overwrite").parquet(
-            batch_folder(state + "/report", batch_id))
+                           *cols, "geom", F.lit(batch_id).alias("written_in"))
+        written = decoded.where(F.col("record_no").isNull()).select("source_file", F.lit(batch_id).alias("written_in"), "error")
+        write_attempt(rows, state + "/table", batch_key(batch_id))
+        write_attempt(written, state + "/report", batch_key(batch_id))
         decoded.unpersist()
+        expanded.unpersist()
     return handle
 
 
+def _version(batch_id: int) -> str:
+    return f"v={batch_id:012d}"
+
+
 def _latest(spark: SparkSession, root: str, before: int) -> DataFrame | None:
-    fs = spark._jvm.org.apache.hadoop.fs
-    conf = spark._jsc.hadoopConfiguration()
-    path = fs.Path(root)
-    fsys = path.getFileSystem(conf)
-    if not fsys.exists(path):
-        return None
-    versions = sorted(st.getPath().getName() for st in fsys.listStatus(path) if st.getPath().getName().startswith("v="))
-    versions = [v for v in versions if int(v[2:]) < before]
-    if not versions:
+    """The committed version with the greatest batch number below ``before``."""
+    keys = [k for k in committed_keys(spark, root) if int(k.split("=", 1)[1]) < before]
+    if not keys:
         return None
-    return spark.read.parquet(f"{root}/{versions[-1]}")
+    return read_committed(spark, root, [keys[-1]]).drop("v", "attempt")
 
 
 def _file_ids(spark: SparkSession, state: str, decoded: DataFrame, batch_id: int) -> DataFrame:
-    known = _latest(spark, state + "/file_ids", batch_id + 1)
+    known = _latest(spark, state + "/file_ids", batch_id)
     names = decoded.select("source_file").distinct()
     if known is None:
         start = 0
@@ -154,12 +165,22 @@ def _file_ids(spark: SparkSession, state: str, decoded: DataFrame, batch_id: int
     from pyspark.sql import Window
     new_ids = new.withColumn("file_id", F.row_number().over(Window.orderBy("source_file")).cast("long") + F.lit(start))
     allids = new_ids if known is None else known.unionByName(new_ids)
-    allids.write.mode("overwrite").parquet(f"{state}/file_ids/v={batch_id:012d}")
-    return spark.read.parquet(f"{state}/file_ids/v={batch_id:012d}")
+    return spark.read.parquet(write_attempt(allids, state + "/file_ids", _version(batch_id)))
+
+
+def current_rows(spark: SparkSession, state: str) -> DataFrame:
+    """Per shapefile, the rows written by the latest batch that decoded it (none if that decode failed)."""
+    table = read_committed(spark, state + "/table")
+    report = read_committed(spark, state + "/report")
+    if table is None or report is None:
+        return spark.createDataFrame([], "source_file string, record_no bigint, gid bigint, tipovial string, nomvial string, "
+                                         "numext string, nomasen string, cp string, geom array<struct<x:double,y:double>>")
+    latest = report.groupBy("source_file").agg(F.max("written_in").alias("written_in"))
+    return table.join(latest, ["source_file", "written_in"], "left_semi").select(
+        "source_file", "record_no", "gid", *AP.ADDRESS_COLUMNS, "geom")
 
 
 def stream_ingest(spark: SparkSession, source: str, schema: T.StructType, state: str, checkpoint: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     run_file_stream(spark, source, schema, checkpoint, archive_handler(state), max_files_per_trigger)
-    return spark.read.parquet(state + "/table").select(
-        "source_file", "record_no", "gid", *AP.ADDRESS_COLUMNS, "geom")
+    return current_rows(spark, state)
