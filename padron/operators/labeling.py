@@ -47,37 +47,42 @@ def overlap_pairs(postal: DataFrame, regions: DataFrame, region_key: str, cell_s
 
 
 def best_per_postcode(pairs: DataFrame, postal: DataFrame, regions: DataFrame, region_key: str,
-                      payload: list[str], tie_key: str | None = None) -> DataFrame:
-    """One row per non-NULL cp: the winning region's key, payload columns and ``overlap``.
+                      payload: list[str], tie_key: str | None = None, by: list[str] | None = None) -> DataFrame:
+    """One row per non-NULL cp (and ``by`` group): the winning region's key, payload columns and ``overlap``.
 
     ``pairs`` holds ``gid, <region_key>, overlap``; ``postal`` maps gid to cp.
     """
+    by = by or []
     tie = F.col(tie_key or region_key)
+    extra = list(dict.fromkeys(c for c in payload + by + [tie_key or region_key] if c != region_key))
     scored = (
         pairs.join(postal.select("gid", "cp").where(F.col("cp").isNotNull()), "gid")
-        .join(regions.select(region_key, *[c for c in payload if c != region_key]).dropDuplicates([region_key]), region_key)
+        .join(regions.select(region_key, *extra).dropDuplicates([region_key]), region_key)
     )
     winner = F.min_by(
         F.struct(F.col(region_key), *[F.col(c) for c in payload if c != region_key], F.col("overlap")),
         F.struct((-F.round(F.col("overlap"), 3)).alias("o"), tie.alias("t")),
     )
-    return scored.groupBy("cp").agg(winner.alias("w")).select("cp", "w.*")
+    return scored.groupBy("cp", *by).agg(winner.alias("w")).select("cp", *by, "w.*")
 
 
 def enrich_by_layers(postal: DataFrame, states: DataFrame, municipalities: DataFrame,
                      cell_size: float | None = None) -> DataFrame:
     """gid, cp, estado_name, municipio_name from the official layers (two independent winners)."""
-    st = states.select("cvegeo", "nomgeo", "geom")
-    mu = municipalities.select("cvegeo", "nomgeo", "geom")
+    # both official layers in one overlay: one cell join, one size check
+    regions = (
+        states.select(F.lit("state").alias("layer"), "cvegeo", "nomgeo", "geom")
+        .unionByName(municipalities.select(F.lit("municipality").alias("layer"), "cvegeo", "nomgeo", "geom"))
+        .withColumn("rid", F.concat_ws(":", "layer", "cvegeo"))
+    )
     pv = valid_rows(postal.select("gid", "geom")).cache()
-    best_state = best_per_postcode(overlap_pairs(pv, st, "cvegeo", cell_size, check_postal=False), postal, st, "cvegeo", ["nomgeo"])
-    best_mun = best_per_postcode(overlap_pairs(pv, mu, "cvegeo", cell_size, check_postal=False), postal, mu, "cvegeo", ["nomgeo"])
-    return (
-        postal.select("gid", "cp")
-        .join(best_state.select("cp", F.col("nomgeo").alias("estado_name")), "cp", "left")
-        .join(best_mun.select("cp", F.col("nomgeo").alias("municipio_name")), "cp", "left")
-        .select("gid", "cp", "estado_name", "municipio_name")
+    pairs = overlap_pairs(pv, regions.select("rid", "geom"), "rid", cell_size, check_postal=False)
+    best = best_per_postcode(pairs, postal, regions, "rid", ["nomgeo"], tie_key="cvegeo", by=["layer"])
+    named = best.groupBy("cp").agg(
+        F.max(F.when(F.col("layer") == "state", F.col("nomgeo"))).alias("estado_name"),
+        F.max(F.when(F.col("layer") == "municipality", F.col("nomgeo"))).alias("municipio_name"),
     )
+    return postal.select("gid", "cp").join(named, "cp", "left").select("gid", "cp", "estado_name", "municipio_name")
 
 
 def hierarchy_regions(shapes: DataFrame, jurisdictions: DataFrame, repaired: bool = False) -> DataFrame:
@@ -98,11 +103,17 @@ def hierarchy_regions(shapes: DataFrame, jurisdictions: DataFrame, repaired: boo
     return s.join(j, "osm_id")
 
 
-def best_hierarchy(postal: DataFrame, regions: DataFrame, level: str, cell_size: float | None = None) -> DataFrame:
-    """Per cp, the best hierarchy region of one level: rid, osm_id, label, name, parent_id, overlap."""
-    lv = regions.where(F.col("valid") & (state_level(F.col("label")) == level))
+def best_hierarchy(postal: DataFrame, regions: DataFrame, level: str | None, cell_size: float | None = None) -> DataFrame:
+    """Per cp and level, the best hierarchy region: level, rid, osm_id, label, name, parent_id, overlap.
+
+    ``level`` restricts to 'state' or 'municipality'; None computes both in
+    one overlay.
+    """
+    lv = regions.where(F.col("valid")).withColumn("level", state_level(F.col("label"))).where(F.col("level").isNotNull())
+    if level is not None:
+        lv = lv.where(F.col("level") == level)
     pairs = overlap_pairs(postal, lv.select("rid", "geom"), "rid", cell_size, check_regions=False)
-    return best_per_postcode(pairs, postal, lv, "rid", ["osm_id", "label", "name", "parent_id"], tie_key="osm_id")
+    return best_per_postcode(pairs, postal, lv, "rid", ["osm_id", "label", "name", "parent_id"], tie_key="osm_id", by=["level"])
 
 
 def enrich_by_hierarchy(postal: DataFrame, shapes: DataFrame, jurisdictions: DataFrame,
@@ -114,9 +125,10 @@ def enrich_by_hierarchy(postal: DataFrame, shapes: DataFrame, jurisdictions: Dat
     not the capital (``MX-CMX``).
     """
     regions = hierarchy_regions(shapes, jurisdictions, repaired).cache()
-    st = best_hierarchy(postal, regions, "state", cell_size).select(
-        "cp", F.col("label").alias("estado_isolabel"), F.col("name").alias("estado_name")).cache()
-    mu = best_hierarchy(postal, regions, "municipality", cell_size).select("cp", F.col("name").alias("municipio_name"))
+    both = best_hierarchy(postal, regions, None, cell_size).cache()
+    st = both.where(F.col("level") == "state").select(
+        "cp", F.col("label").alias("estado_isolabel"), F.col("name").alias("estado_name"))
+    mu = both.where(F.col("level") == "municipality").select("cp", F.col("name").alias("municipio_name"))
     eligible = st.where(F.col("estado_isolabel").isNotNull() & (F.col("estado_isolabel") != "MX-CMX")).select("cp")
     mu = mu.join(eligible, "cp", "left_semi")
     return (

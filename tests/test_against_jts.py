@@ -54,3 +54,32 @@ def test_repairs_are_valid_for_jts(spark, data_dir, jts):
     for r in postal.repair_postal_geometries(spark, base).collect():
         if r.geom is not None:
             assert jts(r.geom).isValid(), r.gid
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_layer_labels_match_brute_force(spark, data_dir, jts, folder):
+    base = os.path.join(data_dir, folder)
+    got = {r.gid: (r.estado_name, r.municipio_name) for r in postal.enrich_postal_by_layers(spark, base).collect()}
+    rows = spark.read.parquet(f"{base}/postal_areas.parquet").collect()
+    shapes = {r.gid: jts(r.geom) for r in rows if r.geom is not None}
+
+    def best(table):
+        regions = [(r.cvegeo, r.nomgeo, jts(r.geom)) for r in spark.read.parquet(f"{base}/{table}.parquet").collect()]
+        regions = [x for x in regions if x[2].isValid()]
+        winners = {}
+        for r in rows:
+            a = shapes.get(r.gid)
+            if r.cp is None or a is None or not a.isValid():
+                continue
+            for cve, name, b in regions:
+                if a.intersects(b):
+                    area = a.intersection(b).getArea()
+                    area = 0.0 if area < 0.001 else area
+                    key = (-round(area, 3), cve)
+                    if r.cp not in winners or key < winners[r.cp][0]:
+                        winners[r.cp] = (key, name)
+        return {cp: w[1] for cp, w in winners.items()}
+
+    states, muns = best("states"), best("municipalities")
+    for r in rows:
+        assert got[r.gid] == (states.get(r.cp), muns.get(r.cp)), r.gid
