@@ -6,7 +6,10 @@ so Catalyst prunes columns and pushes filters into the scan.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 POSTAL_AREAS = "postal_areas"
 STATES = "states"
@@ -38,3 +41,26 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.base, name)
+
+
+def append_layers(frames: list[DataFrame]) -> DataFrame:
+    """Bag union of batches by column name; the first batch fixes the columns.
+
+    Columns missing from a later batch become NULL and extra ones are
+    dropped; duplicates are kept.
+    """
+    first = frames[0].columns
+    union = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    return union.select(*first)
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of every text file below ``path`` as ``source_file, line_no, line`` (line numbers from 1).
+
+    Each file is read whole by one task, so numbering needs no global order;
+    a final line ending adds no empty line.
+    """
+    files = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
+    files = files.select(F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1).alias("source_file"), "value")
+    lines = files.select("source_file", F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n")).alias("pos", "line"))
+    return lines.select("source_file", (F.col("pos") + 1).cast("long").alias("line_no"), "line")

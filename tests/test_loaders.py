@@ -133,3 +133,15 @@ def test_read_shapefile_folder(spark, tmp_path):
     assert recs == [("5ne.shp", 1, "1"), ("5ne.shp", 2, "2")]
     failed = [r.source_file for r in rows if r.record_no is None and r.error]
     assert failed == ["7ne.shp"]
+
+
+def test_text_lines_and_append(spark, tmp_path):
+    from padron.sources.tables import append_layers, read_text_lines
+    (tmp_path / "a.csv").write_bytes("gid,estado\r\n1,Peña\r\n2,\"x,y\"\r\n".encode("utf-8"))
+    (tmp_path / "b.csv").write_bytes(b"gid,estado\n")
+    lines = sorted((r.source_file, r.line_no, r.line) for r in read_text_lines(spark, str(tmp_path)).collect())
+    assert lines == [("a.csv", 1, "gid,estado\r"), ("a.csv", 2, "1,Peña\r"), ("a.csv", 3, '2,"x,y"\r'), ("b.csv", 1, "gid,estado")]
+    one = spark.createDataFrame([(1, "a")], "id long, x string")
+    two = spark.createDataFrame([(2, "b", 3.0)], "id long, y string, x2 double")
+    got = append_layers([one, two]).orderBy("id").collect()
+    assert [tuple(r) for r in got] == [(1, "a"), (2, None)]
