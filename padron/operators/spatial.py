@@ -185,21 +185,17 @@ def area_hits(points: DataFrame, areas: DataFrame, id_col: str, geom_col: str, k
     )).drop("cx", "cy", "cands")
 
     slow = tagged.where(~F.col("_fast")).drop("_fast")
-    members = slow.select(F.col(id_col).alias("_pid"), F.posexplode(geom_col).alias("_m", "_pt"))
+    row = F.struct(*[F.col(f"`{c}`") for c in slow.columns]).alias("_row")
+    members = slow.select(row, F.col(id_col).alias("_pid"), F.posexplode(geom_col).alias("_m", "_pt"))
     members = members.withColumn("cx", F.expr(f"CAST(floor(_pt.x / {s!r}D) AS BIGINT)")) \
                      .withColumn("cy", F.expr(f"CAST(floor(_pt.y / {s!r}D) AS BIGINT)"))
     members = join_index(members, index, limit)
-    members = members.select("_pid", F.explode(F.expr(member_hits_sql("_pt", "coalesce(cands, array())"))).alias("k"))
-    n_members = slow.select(F.col(id_col).alias("_pid"), F.size(geom_col).alias("_n"))
-    agreed = (
-        members.groupBy("_pid", "k").count()
-        .join(n_members, "_pid")
-        .where(F.col("count") == F.col("_n"))
-        .groupBy("_pid").agg(F.array_sort(F.collect_list("k")).alias("hits"))
+    members = members.withColumn("_h", F.expr(member_hits_sql("_pt", "coalesce(cands, array())")))
+    a2, h2 = G._v("a"), G._v("h")
+    slow = (
+        members.groupBy("_pid").agg(F.first("_row").alias("_row"), F.collect_list("_h").alias("_hs"))
+        .select("_row.*", F.expr(f"array_sort(aggregate(_hs, _hs[0], ({a2}, {h2}) -> array_intersect({a2}, {h2})))").alias("hits"))
     )
-    slow = slow.join(agreed, slow[id_col] == agreed["_pid"], "left").drop("_pid")
-    hits_type = fast.schema["hits"].dataType
-    slow = slow.withColumn("hits", F.coalesce(F.col("hits"), F.array().cast(hits_type)))
     return fast.unionByName(slow.select(*fast.columns))
 
 
