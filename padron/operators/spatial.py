@@ -33,6 +33,9 @@ from ..session import conf_int
 BROADCAST_KEY = "padron.index.broadcastMaxBytes"
 DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 MIN_OVERLAP_M2 = 0.001
+# boundary tables hold tens of thousands of shapes at most; more tasks than
+# this only adds scheduling
+SPREAD_MAX_PARTITIONS = 512
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -41,7 +44,7 @@ def spread(df: DataFrame) -> DataFrame:
     Boundary tables arrive as a few files, so without this one task would do
     all the vertex loops.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    n = min(df.sparkSession.sparkContext.defaultParallelism, SPREAD_MAX_PARTITIONS)
     return df.repartition(n)
 
 
