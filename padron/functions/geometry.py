@@ -294,6 +294,39 @@ def _strict_out_sql(v: str, edges: str) -> str:
     return f"(NOT {strictly_inside_sql(f'{v}.x', f'{v}.y', edges)} AND NOT exists({edges}, {e} -> {on_edge_sql(f'{v}.x', f'{v}.y', e)}))"
 
 
+LARGE_EDGES_KEY = "padron.validity.largeEdges"
+DEFAULT_LARGE_EDGES = 2048
+
+
+def _large_conflicts(staged: DataFrame, large: int) -> DataFrame:
+    """Keys of large geometries (more than ``large`` edges) with a conflicting edge pair.
+
+    Instead of the quadratic in-row loop, the edges of each large geometry
+    become rows on a per-geometry grid of about sqrt(edges) cells a side; pairs
+    are tested only within a cell, each pair in the one cell holding the
+    lower-left corner of their boxes' overlap, and the result is one key per
+    faulty geometry.  Validity depends on the geometry alone, so geometries
+    are keyed by a hash of their vertices and their edge count.
+    """
+    big = staged.where(F.size("_ve") > large).select("_vk", "_ve").dropDuplicates(["_vk"])
+    acc, e = _v("acc"), _v("e")
+    ext = F.expr(f"aggregate(_ve, named_struct('lo', CAST('Infinity' AS DOUBLE), 'hi', CAST('-Infinity' AS DOUBLE)), "
+                 f"({acc}, {e}) -> named_struct('lo', least({acc}.lo, {e}.xa, {e}.ya), 'hi', greatest({acc}.hi, {e}.xb, {e}.yb)))")
+    big = big.withColumn("_ext", ext).withColumn(
+        "_cs", F.greatest((F.col("_ext.hi") - F.col("_ext.lo")) / F.ceil(F.sqrt(F.size("_ve"))), F.lit(1e-9)))
+    edges = big.select("_vk", "_cs", F.explode("_ve").alias("e"))
+    edges = edges.select("*", F.explode(F.sequence(F.floor(F.col("e.xa") / F.col("_cs")), F.floor(F.col("e.xb") / F.col("_cs")))).alias("cx"))
+    edges = edges.select("*", F.explode(F.sequence(F.floor(F.col("e.ya") / F.col("_cs")), F.floor(F.col("e.yb") / F.col("_cs")))).alias("cy"))
+    left = edges.select("_vk", "_cs", "cx", "cy", F.col("e").alias("a"))
+    right = edges.select("_vk", "cx", "cy", F.col("e").alias("b"))
+    pairs = left.join(right, ["_vk", "cx", "cy"]).where(
+        "b.i > a.i AND a.xa <= b.xb AND b.xa <= a.xb AND a.ya <= b.yb AND b.ya <= a.yb "
+        "AND floor(greatest(a.xa, b.xa) / _cs) = cx AND floor(greatest(a.ya, b.ya) / _cs) = cy"
+    )
+    bad = pairs.where(F.expr(_edge_conflict_sql("a", "b"))).select("_vk").distinct()
+    return bad.withColumn("_vbad", F.lit(True))
+
+
 def with_validity(df: DataFrame, geom_col: str = "geom", out_col: str = "is_valid") -> DataFrame:
     """Add ``out_col``: OGC validity of a multipolygon; NULL for NULL, true when empty.
 
@@ -319,10 +352,14 @@ def with_validity(df: DataFrame, geom_col: str = "geom", out_col: str = "is_vali
     rings_ok = (f"forall(_vc, {part} -> size({part}) > 0 AND forall({part}, {ring} -> "
                 f"size({ring}) >= 4 AND {ring}[0] = {ring}[size({ring}) - 1]))")
     a, b = _v("a"), _v("b")
+    large = int(df.sparkSession.conf.get(LARGE_EDGES_KEY, str(DEFAULT_LARGE_EDGES)))
+    staged = staged.withColumn("_vk", F.struct(F.xxhash64(F.col(geom_col)).alias("h"), F.size("_ve").alias("n")))
+    staged = staged.join(F.broadcast(_large_conflicts(staged, large)), "_vk", "left")
     no_conflict = (
-        f"(size(_ve) >= 0 AND NOT exists(_ve, {a} -> exists(_ve, {b} -> {b}.i > {a}.i "
+        f"(CASE WHEN size(_ve) > {large} THEN NOT coalesce(_vbad, false) ELSE "
+        f"size(_ve) >= 0 AND NOT exists(_ve, {a} -> exists(_ve, {b} -> {b}.i > {a}.i "
         f"AND {a}.xa <= {b}.xb AND {b}.xa <= {a}.xb AND {a}.ya <= {b}.yb AND {b}.ya <= {a}.yb "
-        f"AND {_edge_conflict_sql(a, b)})))"
+        f"AND {_edge_conflict_sql(a, b)})) END)"
     )
     pi, ri, oi, v1, v2 = _v("pi"), _v("ri"), _v("oi"), _v("v"), _v("v")
     holes_ok = (
@@ -338,7 +375,7 @@ def with_validity(df: DataFrame, geom_col: str = "geom", out_col: str = "is_vali
     )
     valid = (f"CASE WHEN {g} IS NULL THEN NULL WHEN size({g}) = 0 THEN true "
              f"ELSE {rings_ok} AND coalesce({no_conflict} AND {holes_ok} AND {parts_ok}, false) END")
-    return staged.withColumn(out_col, F.expr(valid)).drop("_vc", "_ve", "_vr", "_vp")
+    return staged.withColumn(out_col, F.expr(valid)).drop("_vc", "_ve", "_vr", "_vp", "_vk", "_vbad")
 
 
 # ---------------------------------------------------------------------------

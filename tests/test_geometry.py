@@ -105,3 +105,15 @@ def test_repaired_shapes_are_valid(spark):
     assert all(r.valid for r in df.collect())
     areas = {r.id: r.a for r in df.select("id", G.polygon_area("g").alias("a")).collect()}
     assert areas == {0: 50.0, 1: 150.0, 2: 95.0, 3: 96.0}
+
+
+def test_large_geometry_path_agrees(spark, data_dir):
+    import os
+    df = spark.read.parquet(os.path.join(data_dir, "odd", "postal_areas.parquet"))
+    small = {r.gid: r.v for r in G.with_validity(df, "geom", "v").collect()}
+    spark.conf.set("padron.validity.largeEdges", "3")
+    try:
+        large = {r.gid: r.v for r in G.with_validity(df, "geom", "v").collect()}
+    finally:
+        spark.conf.unset("padron.validity.largeEdges")
+    assert small == large and False in small.values()
