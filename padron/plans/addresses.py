@@ -26,7 +26,7 @@ from .postal import LABEL_INPUTS, label_postal_areas_full
 
 CELL_SIZE_M = 10_000.0
 
-# Reference SQL (DuckDB) over the input tables registered as views by name.
+# Expected results as DuckDB SQL over the input tables, each registered as a view under its name.
 CLASSIFY_POSTCODES_SQL = """
 SELECT gid, CASE WHEN cp IS NULL THEN 'null'
                  WHEN length(cp) > 0 AND replace(cp, '0', '') = '' THEN 'zero' ELSE 'other' END AS cp_class

@@ -12,7 +12,7 @@ from ..session import work_dir
 from ..sources.tables import JURISDICTION_SHAPES, JURISDICTIONS, Tables, table_path
 
 
-# Reference SQL (DuckDB) over the input tables registered as views by name.
+# Expected results as DuckDB SQL over the input tables, each registered as a view under its name.
 ADMIN_LEVELS_SQL = """
 SELECT osm_id, isolabel_ext,
        CASE WHEN length(isolabel_ext) = 6 THEN 'state' WHEN length(isolabel_ext) > 6 THEN 'municipality' END AS level

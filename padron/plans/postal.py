@@ -234,7 +234,7 @@ def overlapping_postal_areas(spark: SparkSession, base: str) -> DataFrame:
     return out.select("gid", "cp", "other_gid", "other_cp", F.col("overlap").alias("overlap_m2"))
 
 
-# Reference SQL (DuckDB) over the input tables registered as views by name.
+# Expected results as DuckDB SQL over the input tables, each registered as a view under its name.
 REPEATED_POSTAL_SQL = """
 SELECT cp, list_sort(list(gid)) AS gids, min(gid) AS keep_gid
 FROM postal_areas WHERE geom IS NOT NULL
