@@ -298,7 +298,7 @@ LARGE_EDGES_KEY = "padron.validity.largeEdges"
 DEFAULT_LARGE_EDGES = 2048
 
 
-def _large_conflicts(staged: DataFrame, large: int) -> DataFrame:
+def _large_conflicts(staged: DataFrame, geom_col: str, large: int) -> DataFrame:
     """Keys of large geometries (more than ``large`` edges) with a conflicting edge pair.
 
     Instead of the quadratic in-row loop, the edges of each large geometry
@@ -308,7 +308,8 @@ def _large_conflicts(staged: DataFrame, large: int) -> DataFrame:
     faulty geometry.  Validity depends on the geometry alone, so geometries
     are keyed by a hash of their vertices and their edge count.
     """
-    big = staged.where(F.size("_ve") > large).select("_vk", "_ve").dropDuplicates(["_vk"])
+    # the vertex count needs no array loop, so small rows leave this branch cheaply
+    big = staged.where(F.size(F.flatten(F.flatten(F.col(geom_col)))) > large).select("_vk", "_ve").dropDuplicates(["_vk"])
     acc, e = _v("acc"), _v("e")
     ext = F.expr(f"aggregate(_ve, named_struct('lo', CAST('Infinity' AS DOUBLE), 'hi', CAST('-Infinity' AS DOUBLE)), "
                  f"({acc}, {e}) -> named_struct('lo', least({acc}.lo, {e}.xa, {e}.ya), 'hi', greatest({acc}.hi, {e}.xb, {e}.yb)))")
@@ -338,7 +339,9 @@ def with_validity(df: DataFrame, geom_col: str = "geom", out_col: str = "is_vali
 
     Intermediate arrays (cleaned rings, edges, per-ring and per-part edges)
     are separate columns, each evaluated once per row; the loops reference
-    them more than once so the optimizer keeps them apart.
+    them more than once so the optimizer keeps them apart.  A quick scan of
+    vertex counts decides whether any geometry is large enough for the
+    grid self-join of :func:`_large_conflicts`.
     """
     g = f"`{geom_col}`"
     p0, r0 = _v("p"), _v("r")
@@ -353,10 +356,14 @@ def with_validity(df: DataFrame, geom_col: str = "geom", out_col: str = "is_vali
                 f"size({ring}) >= 4 AND {ring}[0] = {ring}[size({ring}) - 1]))")
     a, b = _v("a"), _v("b")
     large = int(df.sparkSession.conf.get(LARGE_EDGES_KEY, str(DEFAULT_LARGE_EDGES)))
-    staged = staged.withColumn("_vk", F.struct(F.xxhash64(F.col(geom_col)).alias("h"), F.size("_ve").alias("n")))
-    staged = staged.join(F.broadcast(_large_conflicts(staged, large)), "_vk", "left")
+    most = df.select(F.max(F.size(F.flatten(F.flatten(F.col(geom_col))))).alias("m")).first()["m"] or 0
+    if most > large:
+        staged = staged.withColumn("_vk", F.struct(F.xxhash64(F.col(geom_col)).alias("h"), F.size("_ve").alias("n")))
+        staged = staged.join(F.broadcast(_large_conflicts(staged, geom_col, large)), "_vk", "left")
+    else:
+        staged = staged.withColumn("_vk", F.lit(None)).withColumn("_vbad", F.lit(None).cast("boolean"))
     no_conflict = (
-        f"(CASE WHEN size(_ve) > {large} THEN NOT coalesce(_vbad, false) ELSE "
+        f"(CASE WHEN size(flatten(flatten({g}))) > {large} THEN NOT coalesce(_vbad, false) ELSE "
         f"size(_ve) >= 0 AND NOT exists(_ve, {a} -> exists(_ve, {b} -> {b}.i > {a}.i "
         f"AND {a}.xa <= {b}.xb AND {b}.xa <= {a}.xb AND {a}.ya <= {b}.yb AND {b}.ya <= {a}.yb "
         f"AND {_edge_conflict_sql(a, b)})) END)"
