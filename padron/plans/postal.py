@@ -154,10 +154,12 @@ def patch_orphan_postal_areas(spark: SparkSession, base: str) -> DataFrame:
 
 
 def repaired_inputs(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
-    """Postal areas and hierarchy shapes with invalid geometries repaired, stored once."""
+    """Postal areas and hierarchy shapes with invalid geometries repaired, stored once per input state."""
     t = Tables(spark, base)
-    postal = store(repair_geometries(t.postal_areas).drop("was_valid"), "postal_repaired")
-    shapes = store(repair_geometries(t.jurisdiction_shapes).drop("was_valid"), "shapes_repaired")
+    postal = stored_once(spark, "postal_repaired", [table_path(base, POSTAL_AREAS)],
+                         lambda: repair_geometries(t.postal_areas).drop("was_valid"))
+    shapes = stored_once(spark, "shapes_repaired", [table_path(base, JURISDICTION_SHAPES)],
+                         lambda: repair_geometries(t.jurisdiction_shapes).drop("was_valid"))
     return postal, shapes
 
 
