@@ -1,6 +1,5 @@
 """Hierarchy labelling rules on made-up jurisdictions: capital exception and the orphan patch."""
 
-import pyspark.sql.functions as F
 import pyspark.sql.types as T
 import pytest
 
