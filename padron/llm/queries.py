@@ -6,12 +6,80 @@ vector or piece, with the operator's decision about it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from padron.llm.language import LanguageModel, train_language_model
+from padron.llm.mixing import mix_sources
 from padron.llm.near_duplicates import near_duplicates
+from padron.llm.packing import pack_documents
+from padron.llm.sharding import balanced_shards
+from padron.llm.storage import stored
+from padron.llm.toxicity import ToxicityModel, train_toxicity_model
 from padron.sources.tables import read_table
 
+SOURCE_WEIGHTS = [5, 2, 1]
+SHARDS = 40
+ROW_BYTES = 16  # what a row takes in a shard besides its text
+
+
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    """Content of a tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
+def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Pack all documents into sequences of at most 1024 tokens; one row per piece, with its place."""
+    return pack_documents(read_table(spark, tables, "documents"), tokenizer_file())
+
 
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Group all documents by near-equal text and mark the one to keep of each group."""
     return near_duplicates(read_table(spark, tables, "documents"))
+
+
+def mixed_sources(spark: SparkSession, tables: str) -> DataFrame:
+    """Mix all documents so that their sources have the weights 5, 2, 1 in turn; one row per document with the words taken."""
+    per_doc, uses = mix_sources(read_table(spark, tables, "documents"), SOURCE_WEIGHTS)
+    taken = uses.groupBy("doc_id").agg(F.sum("words").alias("taken"))
+    return per_doc.join(taken, "doc_id", "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+
+
+def balanced_document_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """Cut all documents, in the order of their ids, into 40 shards of nearly equal bytes."""
+    text = F.col("text")
+    size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + ROW_BYTES
+    sized = read_table(spark, tables, "documents").select("doc_id", size.alias("size"), F.crc32(text).alias("text_crc32"))
+    placed = balanced_shards(stored(sized, "text-sizes"), SHARDS, order="doc_id", size="size")
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def held_out() -> Column:
+    """A fifth of the documents, chosen by id, that no classifier is trained on."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def language_model(spark: SparkSession, tables: str) -> LanguageModel:
+    return train_language_model(read_table(spark, tables, "documents").where(~held_out()).select("text", "lang"))
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Predict the language of every document from its whole text."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    found = docs.select("doc_id", held_out().alias("held_out"), language_model(spark, tables).column(F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def toxicity_model(spark: SparkSession, tables: str) -> ToxicityModel:
+    labels = read_table(spark, tables, "labels").select("doc_id", "toxic")
+    return train_toxicity_model(read_table(spark, tables, "documents").where(~held_out()).select("doc_id", "text").join(labels, "doc_id"))
+
+
+def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """Score the toxicity of every document from its whole text; 0.5 and more counts as toxic."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    scored = toxicity_model(spark, tables).score(docs, output_col="score")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
