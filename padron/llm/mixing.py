@@ -10,17 +10,20 @@ Blocks and documents meet by block number.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import ArrayType, LongType, StringType
 
 from padron.llm.running import running_totals
 from padron.llm.shingles import mix
 from padron.llm.storage import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
+_WORDS = re.compile(WORD)
 BLOCK_WORDS = 256
 LEAST_BLOCKS = 64  # small sources are cut finer, so that whole blocks can come near their target
 OUTPUT_SHARDS = 32
@@ -133,3 +136,33 @@ def mix_sources(docs: DataFrame, weights: list[float], most: float = 3.0, id_col
                          _block_of("slot", "blocks", "source_no", F.lit(seed)).alias("block"))
     uses = spans.join(taken, ["source_no", "block"]).select(F.col("id").alias(id_col), "first_word", "words", "turn", "shard", "slot")
     return per_doc, uses
+
+
+def _word_runs(text: str, runs: np.ndarray) -> list[str]:
+    """The texts that a document gives to the mix: for each turn, its words in unbroken runs."""
+    words = [m.span() for m in _WORDS.finditer(text)]
+    joined: list[list[int]] = []
+    for turn, first, count in runs.reshape(-1, 3).tolist():
+        if joined and joined[-1][0] == turn and joined[-1][2] == first:
+            joined[-1][2] = first + count
+        else:
+            joined.append([turn, first, first + count])
+    return [text if end - first == len(words) else text[words[first][0]:words[end - 1][1]] for _, first, end in joined]
+
+
+@F.pandas_udf(ArrayType(StringType()))
+def _taken_texts(text: pd.Series, runs: pd.Series) -> pd.Series:
+    return pd.Series([_word_runs(t, r) for t, r in zip(text, runs, strict=True)])
+
+
+def mixed_documents(docs: DataFrame, uses: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The mix as documents: the rows of ``docs`` with the words that ``uses`` (see ``mix_sources``) takes of them.
+
+    A document taken whole keeps its text as it is, once per turn; of others
+    the unbroken runs of taken words become rows of their own.  Documents that
+    the mix leaves out are gone.  Ids must be unique and not null.
+    """
+    each = F.transform(F.sort_array(F.collect_list(F.struct("turn", "first_word", "words"))), lambda x: F.array(x["turn"], x["first_word"], x["words"]))
+    runs = uses.groupBy(id_col).agg(F.flatten(each).alias("word runs taken"))
+    taken = docs.join(runs, id_col).withColumn(text_col, F.explode(_taken_texts(text_col, "word runs taken")))
+    return taken.select(*(f"`{c}`" for c in docs.columns))

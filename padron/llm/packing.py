@@ -14,6 +14,7 @@ piece finds its place by its rank among the pieces of its length.
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import zlib
 from collections.abc import Iterator
@@ -21,6 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,11 +49,12 @@ def encoder(spec: str) -> tiktoken.Encoding:
 
 
 def _pieces(spec: str, capacity: int, end_id: int, with_ids: bool):
-    names = ["id", "piece", "start", "length", "ids_crc32", *["input_ids"] * with_ids]
-    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
+    names = ["id", "piece", "start", "length", "ids_crc32", "piece_no", *["input_ids"] * with_ids]
+    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, rows, held = encoder(spec), [], 0
+        piece_no = itertools.count(TaskContext.get().partitionId() << 40)  # unique, and fixed once the pieces are stored
         pack = lambda: pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=False)], names=names)
         for batch in batches:
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
@@ -59,7 +62,7 @@ def _pieces(spec: str, capacity: int, end_id: int, with_ids: bool):
                 ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
                 for piece, end in enumerate(ends):
                     part = ids[max(0, end - capacity) if piece else 0:end]
-                    rows.append((key, piece, end - len(part), len(part), zlib.crc32(part.tobytes()), *[part.astype(np.int32)] * with_ids))
+                    rows.append((key, piece, end - len(part), len(part), zlib.crc32(part.tobytes()), next(piece_no), *[part.astype(np.int32)] * with_ids))
                 held += len(ids)
                 if held > _BATCH_TOKENS:
                     yield pack()
@@ -121,7 +124,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
     Only the number of pieces per length, at most ``capacity`` figures, comes
     to the driver, and the recipes made of them are as few.
     """
-    schema = "id long, piece int, start long, length long, ids_crc32 long" + ", input_ids array<int>" * with_ids
+    schema = "id long, piece int, start long, length long, ids_crc32 long, piece_no long" + ", input_ids array<int>" * with_ids
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     pieces = stored(texts.mapInArrow(_pieces(tokenizer, capacity, end_id, with_ids), schema), "pieces")
     supply = {r.length: r["count"] for r in pieces.groupBy("length").count().collect()}
@@ -137,14 +140,12 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
     spark = docs.sparkSession
     table = spark.createDataFrame(places, "length long, low long, high long, copies long, first_sequence long, first_offset long")
 
-    keys = pieces.select("id", "piece", "start", "length", "ids_crc32").withColumn("one", F.lit(1))
-    ranked = running_totals(keys, ["id", "piece", "ids_crc32"], {"rank": "one"}, group="length")
+    keys = pieces.select("id", "piece", "start", "length", "ids_crc32", "piece_no").withColumn("one", F.lit(1))
+    ranked = running_totals(keys, ["id", "piece", "ids_crc32", "piece_no"], {"rank": "one"}, group="length")
     found = ranked.join(F.broadcast(table), "length").where("rank >= low and rank < high")
-    placed = found.select("id", "piece", "start", "length", "ids_crc32",
+    placed = found.select("id", "piece", "start", "length", "ids_crc32", "piece_no",
                           F.expr("first_sequence + (rank - low) div copies").alias("sequence_id"),
                           F.expr("first_offset + (rank - low) % copies * length").alias("offset"))
     if with_ids:
-        ids = pieces.select("id", "piece", "ids_crc32", "input_ids").dropDuplicates(["id", "piece", "ids_crc32"])
-        same = [placed[c].eqNullSafe(ids[c]) for c in ("id", "piece", "ids_crc32")]
-        placed = placed.join(ids, same).select(*(placed[c] for c in placed.columns), "input_ids")
-    return placed.withColumnRenamed("id", id_col)
+        placed = placed.join(pieces.select("piece_no", "input_ids"), "piece_no")
+    return placed.drop("piece_no").withColumnRenamed("id", id_col)

@@ -14,9 +14,13 @@ from pyspark.sql import functions as F
 from padron.llm.language import LanguageModel, train_language_model
 from padron.llm.mixing import mix_sources
 from padron.llm.near_duplicates import near_duplicates
+from padron.llm.near_vectors import near_duplicate_vectors
+from padron.llm.neighbours import nearest_neighbours
 from padron.llm.packing import pack_documents
+from padron.llm.pages import train_page_model
 from padron.llm.sharding import balanced_shards
 from padron.llm.storage import stored
+from padron.llm.token_counts import piece_scores, token_count
 from padron.llm.toxicity import ToxicityModel, train_toxicity_model
 from padron.sources.tables import read_table
 
@@ -83,3 +87,26 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
     scored = toxicity_model(spark, tables).score(docs, output_col="score")
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    text = train_page_model(spark).column(F.col("html"))
+    pages = read_table(spark, tables, "pages").select("page_id", "url", text.alias("text"))
+    return pages.select("*", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Find the ten nearest vectors for every hundredth embedding."""
+    return nearest_neighbours(read_table(spark, tables, "embeddings"), queries="id % 100 = 0")
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Group all embeddings of a label whose directions nearly agree."""
+    return near_duplicate_vectors(read_table(spark, tables, "embeddings"))
+
+
+def token_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Count the tokens of every document under a unigram vocabulary of 32,000 pieces."""
+    scores = piece_scores(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return read_table(spark, tables, "documents").select("doc_id", token_count(F.col("text"), scores).alias("n_tokens"))
