@@ -78,8 +78,8 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def toxicity_model(spark: SparkSession, tables: str) -> ToxicityModel:
-    labels = read_table(spark, tables, "labels").select("doc_id", "toxic")
-    return train_toxicity_model(read_table(spark, tables, "documents").where(~held_out()).select("doc_id", "text").join(labels, "doc_id"))
+    docs, labels = (read_table(spark, tables, name) for name in ("documents", "labels"))
+    return train_toxicity_model(docs, labels.where(~held_out()))
 
 
 def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:

@@ -167,22 +167,25 @@ def _features(text: Column, learned: dict[str, float]) -> Column:
     return found(text)
 
 
-def train_toxicity_model(rows: DataFrame, text_col: str = "text", label_col: str = "toxic", per_class: int = ROWS_PER_CLASS) -> ToxicityModel:
-    """Fit terms, trees and calibration on rows labelled 1 (toxic) or 0; other labels are left out.
-
-    At most about ``per_class`` rows of each label are used, chosen by a hash
-    of their text and weighted back to the labels' true shares.  Two thirds of
-    them train, the rest calibrate.  If only one label occurs, every text gets
-    that label as its score; without labels it gets 0.
+def train_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
+                         per_class: int = ROWS_PER_CLASS) -> ToxicityModel:
+    """Fit terms, trees and calibration on the documents that ``labels`` marks 1 (toxic) or 0; other labels are left out.
+
+    At most about ``per_class`` documents of each label are used, chosen by a
+    hash of their id and weighted back to the labels' true shares.  Two thirds
+    of them train, the rest calibrate.  If only one label occurs, every text
+    gets that label as its score; without labels it gets 0.
     """
-    rows = rows.select(F.col(label_col).cast("int").alias("label"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).where("label in (0, 1)")
-    totals = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
+    labels = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
+    totals = {r.label: r["count"] for r in labels.groupBy("label").count().collect()}
     if len(totals) < 2:
         return ToxicityModel({}, float(max(totals, default=0)))
     share = {y: min(1.0, per_class / n) for y, n in totals.items()}
-    draw = F.pmod(F.xxhash64("text"), F.lit(3_000_000))
+    draw = F.pmod(F.xxhash64("id"), F.lit(3_000_000))
     limit = F.when(F.col("label") == 1, share[1]).otherwise(share[0])
-    rows = rows.where(draw / 3 < limit * 1_000_000).withColumns({"weight": 1 / limit, "fold": draw % 3})
+    chosen = labels.where(draw / 3 < limit * 1_000_000).withColumns({"weight": 1 / limit, "fold": draw % 3})
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    rows = texts.join(F.broadcast(chosen), "id")  # at most about twice per_class labels
     rows = stored(rows, "labelled-texts")
     terms = learned_terms(rows.where("fold > 0"))
     made = rows.select("label", "weight", "fold", array_to_vector(_features(F.col("text"), terms)).alias("features"))
