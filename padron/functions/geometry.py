@@ -237,154 +237,12 @@ def strictly_inside_sql(px: str, py: str, edges: str) -> str:
             f"{r} -> {r}.c % 2 = 1 AND NOT {r}.o)")
 
 
-def point_status_sql(px: str, py: str, edges: str) -> str:
-    """'boundary', 'inside' or 'outside' of one polygon part, given its edges."""
-    e1, e2 = _v("e"), _v("e")
-    return (
-        f"CASE WHEN exists({edges}, {e2} -> {on_edge_sql(px, py, e2)}) THEN 'boundary' "
-        f"WHEN size(filter({edges}, {e1} -> {crosses_ray_sql(px, py, e1)})) % 2 = 1 THEN 'inside' ELSE 'outside' END"
-    )
-
-
 def point_in_geometry_sql(pt: str, geom: str) -> str:
     """Strict containment of a point in a multipolygon (inside any part)."""
     p = _v("p")
     return f"exists({geom}, {p} -> {strictly_inside_sql(f'{pt}.x', f'{pt}.y', part_edges_sql(p))})"
 
 
-# ---------------------------------------------------------------------------
-# validity (OGC simple features)
-# ---------------------------------------------------------------------------
-
-def _indexed_edges_sql(cleaned: str) -> str:
-    """Edges of already cleaned rings with part, ring, position, ring edge count and box."""
-    p, pi, r, ri, e, k, f, i = (_v(n) for n in ("p", "pi", "r", "ri", "e", "k", "f", "i"))
-    per_ring = (
-        f"flatten(transform({cleaned}, ({p}, {pi}) -> flatten(transform({p}, ({r}, {ri}) -> "
-        f"transform({ring_edges_sql(r)}, ({e}, {k}) -> named_struct('p', {pi}, 'r', {ri}, 'k', {k}, 'n', size({r}) - 1, "
-        f"'x1', {e}.x1, 'y1', {e}.y1, 'x2', {e}.x2, 'y2', {e}.y2))))))"
-    )
-    return (
-        f"transform({per_ring}, ({f}, {i}) -> named_struct('i', {i}, 'p', {f}.p, 'r', {f}.r, 'k', {f}.k, 'n', {f}.n, "
-        f"'x1', {f}.x1, 'y1', {f}.y1, 'x2', {f}.x2, 'y2', {f}.y2, "
-        f"'xa', least({f}.x1, {f}.x2), 'xb', greatest({f}.x1, {f}.x2), 'ya', least({f}.y1, {f}.y2), 'yb', greatest({f}.y1, {f}.y2)))"
-    )
-
-
-def _spike_sql(p1x, p1y, qx, qy, p2x, p2y) -> str:
-    """Edges p1->q and q->p2 fold back onto each other."""
-    return (f"({_orient(p1x, p1y, qx, qy, p2x, p2y)} = 0 AND "
-            f"({qx} - {p1x}) * ({p2x} - {qx}) + ({qy} - {p1y}) * ({p2y} - {qy}) < 0)")
-
-
-def _edge_conflict_sql(a: str, b: str) -> str:
-    same_ring = f"({a}.p = {b}.p AND {a}.r = {b}.r)"
-    next_to = f"({same_ring} AND {b}.k = {a}.k + 1)"
-    wraps = f"({same_ring} AND {a}.k = 0 AND {b}.k = {a}.n - 1 AND {a}.n > 2)"
-    return (
-        f"(CASE WHEN {next_to} THEN {_spike_sql(f'{a}.x1', f'{a}.y1', f'{a}.x2', f'{a}.y2', f'{b}.x2', f'{b}.y2')} "
-        f"WHEN {wraps} THEN {_spike_sql(f'{b}.x1', f'{b}.y1', f'{b}.x2', f'{b}.y2', f'{a}.x2', f'{a}.y2')} "
-        f"WHEN {same_ring} THEN {segments_intersect_sql(a, b)} "
-        f"ELSE {proper_cross_sql(a, b)} OR {collinear_overlap_sql(a, b)} END)"
-    )
-
-
-def _strict_out_sql(v: str, edges: str) -> str:
-    e = _v("e")
-    return f"(NOT {strictly_inside_sql(f'{v}.x', f'{v}.y', edges)} AND NOT exists({edges}, {e} -> {on_edge_sql(f'{v}.x', f'{v}.y', e)}))"
-
-
-LARGE_EDGES_KEY = "padron.validity.largeEdges"
-DEFAULT_LARGE_EDGES = 2048
-
-
-def _large_conflicts(staged: DataFrame, geom_col: str, large: int) -> DataFrame:
-    """Keys of large geometries (more than ``large`` edges) with a conflicting edge pair.
-
-    Instead of the quadratic in-row loop, the edges of each large geometry
-    become rows on a per-geometry grid of about sqrt(edges) cells a side; pairs
-    are tested only within a cell, each pair in the one cell holding the
-    lower-left corner of their boxes' overlap, and the result is one key per
-    faulty geometry.  Validity depends on the geometry alone, so geometries
-    are keyed by a hash of their vertices and their edge count.
-    """
-    # the vertex count needs no array loop, so small rows leave this branch cheaply
-    big = staged.where(F.size(F.flatten(F.flatten(F.col(geom_col)))) > large).select("_vk", "_ve").dropDuplicates(["_vk"])
-    acc, e = _v("acc"), _v("e")
-    ext = F.expr(f"aggregate(_ve, named_struct('lo', CAST('Infinity' AS DOUBLE), 'hi', CAST('-Infinity' AS DOUBLE)), "
-                 f"({acc}, {e}) -> named_struct('lo', least({acc}.lo, {e}.xa, {e}.ya), 'hi', greatest({acc}.hi, {e}.xb, {e}.yb)))")
-    big = big.withColumn("_ext", ext).withColumn(
-        "_cs", F.greatest((F.col("_ext.hi") - F.col("_ext.lo")) / F.ceil(F.sqrt(F.size("_ve"))), F.lit(1e-9)))
-    edges = big.select("_vk", "_cs", F.explode("_ve").alias("e"))
-    edges = edges.select("*", F.explode(F.sequence(F.floor(F.col("e.xa") / F.col("_cs")), F.floor(F.col("e.xb") / F.col("_cs")))).alias("cx"))
-    edges = edges.select("*", F.explode(F.sequence(F.floor(F.col("e.ya") / F.col("_cs")), F.floor(F.col("e.yb") / F.col("_cs")))).alias("cy"))
-    left = edges.select("_vk", "_cs", "cx", "cy", F.col("e").alias("a"))
-    right = edges.select("_vk", "cx", "cy", F.col("e").alias("b"))
-    pairs = left.join(right, ["_vk", "cx", "cy"]).where(
-        "b.i > a.i AND a.xa <= b.xb AND b.xa <= a.xb AND a.ya <= b.yb AND b.ya <= a.yb "
-        "AND floor(greatest(a.xa, b.xa) / _cs) = cx AND floor(greatest(a.ya, b.ya) / _cs) = cy"
-    )
-    bad = pairs.where(F.expr(_edge_conflict_sql("a", "b"))).select("_vk").distinct()
-    return bad.withColumn("_vbad", F.lit(True))
-
-
-def with_validity(df: DataFrame, geom_col: str = "geom", out_col: str = "is_valid") -> DataFrame:
-    """Add ``out_col``: OGC validity of a multipolygon; NULL for NULL, true when empty.
-
-    Checks: every ring closed with at least four distinct-consecutive points;
-    no ring crossing or touching itself (spikes included); rings of a
-    geometry never cross or share a segment; holes lie in their shell and not
-    in each other; no part's shell lies in the interior of another part.
-    Touch points that cut a polygon's interior in two are not tested.
-
-    Intermediate arrays (cleaned rings, edges, per-ring and per-part edges)
-    are separate columns, each evaluated once per row; the loops reference
-    them more than once so the optimizer keeps them apart.  A quick scan of
-    vertex counts decides whether any geometry is large enough for the
-    grid self-join of :func:`_large_conflicts`.
-    """
-    g = f"`{geom_col}`"
-    p0, r0 = _v("p"), _v("r")
-    staged = df.withColumn("_vc", F.expr(f"transform({g}, {p0} -> transform({p0}, {r0} -> {clean_ring_sql(r0)}))"))
-    staged = staged.withColumn("_ve", F.expr(_indexed_edges_sql("_vc")))
-    p1, r1, p2 = _v("p"), _v("r"), _v("p")
-    staged = staged.withColumn("_vr", F.expr(f"transform(_vc, {p1} -> transform({p1}, {r1} -> {ring_edges_sql(r1)}))"))
-    staged = staged.withColumn("_vp", F.expr(f"transform(_vr, {p2} -> flatten({p2}))"))
-
-    part, ring = _v("part"), _v("ring")
-    rings_ok = (f"forall(_vc, {part} -> size({part}) > 0 AND forall({part}, {ring} -> "
-                f"size({ring}) >= 4 AND {ring}[0] = {ring}[size({ring}) - 1]))")
-    a, b = _v("a"), _v("b")
-    large = int(df.sparkSession.conf.get(LARGE_EDGES_KEY, str(DEFAULT_LARGE_EDGES)))
-    most = df.select(F.max(F.size(F.flatten(F.flatten(F.col(geom_col))))).alias("m")).first()["m"] or 0
-    if most > large:
-        staged = staged.withColumn("_vk", F.struct(F.xxhash64(F.col(geom_col)).alias("h"), F.size("_ve").alias("n")))
-        staged = staged.join(F.broadcast(_large_conflicts(staged, geom_col, large)), "_vk", "left")
-    else:
-        staged = staged.withColumn("_vk", F.lit(None)).withColumn("_vbad", F.lit(None).cast("boolean"))
-    no_conflict = (
-        f"(CASE WHEN size(flatten(flatten({g}))) > {large} THEN NOT coalesce(_vbad, false) ELSE "
-        f"size(_ve) >= 0 AND NOT exists(_ve, {a} -> exists(_ve, {b} -> {b}.i > {a}.i "
-        f"AND {a}.xa <= {b}.xb AND {b}.xa <= {a}.xb AND {a}.ya <= {b}.yb AND {b}.ya <= {a}.yb "
-        f"AND {_edge_conflict_sql(a, b)})) END)"
-    )
-    pi, ri, oi, v1, v2 = _v("pi"), _v("ri"), _v("oi"), _v("v"), _v("v")
-    holes_ok = (
-        f"forall({indexes_sql('size(_vc)')}, {pi} -> forall({indexes_sql(f'size(_vc[{pi}])')}, {ri} -> "
-        f"{ri} = 0 OR (NOT exists(_vc[{pi}][{ri}], {v1} -> {_strict_out_sql(v1, f'_vr[{pi}][0]')}) "
-        f"AND NOT exists({indexes_sql(f'size(_vc[{pi}])')}, {oi} -> {oi} > 0 AND {oi} != {ri} AND "
-        f"exists(_vc[{pi}][{ri}], {v2} -> {strictly_inside_sql(f'{v2}.x', f'{v2}.y', f'_vr[{pi}][{oi}]')})))))"
-    )
-    qi, pj, v3 = _v("qi"), _v("pj"), _v("v")
-    parts_ok = (
-        f"(size(_vp) >= 0 AND forall({indexes_sql('size(_vc)')}, {pj} -> NOT exists({indexes_sql('size(_vc)')}, {qi} -> "
-        f"{qi} != {pj} AND exists(_vc[{pj}][0], {v3} -> {strictly_inside_sql(f'{v3}.x', f'{v3}.y', f'_vp[{qi}]')}))))"
-    )
-    valid = (f"CASE WHEN {g} IS NULL THEN NULL WHEN size({g}) = 0 THEN true "
-             f"ELSE {rings_ok} AND coalesce({no_conflict} AND {holes_ok} AND {parts_ok}, false) END")
-    return staged.withColumn(out_col, F.expr(valid)).drop("_vc", "_ve", "_vr", "_vp", "_vk", "_vbad")
-
-
 # ---------------------------------------------------------------------------
 # Column wrappers
 # ---------------------------------------------------------------------------
@@ -403,10 +261,6 @@ def envelope(geom: str) -> Column:
     return F.expr(envelope_sql(_name(geom)))
 
 
-def multipoint_envelope(geom: str) -> Column:
-    return F.expr(points_envelope_sql(_name(geom)))
-
-
 def trapezoid_edges(geom: str) -> Column:
     return F.expr(trapezoid_edges_sql(_name(geom)))
 
@@ -415,28 +269,11 @@ def geometry_edges(geom: str) -> Column:
     return F.expr(geometry_edges_sql(_name(geom)))
 
 
-def overlap_area(edges_a: str, edges_b: str, oy: str) -> Column:
-    return F.expr(overlap_area_sql(_name(edges_a), _name(edges_b), oy))
-
-
 def point_in_geometry(pt: str, geom: str) -> Column:
     return F.expr(point_in_geometry_sql(_name(pt), _name(geom)))
 
 
-def make_point(x, y) -> Column:
-    """``ST_MakePoint``: NULL unless both coordinates are present."""
-    x = F.col(x) if isinstance(x, str) else x
-    y = F.col(y) if isinstance(y, str) else y
-    return F.when(x.isNotNull() & y.isNotNull(), F.struct(x.cast("double").alias("x"), y.cast("double").alias("y")))
-
-
 def single_point(multipoint) -> Column:
     """The only member of a multipoint; NULL for NULL, empty or multi-member input."""
     mp = F.col(multipoint) if isinstance(multipoint, str) else multipoint
     return F.when(F.size(mp) == 1, mp[0])
-
-
-def promote_to_multi(point) -> Column:
-    """Wrap a point so a layer holds one geometry type; NULL stays NULL."""
-    p = F.col(point) if isinstance(point, str) else point
-    return F.when(p.isNotNull(), F.array(p))

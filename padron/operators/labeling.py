@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions import geometry as G
 from ..functions import projection as P
+from ..functions.validity import with_validity
 from .spatial import polygon_pairs, spread
 
 
@@ -30,7 +31,7 @@ def state_level(label) -> F.Column:
 
 def valid_rows(df: DataFrame) -> DataFrame:
     """Rows whose ``geom`` is valid (the overlap joins skip the others silently)."""
-    return G.with_validity(spread(df), "geom", "_ok").where("_ok").drop("_ok")
+    return with_validity(spread(df), "geom", "_ok").where("_ok").drop("_ok")
 
 
 def overlap_pairs(postal: DataFrame, regions: DataFrame, region_key: str, cell_size: float | None = None,
@@ -95,7 +96,7 @@ def hierarchy_regions(shapes: DataFrame, jurisdictions: DataFrame, repaired: boo
     j = jurisdictions.select("osm_id", "parent_id", F.col("isolabel_ext").alias("label"), "name")
     s = shapes.select("osm_id", "geom")
     if not repaired:
-        s = G.with_validity(spread(s), "geom", "valid")
+        s = with_validity(spread(s), "geom", "valid")
     else:
         s = s.withColumn("valid", F.lit(True))
     s = s.withColumn("rid", F.struct(F.col("osm_id"), F.xxhash64(F.col("geom")).alias("h")))

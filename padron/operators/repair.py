@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import geometry as G
+from ..functions.validity import with_validity
 from .spatial import spread
 
 # ---------------------------------------------------------------------------
@@ -210,7 +210,7 @@ def rebuild_even_odd(geom):
 
 def audit_validity(df: DataFrame, geom_col: str = "geom") -> DataFrame:
     """Adds ``is_valid`` (NULL for a NULL geometry)."""
-    return G.with_validity(spread(df), geom_col, "is_valid")
+    return with_validity(spread(df), geom_col, "is_valid")
 
 
 def repair_geometries(df: DataFrame, geom_col: str = "geom") -> DataFrame:
@@ -222,7 +222,7 @@ def repair_geometries(df: DataFrame, geom_col: str = "geom") -> DataFrame:
     the split read it.
     """
     cols = df.columns
-    audited = G.with_validity(spread(df), geom_col, "was_valid").cache()
+    audited = with_validity(spread(df), geom_col, "was_valid").cache()
     keep = audited.where(F.col("was_valid") | F.col("was_valid").isNull())
     bad = audited.where(~F.col("was_valid"))
     schema = bad.schema

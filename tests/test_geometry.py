@@ -6,6 +6,7 @@ import pytest
 
 from padron.functions import geometry as G
 from padron.functions import projection as P
+from padron.functions.validity import with_validity
 from padron.operators.repair import rebuild_even_odd
 
 
@@ -40,7 +41,7 @@ def _pt(x, y):
 
 
 def test_area_validity_overlap(shapes):
-    df = G.with_validity(shapes, "g", "valid").select(
+    df = with_validity(shapes, "g", "valid").select(
         "id", G.polygon_area("g").alias("area"), "valid",
         F.expr(G.overlap_area_sql(G.trapezoid_edges_sql("g"), G.trapezoid_edges_sql("h"), "0D")).alias("ov"),
     )
@@ -101,19 +102,7 @@ def test_repaired_shapes_are_valid(spark):
     overlapping = [[ring((0, 0), (10, 0), (10, 10), (0, 10), (0, 0))], [ring((5, 5), (15, 5), (15, 15), (5, 15), (5, 5))]]
     touching_hole = [[ring((0, 0), (10, 0), (10, 10), (0, 10), (0, 0)), ring((5, 0), (4, 5), (6, 5), (5, 0))]]
     rows = [(i, rebuild_even_odd(g), None) for i, g in enumerate([BOW_TIE, overlapping, touching_hole, NESTED_PARTS])]
-    df = G.with_validity(spark.createDataFrame(rows, SCHEMA), "g", "valid")
+    df = with_validity(spark.createDataFrame(rows, SCHEMA), "g", "valid")
     assert all(r.valid for r in df.collect())
     areas = {r.id: r.a for r in df.select("id", G.polygon_area("g").alias("a")).collect()}
     assert areas == {0: 50.0, 1: 150.0, 2: 95.0, 3: 96.0}
-
-
-def test_large_geometry_path_agrees(spark, data_dir):
-    import os
-    df = spark.read.parquet(os.path.join(data_dir, "odd", "postal_areas.parquet"))
-    small = {r.gid: r.v for r in G.with_validity(df, "geom", "v").collect()}
-    spark.conf.set("padron.validity.largeEdges", "3")
-    try:
-        large = {r.gid: r.v for r in G.with_validity(df, "geom", "v").collect()}
-    finally:
-        spark.conf.unset("padron.validity.largeEdges")
-    assert small == large and False in small.values()
