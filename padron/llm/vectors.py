@@ -22,5 +22,5 @@ def usable_vectors(table: DataFrame, id_col: str, vector_col: str, *others: str)
 
 def matrix(column: pa.ChunkedArray) -> np.ndarray:
     """Vectors of one length as the rows of a matrix."""
-    flat = pa.concat_arrays([c.flatten() for c in column.chunks]) if column.num_chunks else pa.array([], pa.float64())
-    return flat.to_numpy(zero_copy_only=False).reshape(len(column), -1)
+    flat = [c.flatten() for c in column.chunks if len(c)]
+    return (pa.concat_arrays(flat) if flat else pa.array([], pa.float64())).to_numpy(zero_copy_only=False).reshape(len(column), -1)
