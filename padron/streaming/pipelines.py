@@ -106,38 +106,38 @@ FILE_ID_SHIFT = 1 << 32
 def archive_handler(state: str) -> Callable[[DataFrame, int], None]:
     """Expand each micro-batch of archives and upsert members by name (greatest full path wins).
 
-    After each batch the kept members are committed as version ``v=<batch>``
-    of ``state/members``; shapefile sets touched by a replaced or new member
-    are decoded again and committed as ``state/table`` rows of that batch.
-    A reader keeps, per shapefile, the rows of the latest batch that wrote
-    it.  Every file gets a stable id on first sight (``state/file_ids``), and
+    The bytes of a member stay where its batch wrote them, below
+    ``state/members``; later batches compare names and paths only, and read the
+    bytes of those shapefile sets that a new member belongs to.  These sets are
+    decoded and committed as ``state/table`` rows of the batch.  A reader keeps,
+    per shapefile, the rows of the latest batch that wrote it.  Every file gets
+    a stable id on first sight (``state/file_ids``), and
     ``gid = id * 2**32 + record_no`` stays unique across restarts.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        expanded = AR.expand(batch).cache()
-        write_attempt(expanded.where(F.col("member").isNull()).drop("content"), state + "/failures", batch_key(batch_id))
-        fresh = AR.route(expanded).withColumn("batch", F.lit(batch_id))
-        previous = _latest(spark, state + "/members", batch_id)
-        if previous is not None:
-            everything = previous.unionByName(fresh)
-            kept = everything.groupBy("member").agg(F.max_by(F.struct("*"), F.col("chain")).alias("k")).select("k.*")
-        else:
-            kept = fresh
-        kept = spark.read.parquet(write_attempt(kept, state + "/members", _version(batch_id)))
-        changed = kept.where(F.col("batch") == batch_id).select(F.regexp_extract("member", r"^([^.]*)", 1).alias("base")).distinct()
-        sets = AR.shapefile_sets(kept).join(changed, "base", "left_semi")
-        decoded = AR.decode_sets(sets).cache()
+        expanded = spark.read.parquet(write_attempt(AR.expand(batch), state + "/arrived", _version(batch_id)))
+        write_attempt(expanded.where(F.col("error").isNotNull()).drop("content"), state + "/failures", batch_key(batch_id))
+        write_attempt(AR.route(expanded), state + "/members", _version(batch_id))
+        past = [k for k in committed_keys(spark, state + "/members") if k <= _version(batch_id)]
+        names = read_committed(spark, state + "/members", past).select("member", "chain", "v")
+        base = F.regexp_extract("member", r"^([^.]*)", 1).alias("base")
+        kept = names.groupBy("member").agg(F.max_by(F.struct("chain", "v"), F.struct("chain", "v")).alias("k")).select("member", "k.*", base)
+        wanted = kept.join(kept.where(F.col("v") == batch_id).select("base").distinct(), "base", "left_semi").drop("base")
+        wanted = spark.read.parquet(write_attempt(wanted, state + "/touched", _version(batch_id)))
+        batches = [_version(r.v) for r in wanted.select("v").distinct().collect()]
+        if not batches:
+            return
+        sets = AR.shapefile_sets(read_committed(spark, state + "/members", batches).join(wanted, ["member", "chain", "v"], "left_semi"))
+        decoded = spark.read.parquet(write_attempt(AR.decode_sets(sets), state + "/decoded", _version(batch_id)))
         ids = _file_ids(spark, state, decoded, batch_id)
-        recs = decoded.where(F.col("record_no").isNotNull()).join(F.broadcast(ids), "source_file")
+        recs = decoded.where(F.col("record_no").isNotNull()).join(ids, "source_file")
         cols = [F.col("attributes")[c].alias(c) for c in AP.ADDRESS_COLUMNS]
         rows = recs.select("source_file", "record_no", (F.col("file_id") * F.lit(FILE_ID_SHIFT) + F.col("record_no")).alias("gid"),
                            *cols, "geom", F.lit(batch_id).alias("written_in"))
-        written = decoded.where(F.col("record_no").isNull()).select("source_file", F.lit(batch_id).alias("written_in"), "error")
+        written = decoded.where(F.col("record_no").isNull()).select("source_file", F.lit(batch_id).alias("written_in"), "error", "fields")
         write_attempt(rows, state + "/table", batch_key(batch_id))
         write_attempt(written, state + "/report", batch_key(batch_id))
-        decoded.unpersist()
-        expanded.unpersist()
     return handle
 
 
@@ -169,15 +169,22 @@ def _file_ids(spark: SparkSession, state: str, decoded: DataFrame, batch_id: int
 
 
 def current_rows(spark: SparkSession, state: str) -> DataFrame:
-    """Per shapefile, the rows written by the latest batch that decoded it (none if that decode failed)."""
+    """Per shapefile, the rows written by the latest batch that decoded it (none if that decode failed).
+
+    As in a batch load, the first readable file in natural order says which
+    columns have values.
+    """
     table = read_committed(spark, state + "/table")
     report = read_committed(spark, state + "/report")
     if table is None or report is None:
         return spark.createDataFrame([], "source_file string, record_no bigint, gid bigint, tipovial string, nomvial string, "
                                          "numext string, nomasen string, cp string, geom array<struct<x:double,y:double>>")
-    latest = report.groupBy("source_file").agg(F.max("written_in").alias("written_in"))
-    return table.join(latest, ["source_file", "written_in"], "left_semi").select(
-        "source_file", "record_no", "gid", *AP.ADDRESS_COLUMNS, "geom")
+    latest = report.groupBy("source_file").agg(F.max_by(F.struct("written_in", "error", "fields"), "written_in").alias("w")).select("source_file", "w.*")
+    readable = latest.where(F.col("error").isNull())
+    first = AR.natural_order(readable, "source_file").orderBy("rank").limit(1).join(readable, "source_file").first()
+    fields = first["fields"] if first else []
+    cols = [F.col(c) if c in fields else F.lit(None).cast("string").alias(c) for c in AP.ADDRESS_COLUMNS]
+    return table.join(readable, ["source_file", "written_in"], "left_semi").select("source_file", "record_no", "gid", *cols, "geom")
 
 
 def stream_ingest(spark: SparkSession, source: str, schema: T.StructType, state: str, checkpoint: str,
