@@ -45,14 +45,14 @@ def area_layer(labelled: DataFrame) -> DataFrame:
     )
 
 
-def validate(staged: DataFrame, labelled: DataFrame, cell_size: float | None = None) -> DataFrame:
+def validate(staged: DataFrame, labelled: DataFrame) -> DataFrame:
     """Copy postcode, state and municipality of the containing area to each staged address.
 
     Every input row comes out exactly once.  Adds postcode_validado,
     estado_name, municipio_name (NULL for orphans) and the three-valued
     flag_postcode_match (plain text equality, NULL when either side is NULL).
     """
-    located = locate_points(staged, area_layer(labelled), "gid", "geom", AREA_KEYS, cell_size)
+    located = locate_points(staged, area_layer(labelled), "gid", "geom", AREA_KEYS)
     return located.select(
         *[c for c in staged.columns],
         F.col("hit.cp").alias("postcode_validado"),

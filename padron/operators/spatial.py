@@ -4,16 +4,14 @@ A bare spatial predicate in a join condition becomes a nested-loop join in
 Spark.  Both joins here turn it into a hash join on an integer grid cell:
 
 * :func:`locate_points` / :func:`points_in_areas` (point in polygon).  Each
-  area part is exploded to the cells its envelope covers, carrying only the
-  edges that meet the cell's horizontal band to the right of its left side --
-  exactly the edges a rightward ray from a point in that cell can cross.  The
-  candidates of a cell are collected into one sorted array, so every point
-  joins exactly one index row: the point side never shuffles again and a
-  "first hit" is a plain array lookup.  The index is built from the fixed
-  area table, so it is broadcast when its measured size is under
-  ``padron.index.broadcastMaxBytes``; otherwise both sides shuffle on the cell
-  and adaptive execution splits hot cells (a capital city holds a large share
-  of all points).
+  area part is filed under the few cells it covers on a grid of its own size,
+  carrying only the edges that meet the cell's horizontal band to the right of
+  its left side -- exactly the edges a rightward ray from a point in that cell
+  can cross.  A point joins one index row per grid level in use.  The index is
+  built from the fixed area table, so it is broadcast when its measured size is
+  under ``padron.index.broadcastMaxBytes``; otherwise both sides shuffle on the
+  cell and adaptive execution splits hot cells (a capital city holds a large
+  share of all points).
 * :func:`polygon_pairs` (polygon overlay).  Envelopes are exploded to cells,
   equi-joined, and each pair is kept only in the cell holding the lower-left
   corner of the envelopes' intersection, so no distinct is needed.  Overlap
@@ -28,14 +26,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import geometry as G
-from ..session import conf_int
+from ..session import conf_int, store
 
 BROADCAST_KEY = "padron.index.broadcastMaxBytes"
 DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 MIN_OVERLAP_M2 = 0.001
-# boundary tables hold tens of thousands of shapes at most; more tasks than
-# this only adds scheduling
-SPREAD_MAX_PARTITIONS = 512
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -44,21 +39,7 @@ def spread(df: DataFrame) -> DataFrame:
     Boundary tables arrive as a few files, so without this one task would do
     all the vertex loops.
     """
-    n = min(df.sparkSession.sparkContext.defaultParallelism, SPREAD_MAX_PARTITIONS)
-    return df.repartition(n)
-
-
-def balance(df: DataFrame) -> DataFrame:
-    """Spread a table that arrives in fewer partitions than the cluster has cores.
-
-    Large inputs arrive as many files and pass through unchanged; a small
-    input stored as one file would otherwise run its per-row geometry in a
-    single task.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -101,34 +82,35 @@ def _fits_broadcast(df: DataFrame, bytes_expr: Column, limit: int) -> bool:
 # point in polygon
 # ---------------------------------------------------------------------------
 
-def build_area_index(areas: DataFrame, cell_size: float, key_cols: list[str], geom_col: str = "geom") -> DataFrame:
-    """One row per grid cell: ``cx, cy, cands`` sorted by ``key_cols``.
+def build_area_index(areas: DataFrame, key_cols: list[str], geom_col: str = "geom") -> DataFrame:
+    """One row per grid cell: ``level, cx, cy, cands``.
 
-    Each candidate is ``struct(k, xmin, ymin, xmax, ymax, edges)`` for one part
-    of one area, where ``k`` holds the key columns in sort order (the caller
-    puts its preference first, e.g. "cp NULL last, then gid") and each edge
-    carries its ring number ``r`` (0 for the shell).
+    The cells of level L are ``4 ** L`` wide.  Each part of an area is filed at
+    the level whose cells are about as large as the part, so it covers at most
+    nine of them, whatever its size.  A candidate is ``struct(k, xmin, ymin,
+    xmax, ymax, edges)`` for one part of one area: ``k`` holds the key columns
+    in sort order (the caller puts its preference first, e.g. "cp NULL last,
+    then gid") and each edge carries its ring number ``r`` (0 for the shell).
     """
-    s = float(cell_size)
     keys = F.struct(*[F.col(c) for c in key_cols]).alias("k")
     parts = areas.select(keys, F.explode(F.col(geom_col)).alias("part")).where(F.size("part") > 0)
     parts = parts.select("k", "part", F.expr(G.envelope_sql("array(part)")).alias("env")).where(F.col("env").isNotNull())
-    cells = parts.select(
-        "k", "part", "env",
-        F.explode(_cells(F.col("env.xmin"), F.col("env.xmax"), s)).alias("cx"),
-    ).select("*", F.explode(_cells(F.col("env.ymin"), F.col("env.ymax"), s)).alias("cy"))
+    extent = F.greatest(F.expr("env.xmax - env.xmin"), F.expr("env.ymax - env.ymin"), F.lit(1e-9))
+    parts = parts.withColumn("level", F.ceil(F.log(extent / 2) / math.log(4)).cast("int")).withColumn("s", F.pow(F.lit(4.0), "level"))
+    span = lambda low, high: F.explode(F.sequence(F.floor(F.col(low) / F.col("s")).cast("long"), F.floor(F.col(high) / F.col("s")).cast("long")))
+    cells = parts.select("*", span("env.xmin", "env.xmax").alias("cx")).select("*", span("env.ymin", "env.ymax").alias("cy"))
     e, r, ri, f = G._v("e"), G._v("r"), G._v("ri"), G._v("f")
     ringed = (f"flatten(transform(part, ({r}, {ri}) -> transform({G.ring_edges_sql(r)}, {f} -> "
               f"named_struct('x1', {f}.x1, 'y1', {f}.y1, 'x2', {f}.x2, 'y2', {f}.y2, 'r', {ri}))))")
     edges = F.expr(
-        f"filter({ringed}, {e} -> greatest({e}.y1, {e}.y2) >= cy * {s!r}D "
-        f"AND least({e}.y1, {e}.y2) <= (cy + 1) * {s!r}D AND greatest({e}.x1, {e}.x2) >= cx * {s!r}D)"
+        f"filter({ringed}, {e} -> greatest({e}.y1, {e}.y2) >= cy * s "
+        f"AND least({e}.y1, {e}.y2) <= (cy + 1) * s AND greatest({e}.x1, {e}.x2) >= cx * s)"
     )
     cand = F.struct(
         F.col("k"), F.col("env.xmin").alias("xmin"), F.col("env.ymin").alias("ymin"),
         F.col("env.xmax").alias("xmax"), F.col("env.ymax").alias("ymax"), edges.alias("edges"),
     )
-    return cells.groupBy("cx", "cy").agg(F.array_sort(F.collect_list(cand)).alias("cands"))
+    return cells.groupBy("level", "cx", "cy").agg(F.collect_list(cand).alias("cands"))
 
 
 def member_hits_sql(pt: str, cands: str) -> str:
@@ -139,61 +121,51 @@ def member_hits_sql(pt: str, cands: str) -> str:
     return f"array_distinct(transform(filter({cands}, {c} -> {test}), {h} -> {h}.k))"
 
 
-def join_index(points: DataFrame, index: DataFrame, limit: int) -> DataFrame:
+def with_candidates(points: DataFrame, point: str, index: DataFrame) -> DataFrame:
+    """Add ``cands``, the areas of a stored index that may contain the SQL expression ``point``; one lookup per level in use."""
     acc, c = G._v("acc"), G._v("c")
-    est = F.expr(f"size(cands) * 64 + aggregate(cands, 0L, ({acc}, {c}) -> {acc} + size({c}.edges)) * 40")
-    if _fits_broadcast(index, est, limit):
-        index = F.broadcast(index)
-    return points.join(index, ["cx", "cy"], "left")
+    size = F.expr(f"size(cands) * 64 + aggregate(cands, 0L, ({acc}, {c}) -> {acc} + size({c}.edges)) * 40")
+    levels = index.groupBy("level").agg(F.sum(size).alias("bytes")).orderBy("level").collect()
+    limit = conf_int(points.sparkSession, BROADCAST_KEY, DEFAULT_BROADCAST_BYTES)
+    small = sum(r["bytes"] for r in levels) <= limit
+    names = []
+    for i, level in enumerate(r["level"] for r in levels):
+        cells = index.where(F.col("level") == level).select(F.col("cx").alias("_cx"), F.col("cy").alias("_cy"), F.col("cands").alias(f"_cands{i}"))
+        width = repr(4.0 ** level)
+        points = points.withColumns({"_cx": F.expr(f"CAST(floor({point}.x / {width}D) AS BIGINT)"), "_cy": F.expr(f"CAST(floor({point}.y / {width}D) AS BIGINT)")})
+        points = points.join(F.broadcast(cells) if small else cells, ["_cx", "_cy"], "left").drop("_cx", "_cy")
+        names.append(f"_cands{i}")
+    every = F.flatten(F.array_compact(F.array(*names))) if names else F.array()
+    return points.withColumn("cands", every).drop(*names)
+
+
+def stored_index(areas: DataFrame, key_cols: list[str], geom_col: str = "geom") -> DataFrame:
+    return store(build_area_index(areas, key_cols, geom_col), "area_index")
 
 
 def area_hits(points: DataFrame, areas: DataFrame, id_col: str, geom_col: str, key_cols: list[str],
-              cell_size: float | None = None, area_geom_col: str = "geom") -> DataFrame:
+              area_geom_col: str = "geom") -> DataFrame:
     """Per point row: ``hits``, the sorted array of area keys strictly containing it.
 
     ``points`` carries ``id_col`` and a multipoint ``geom_col``; every input
     row comes out exactly once (an empty array when nothing contains it).  A
-    multipoint is contained when it has a member and all members are.  Points
-    whose members share one cell (nearly all) take the single-lookup path;
-    the rare multipoints spread over several cells are exploded, looked up
-    per member and intersected with a small aggregate.
+    multipoint is contained when it has a member and all members are.  Rows
+    with at most one member (nearly all) are looked up as they are; the others
+    are exploded, looked up per member and intersected with a small aggregate.
     """
-    spark = points.sparkSession
-    if cell_size is None:
-        cell_size = median_extent(areas, area_geom_col)
-    s = float(cell_size)
-    limit = conf_int(spark, BROADCAST_KEY, DEFAULT_BROADCAST_BYTES)
-    # the index comes from the fixed area table and is read by both paths
-    index = build_area_index(areas, s, key_cols, area_geom_col).cache()
-
-    points = materialize(balance(points))
+    index = stored_index(areas, key_cols, area_geom_col)
+    points = materialize(points)
     g = f"`{geom_col}`"
-    p = G._v("p")
-    cell_x = f"CAST(floor(get({g}, 0).x / {s!r}D) AS BIGINT)"
-    cell_y = f"CAST(floor(get({g}, 0).y / {s!r}D) AS BIGINT)"
-    same_cell = (f"forall({g}, {p} -> floor({p}.x / {s!r}D) = floor(get({g}, 0).x / {s!r}D) "
-                 f"AND floor({p}.y / {s!r}D) = floor(get({g}, 0).y / {s!r}D))")
-    tagged = points.withColumn("_fast", F.expr(f"coalesce(size({g}) <= 1, true) OR coalesce({same_cell}, false)"))
-
-    fast = tagged.where("_fast").drop("_fast")
-    fast = fast.withColumn("cx", F.expr(f"CASE WHEN size({g}) > 0 THEN {cell_x} END")) \
-               .withColumn("cy", F.expr(f"CASE WHEN size({g}) > 0 THEN {cell_y} END"))
-    fast = join_index(fast, index, limit)
-    q, acc, h = G._v("q"), G._v("acc"), G._v("h")
-    single = member_hits_sql(f"get({g}, 0)", "coalesce(cands, array())")
-    several = (f"array_sort(aggregate(transform({g}, {q} -> {member_hits_sql(q, 'coalesce(cands, array())')}), "
-               f"{member_hits_sql(f'get({g}, 0)', 'coalesce(cands, array())')}, ({acc}, {h}) -> array_intersect({acc}, {h})))")
-    fast = fast.withColumn("hits", F.expr(
-        f"CASE WHEN size({g}) = 1 THEN {single} WHEN size({g}) > 1 THEN {several} ELSE array() END"
-    )).drop("cx", "cy", "cands")
-
-    slow = tagged.where(~F.col("_fast")).drop("_fast")
+    hits = lambda pt: F.expr(f"array_sort({member_hits_sql(pt, 'cands')})")
+    single = F.expr(f"coalesce(size({g}) <= 1, true)")
+
+    fast = points.where(single).withColumn("_pt", F.expr(f"get({g}, 0)"))
+    fast = with_candidates(fast, "_pt", index).withColumn("hits", F.coalesce(hits("_pt"), F.array())).drop("_pt", "cands")
+
+    slow = points.where(~single)
     row = F.struct(*[F.col(f"`{c}`") for c in slow.columns]).alias("_row")
-    members = slow.select(row, F.col(id_col).alias("_pid"), F.posexplode(geom_col).alias("_m", "_pt"))
-    members = members.withColumn("cx", F.expr(f"CAST(floor(_pt.x / {s!r}D) AS BIGINT)")) \
-                     .withColumn("cy", F.expr(f"CAST(floor(_pt.y / {s!r}D) AS BIGINT)"))
-    members = join_index(members, index, limit)
-    members = members.withColumn("_h", F.expr(member_hits_sql("_pt", "coalesce(cands, array())")))
+    members = slow.select(row, F.col(id_col).alias("_pid"), F.explode(geom_col).alias("_pt"))
+    members = with_candidates(members, "_pt", index).withColumn("_h", hits("_pt"))
     a2, h2 = G._v("a"), G._v("h")
     slow = (
         members.groupBy("_pid").agg(F.first("_row").alias("_row"), F.collect_list("_h").alias("_hs"))
@@ -203,16 +175,16 @@ def area_hits(points: DataFrame, areas: DataFrame, id_col: str, geom_col: str, k
 
 
 def locate_points(points: DataFrame, areas: DataFrame, id_col: str, geom_col: str, key_cols: list[str],
-                  cell_size: float | None = None, area_geom_col: str = "geom") -> DataFrame:
+                  area_geom_col: str = "geom") -> DataFrame:
     """Left join of points to the first containing area in key order: adds ``hit`` (a key struct or NULL)."""
-    df = area_hits(points, areas, id_col, geom_col, key_cols, cell_size, area_geom_col)
+    df = area_hits(points, areas, id_col, geom_col, key_cols, area_geom_col)
     return df.withColumn("hit", F.try_element_at(F.col("hits"), F.lit(1))).drop("hits")
 
 
 def points_in_areas(points: DataFrame, areas: DataFrame, id_col: str, geom_col: str, key_cols: list[str],
-                    cell_size: float | None = None, area_geom_col: str = "geom") -> DataFrame:
+                    area_geom_col: str = "geom") -> DataFrame:
     """Every (point, area) pair with the point strictly inside: one row per pair, key in ``hit``."""
-    df = area_hits(points, areas, id_col, geom_col, key_cols, cell_size, area_geom_col)
+    df = area_hits(points, areas, id_col, geom_col, key_cols, area_geom_col)
     return df.select("*", F.explode("hits").alias("hit")).drop("hits")
 
 

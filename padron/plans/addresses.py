@@ -16,10 +16,8 @@ from ..functions import geometry as G
 from ..functions import projection as P
 from ..functions import text as X
 from ..operators import addresses as A
-from ..operators.spatial import (
-    BROADCAST_KEY, DEFAULT_BROADCAST_BYTES, build_area_index, join_index, median_extent, points_in_areas,
-)
-from ..session import conf_int, stored_once, work_dir
+from ..operators.spatial import points_in_areas, stored_index, with_candidates
+from ..session import stored_once, work_dir
 from ..sinks.csv_export import read_product_csv, write_product_csv
 from ..sources.tables import ADDRESS_POINTS, Tables, table_path
 from .postal import LABEL_INPUTS, label_postal_areas_full
@@ -193,13 +191,8 @@ def orphan_reasons(spark: SparkSession, base: str) -> DataFrame:
     labelled = label_postal_areas_full(spark, base)
     orphans = v.where(F.col("postcode_validado").isNull()).select("gid", "geom")
     areas = labelled.select(F.col("cp").isNull().alias("_cp_null"), "cp", F.col("gid").alias("area_gid"), "geom")
-    s = median_extent(areas)
-    index = build_area_index(areas, s, ["_cp_null", "cp", "area_gid"])
-    limit = conf_int(spark, BROADCAST_KEY, DEFAULT_BROADCAST_BYTES)
     pts = orphans.withColumn("_pt", F.expr("CASE WHEN size(geom) = 1 THEN get(geom, 0) END"))
-    pts = pts.withColumn("cx", F.expr(f"CAST(floor(_pt.x / {s!r}D) AS BIGINT)")).withColumn(
-        "cy", F.expr(f"CAST(floor(_pt.y / {s!r}D) AS BIGINT)"))
-    joined = join_index(pts, index, limit).withColumn("cands", F.coalesce(F.col("cands"), F.array()))
+    joined = with_candidates(pts, "_pt", stored_index(areas, ["_cp_null", "cp", "area_gid"]))
     c1, c2, c3, e1, e2 = (G._v(n) for n in ("c", "c", "c", "e", "e"))
     def box(c):
         return f"_pt.x >= {c}.xmin AND _pt.x <= {c}.xmax AND _pt.y >= {c}.ymin AND _pt.y <= {c}.ymax"

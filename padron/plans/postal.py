@@ -16,7 +16,7 @@ from ..functions import projection as P
 from ..operators import labeling as L
 from ..operators.repair import audit_validity, repair_geometries
 from ..operators.spatial import polygon_pairs
-from ..session import stored_once, work_dir
+from ..session import store, stored_once
 from ..sources.tables import (
     JURISDICTION_SHAPES, JURISDICTIONS, MUNICIPALITIES, POSTAL_AREAS, STATES, Tables, table_path,
 )
@@ -29,14 +29,6 @@ def with_srid(df: DataFrame, col: str, srid: int) -> DataFrame:
     return df.withMetadata(col, {SRID_KEY: srid})
 
 
-def store(df: DataFrame, name: str) -> DataFrame:
-    """Write a table to a fresh folder below the checkpoint root and read it back."""
-    spark = df.sparkSession
-    path = work_dir(spark, name)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
-
-
 # ---------------------------------------------------------------------------
 # audit, area, repair, projection
 # ---------------------------------------------------------------------------

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -31,21 +31,23 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/padron/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def conf_int(spark: SparkSession, key: str, default: int) -> int:
-    value = spark.conf.get(key, None)
-    return int(value) if value not in (None, "") else default
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to a fresh folder below the checkpoint root and read it back."""
+    path = work_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def conf_float(spark: SparkSession, key: str, default: float) -> float:
+def conf_int(spark: SparkSession, key: str, default: int) -> int:
     value = spark.conf.get(key, None)
-    return float(value) if value not in (None, "") else default
+    return int(value) if value not in (None, "") else default
 
 
 _STORED: dict[tuple, str] = {}
 
 
 def fingerprint(spark: SparkSession, paths: list[str]) -> tuple:
-    """Modification time and size of every input path (files or folders), from the file system."""
+    """Path, modification time and size of every input file, from the file system."""
     jvm = spark._jvm
     conf = spark._jsc.hadoopConfiguration()
     marks = []
@@ -56,14 +58,10 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> tuple:
             marks.append((p, None))
             continue
         it = fs.listFiles(path, True)
-        newest, total, count = 0, 0, 0
         while it.hasNext():
             st = it.next()
-            newest = max(newest, st.getModificationTime())
-            total += st.getLen()
-            count += 1
-        marks.append((p, newest, total, count))
-    return tuple(marks)
+            marks.append((st.getPath().toString(), st.getModificationTime(), st.getLen()))
+    return tuple(sorted(marks, key=str))
 
 
 def stored_once(spark: SparkSession, name: str, inputs: list[str], build):
