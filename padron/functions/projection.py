@@ -1,6 +1,6 @@
 """Ellipsoidal Lambert conformal conic (two standard parallels) as column arithmetic.
 
-EPSG:6362 (Mexico ITRF92 / LCC) is the working plane for every join and area.
+EPSG:6362 is the working plane for every join and area.
 The formulas are Snyder, *Map Projections: A Working Manual* (USGS Professional
 Paper 1395, 1987), chapter 15; the inverse uses the conformal-latitude series
 (Snyder eq. 3-5) rather than an unrolled iteration, which would bloat the

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ..functions import geometry as G
 from ..functions import projection as P
 from ..functions.validity import with_validity
+from ..session import store
 from .spatial import polygon_pairs, spread
 
 
@@ -40,11 +41,11 @@ def overlap_pairs(postal: DataFrame, regions: DataFrame, region_key: str, cell_s
     pv = postal.select("gid", "geom")
     rv = regions.select(region_key, "geom")
     if check_postal:
-        pv = valid_rows(pv)
+        pv = store(valid_rows(pv), "valid_postal")  # read several times below, as are the regions
     if check_regions:
         rv = valid_rows(rv)
-    # both sides are fixed-size boundary tables, read several times below
-    return polygon_pairs(pv.cache(), rv.cache(), "gid", region_key, cell_size)
+    rv = store(rv, "valid_regions")
+    return polygon_pairs(pv, rv, "gid", region_key, cell_size)
 
 
 def best_per_postcode(pairs: DataFrame, postal: DataFrame, regions: DataFrame, region_key: str,
@@ -76,7 +77,7 @@ def enrich_by_layers(postal: DataFrame, states: DataFrame, municipalities: DataF
         .unionByName(municipalities.select(F.lit("municipality").alias("layer"), "cvegeo", "nomgeo", "geom"))
         .withColumn("rid", F.concat_ws(":", "layer", "cvegeo"))
     )
-    pv = valid_rows(postal.select("gid", "geom")).cache()
+    pv = store(valid_rows(postal.select("gid", "geom")), "valid_postal")
     pairs = overlap_pairs(pv, regions.select("rid", "geom"), "rid", cell_size, check_postal=False)
     best = best_per_postcode(pairs, postal, regions, "rid", ["nomgeo"], tie_key="cvegeo", by=["layer"])
     named = best.groupBy("cp").agg(
@@ -125,8 +126,8 @@ def enrich_by_hierarchy(postal: DataFrame, shapes: DataFrame, jurisdictions: Dat
     municipality-level shape, only for cps whose state label is set and is
     not the capital (``MX-CMX``).
     """
-    regions = hierarchy_regions(shapes, jurisdictions, repaired).cache()
-    both = best_hierarchy(postal, regions, None, cell_size).cache()
+    regions = store(hierarchy_regions(shapes, jurisdictions, repaired), "hierarchy_regions")
+    both = store(best_hierarchy(postal, regions, None, cell_size), "best_hierarchy")
     st = both.where(F.col("level") == "state").select(
         "cp", F.col("label").alias("estado_isolabel"), F.col("name").alias("estado_name"))
     mu = both.where(F.col("level") == "municipality").select("cp", F.col("name").alias("municipio_name"))
@@ -149,7 +150,7 @@ def patch_orphans(labelled: DataFrame, postal: DataFrame, shapes: DataFrame, jur
     looked up after the top-1, so a winner without a parent changes nothing.
     Adds ``patched``.
     """
-    labelled = labelled.cache()
+    labelled = store(labelled, "labelled")
     orphan_cps = labelled.where(F.col("cp").isNotNull() & F.col("estado_name").isNull()).select("cp").distinct()
     candidates = postal.join(orphan_cps, "cp", "left_semi").where(F.col("geom").isNotNull() & (F.size("geom") > 0))
     regions = hierarchy_regions(shapes, jurisdictions, repaired)

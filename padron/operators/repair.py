@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.validity import with_validity
+from ..session import store
 from .spatial import spread
 
 # ---------------------------------------------------------------------------
@@ -217,12 +218,11 @@ def repair_geometries(df: DataFrame, geom_col: str = "geom") -> DataFrame:
     """Replace invalid geometries by their even-odd repair; valid and NULL rows are untouched.
 
     Adds ``was_valid`` (the audit result).  The output has the input columns
-    in the same order.  The audited table is cached: boundary layers are of
-    fixed size (tens of thousands of shapes nationally), and both branches of
-    the split read it.
+    in the same order.  The audited table is stored, since both branches of the
+    split read it.
     """
     cols = df.columns
-    audited = with_validity(spread(df), geom_col, "was_valid").cache()
+    audited = store(with_validity(spread(df), geom_col, "was_valid"), "audited_shapes")
     keep = audited.where(F.col("was_valid") | F.col("was_valid").isNull())
     bad = audited.where(~F.col("was_valid"))
     schema = bad.schema

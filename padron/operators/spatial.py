@@ -193,11 +193,12 @@ def points_in_areas(points: DataFrame, areas: DataFrame, id_col: str, geom_col:
 # ---------------------------------------------------------------------------
 
 def polygon_pairs(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                  cell_size: float | None = None, geom_col: str = "geom") -> DataFrame:
+                  cell_size: float | None = None, geom_col: str = "geom", ordered: bool = False) -> DataFrame:
     """Intersecting (touching included) pairs of two polygon layers with their overlap area.
 
     Returns ``left_key, right_key, overlap`` (square units, below 0.001 as 0).
-    Inputs must already be restricted to valid geometries.  Both layers are
+    ``ordered`` keeps only pairs whose left key is below the right one, for a
+    layer compared with itself.  Inputs must already be restricted to valid geometries.  Both layers are
     fixed-size boundary tables; the right one is joined back by key and
     broadcast only when its measured size allows.
     """
@@ -223,6 +224,7 @@ def polygon_pairs(left: DataFrame, right: DataFrame, left_key: str, right_key: s
             & (F.col("le.ymin") <= F.col("re.ymax")) & (F.col("re.ymin") <= F.col("le.ymax"))
             & (F.floor(rx / F.lit(s)) == F.col("cx")) & (F.floor(ry / F.lit(s)) == F.col("cy"))
         )
+        .where((F.col("lk") < F.col("rk")) if ordered else F.lit(True))
         .select("lk", "rk", "le")
     )
 

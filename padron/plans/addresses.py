@@ -15,12 +15,16 @@ from pyspark.sql import functions as F
 from ..functions import geometry as G
 from ..functions import projection as P
 from ..functions import text as X
+from ..functions import wkb as W
 from ..operators import addresses as A
-from ..operators.spatial import points_in_areas, stored_index, with_candidates
-from ..session import stored_once, work_dir
+from ..operators.repair import repair_geometries
+from ..operators.spatial import locate_points, points_in_areas, stored_index, with_candidates
+from ..session import replace_table, store, stored_once, work_dir
 from ..sinks.csv_export import read_product_csv, write_product_csv
 from ..sources.tables import ADDRESS_POINTS, Tables, table_path
-from .postal import LABEL_INPUTS, label_postal_areas_full
+from .csv_addresses import geocode_csv_addresses
+from .postal import LABEL_INPUTS, label_postal_areas_full, labelled_layer
+from .postal_files import load_postal_shapefiles
 
 CELL_SIZE_M = 10_000.0
 
@@ -43,9 +47,25 @@ FROM address_points
 """
 
 
+STAGING_TABLE = "address_staging"
+
+
 def stage_addresses(spark: SparkSession, base: str) -> DataFrame:
-    """Narrow staging table, stored for the current input state; gid must be unique and not NULL."""
-    return staging_table(spark, base)
+    """Store the narrow staging table under its name, in place of any earlier one; gid must be unique and not NULL."""
+    return restage(Tables(spark, base).address_points)
+
+
+def restage(points: DataFrame) -> DataFrame:
+    staged = A.stage(points)
+    A.require_unique_key(staged, "gid")
+    return replace_table(staged, STAGING_TABLE)
+
+
+def restage_cleaned_addresses(spark: SparkSession, base: str) -> DataFrame:
+    """Stage all addresses, then again without the repeated file loads; later readers of the name see the second run."""
+    stage_addresses(spark, base)
+    restage(dedupe_reloaded_files(spark, base))
+    return spark.table(STAGING_TABLE)
 
 
 def classify_postcodes(spark: SparkSession, base: str) -> DataFrame:
@@ -242,3 +262,54 @@ def cluster_points_spatially(spark: SparkSession, base: str, cell_size: float =
     )
     manifest.write.mode("errorifexists").parquet(path + "/manifest")
     return stored
+
+
+PRODUCT_VALUES = ["postcode", "estado", "cidade"]
+
+
+def product_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Addresses whose postcode, state or municipality differs between two products, with both sets of values."""
+    side = lambda df, name: df.select("gid", *(F.col(c).alias(f"{c}_{name}") for c in PRODUCT_VALUES))
+    same = lambda c: F.col(f"{c}_before").eqNullSafe(F.col(f"{c}_after"))
+    both = side(before, "before").join(side(after, "after"), "gid")
+    changed = both.where(~(same("postcode") & same("estado") & same("cidade")))
+    return changed.select("gid", *(f"{c}_{when}" for c in PRODUCT_VALUES for when in ("before", "after")))
+
+
+def product_diff_between_runs(spark: SparkSession, base: str) -> DataFrame:
+    """What the new postal delivery changes in the product; the results of both runs are stored side by side."""
+    delivered = repair_geometries(load_postal_shapefiles(spark, base).select("gid", "cp", "source_file", "geom")).drop("was_valid")
+    areas = labelled_layer(spark, base, store(delivered, "delivered_postal"))
+    before = store(A.final_projection(validated_addresses(spark, base)), "product_before")
+    after = store(A.final_projection(A.validate(staging_table(spark, base), areas)), "product_after")
+    return product_changes(before, after)
+
+
+def consolidate_address_sources(spark: SparkSession, base: str) -> DataFrame:
+    """One stored table of all address records, with values of the postal area that holds each, else their own."""
+    t = Tables(spark, base)
+    columns = ["source", "source_id", "via", "hnum", "nsvia", "latitude", "longitude"]
+    own = lambda postcode, estado, cidade: F.struct(*(F.col(v).alias(c) if v else F.lit(None).cast("string").alias(c)
+                                                      for c, v in zip(PRODUCT_VALUES, (postcode, estado, cidade), strict=True))).alias("own")
+
+    staged = staging_table(spark, base)
+    degrees = A.final_projection(staged.select("*", *(F.lit(None).cast("string").alias(c) for c in ("postcode_validado", "estado_name", "municipio_name"))))
+    points = staged.select("gid", "geom", "postcode_original").join(degrees.drop("postcode"), "gid").select(
+        F.lit("points").alias("source"), F.col("gid").cast("string").alias("source_id"), *columns[2:], own("postcode_original", None, None), "geom")
+
+    at = F.when(F.col("x").isNotNull(), F.array(F.struct("x", "y")))
+    lines = geocode_csv_addresses(spark, base).select(
+        F.lit("csv").alias("source"), F.concat_ws(":", "source_file", "line_no").alias("source_id"), *columns[2:], own(None, "estado", "cidade"), at.alias("geom"))
+
+    level = lambda i: F.get(F.col("address_levels"), F.lit(i))["value"]
+    records = W.with_wkb_point(t.open_addresses.where("country = 'MX'"), "geometry", "_pt").withColumns(
+        {"_plane": P.to_plane(F.col("_pt.x"), F.col("_pt.y")), "_state": level(0), "_town": level(1)})
+    records = records.select(
+        F.lit("open").alias("source"), F.col("id").alias("source_id"), F.col("street").alias("via"), F.col("number").alias("hnum"), F.lit(None).cast("string").alias("nsvia"),
+        F.col("_pt.y").alias("latitude"), F.col("_pt.x").alias("longitude"), own("postcode", "_state", "_town"), F.when(F.col("_plane.x").isNotNull(), F.array("_plane")).alias("geom"))
+
+    everything = points.unionByName(lines).unionByName(records).withColumn("record", F.struct("source", "source_id"))
+    located = locate_points(everything, A.area_layer(label_postal_areas_full(spark, base)), "record", "geom", A.AREA_KEYS)
+    found = {"postcode": "cp", "estado": "estado_name", "cidade": "municipio_name"}
+    values = [F.coalesce(F.col(f"hit.{found[c]}"), F.col(f"own.{c}")).alias(c) for c in ("estado", "cidade", "postcode")]
+    return store(located.select("source", "source_id", *values[:2], *columns[2:], values[2]), "consolidated_addresses")

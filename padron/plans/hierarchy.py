@@ -46,7 +46,7 @@ def jurisdiction_parent_lookup(spark: SparkSession, base: str) -> DataFrame:
     j = t.jurisdictions
     muns = j.where(F.char_length("isolabel_ext") > 6).select("osm_id", "name", "parent_id")
     parents = j.select(F.col("osm_id").alias("parent_id"), F.col("isolabel_ext").alias("state_label"), F.col("name").alias("state_name"))
-    return muns.join(F.broadcast(parents), "parent_id").select("osm_id", "name", "parent_id", "state_label", "state_name")
+    return muns.join(parents, "parent_id").select("osm_id", "name", "parent_id", "state_label", "state_name")
 
 
 def attach_jurisdiction_attributes(spark: SparkSession, base: str) -> DataFrame:

@@ -8,8 +8,12 @@ cuts the lineage for the jobs that build on it.
 
 from __future__ import annotations
 
+import unicodedata
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ..functions import geometry as G
 from ..functions import projection as P
@@ -158,6 +162,14 @@ def repaired_inputs(spark: SparkSession, base: str) -> tuple[DataFrame, DataFram
 LABEL_INPUTS = [POSTAL_AREAS, STATES, MUNICIPALITIES, JURISDICTIONS, JURISDICTION_SHAPES]
 
 
+def labelled_layer(spark: SparkSession, base: str, postal: DataFrame) -> DataFrame:
+    """Label repaired postal rows from the boundary tables below ``base``."""
+    t = Tables(spark, base)
+    labelled = L.enrich_by_layers(postal, t.states, t.municipalities)
+    patched = L.patch_orphans(labelled, postal, repaired_inputs(spark, base)[1], t.jurisdictions, repaired=True)
+    return patched.join(postal.select("gid", "geom"), "gid").select("gid", "cp", "geom", "estado_name", "municipio_name")
+
+
 def label_postal_areas_full(spark: SparkSession, base: str) -> DataFrame:
     """Repaired postal rows with their labels (gid, cp, geom, estado_name, municipio_name), stored.
 
@@ -165,11 +177,7 @@ def label_postal_areas_full(spark: SparkSession, base: str) -> DataFrame:
     address job of the session reads the same labelled layer.
     """
     def build() -> DataFrame:
-        t = Tables(spark, base)
-        postal, shapes = repaired_inputs(spark, base)
-        labelled = L.enrich_by_layers(postal, t.states, t.municipalities)
-        patched = L.patch_orphans(labelled, postal, shapes, t.jurisdictions, repaired=True)
-        return patched.join(postal.select("gid", "geom"), "gid").select("gid", "cp", "geom", "estado_name", "municipio_name")
+        return labelled_layer(spark, base, repaired_inputs(spark, base)[0])
     return stored_once(spark, "postal_labelled", [table_path(base, n) for n in LABEL_INPUTS], build)
 
 
@@ -186,9 +194,11 @@ def label_postal_areas_by_hierarchy(spark: SparkSession, base: str) -> DataFrame
     return store(out, "postal_labelled_hierarchy")
 
 
-def _fold(c):
-    """Case- and accent-insensitive comparison through the ICU collation."""
-    return F.collate(c, "UNICODE_CI_AI")
+@F.arrow_udf(StringType())
+def _fold(names: pa.Array) -> pa.Array:
+    """Names without case and accents: canonically decomposed, marks dropped."""
+    plain = lambda name: "".join(c for c in unicodedata.normalize("NFD", name) if not unicodedata.category(c).startswith("M")).casefold()
+    return pa.array([None if n is None else plain(n) for n in names.to_pylist()], pa.string())
 
 
 def compare_labeling_methods(spark: SparkSession, base: str) -> DataFrame:
@@ -219,11 +229,11 @@ def overlapping_postal_areas(spark: SparkSession, base: str) -> DataFrame:
     whole area.
     """
     t = Tables(spark, base)
-    valid = L.valid_rows(t.postal_areas.select("gid", "geom")).cache()
+    valid = store(L.valid_rows(t.postal_areas.select("gid", "geom")), "valid_postal")
     other = valid.select(F.col("gid").alias("other_gid"), "geom")
-    pairs = polygon_pairs(valid, other, "gid", "other_gid")
+    pairs = polygon_pairs(valid, other, "gid", "other_gid", ordered=True)
     cps = t.postal_areas.select("gid", "cp")
-    out = pairs.where((F.col("gid") < F.col("other_gid")) & (F.col("overlap") > 0))
+    out = pairs.where(F.col("overlap") > 0)
     out = out.join(cps, "gid").join(cps.select(F.col("gid").alias("other_gid"), F.col("cp").alias("other_cp")), "other_gid")
     return out.select("gid", "cp", "other_gid", "other_cp", F.col("overlap").alias("overlap_m2"))
 

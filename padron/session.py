@@ -43,6 +43,19 @@ def conf_int(spark: SparkSession, key: str, default: int) -> int:
     return int(value) if value not in (None, "") else default
 
 
+def replace_table(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` and let the catalog table ``name`` stand for it instead of for any earlier data.
+
+    The new data is complete before the name moves; what the name stood for
+    is left where it is.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+    return spark.catalog.createTable(name, path, source="parquet", schema=df.schema)
+
+
 _STORED: dict[tuple, str] = {}
 
 

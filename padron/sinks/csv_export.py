@@ -67,8 +67,8 @@ def write_product_csv(product: DataFrame, path: str, columns: list[str] | None =
         F.col("id").alias("range_no"), F.lit(0).alias("header_last"),
         F.lit(None).cast("long").alias("sort_gid"), F.lit(header).alias("value"),
     )
-    lines = body.unionByName(heads).withColumn("part", F.lpad(F.col("range_no").cast("string"), 6, "0"))
-    (lines.repartition(files, "part")
+    lines = body.unionByName(heads).withColumn("part", F.format_string("%012d", "range_no"))
+    (lines.repartitionByRange(files, "part")
         .sortWithinPartitions("part", "header_last", "sort_gid")
         .select("part", "value")
         .write.mode("errorifexists").partitionBy("part").text(path))
