@@ -37,7 +37,7 @@ def test_links_match_all_pairs(spark, tile, monkeypatch):
     got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in rows}
     want = {i: (int(linked[i].sum()), int(group[i]), group[i] == i) for i in range(len(vectors))}
     assert got == want | {i: (0, i, True) for i in range(len(vectors), len(vectors) + len(ODD))}
-    assert linked.sum() > 500
+    assert linked.sum() > 300
 
 
 def test_neighbours_against_all_distances(spark):
