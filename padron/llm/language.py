@@ -7,12 +7,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padron.llm.shingles import mix
+from padron.llm.storage import bound_batches
 
 ORDERS = (1, 2, 3)
 BUCKETS = 1 << 15
@@ -59,29 +59,28 @@ class LanguageModel:
     languages: tuple[str, ...]
     table: np.ndarray
 
-    def predict(self, texts: pd.Series) -> pd.DataFrame:
-        out = []
-        for text in texts:
-            total = np.zeros(len(self.languages))
-            seen = False
-            for found in grams(text):
-                seen = True
-                total += self.table[found].sum(axis=0, dtype=np.float64)
-            if seen and len(total):
-                share = np.exp(total - total.max())
-                best = int(share.argmax())
-                out.append((self.languages[best], float(share[best] / share.sum())))
-            else:
-                out.append((UNKNOWN, 0.0))
-        return pd.DataFrame(out, columns=["lang", "score"])
+    def predict(self, text: str | None) -> tuple[str, float]:
+        """The most likely language and its probability; ``und`` and 0 for a text without letters."""
+        total, seen = np.zeros(len(self.languages)), False
+        for found in grams(text):
+            seen = True
+            total += self.table[found].sum(axis=0, dtype=np.float64)
+        if not seen or not len(total):
+            return UNKNOWN, 0.0
+        share = np.exp(total - total.max())
+        best = int(share.argmax())
+        return self.languages[best], float(share[best] / share.sum())
 
     def column(self, text: Column) -> Column:
         """A struct of ``lang`` and ``score`` for a text column."""
-        shared = SparkSession.active().sparkContext.broadcast(self)
+        spark = SparkSession.active()
+        bound_batches(spark)
+        shared = spark.sparkContext.broadcast(self)
 
-        @F.pandas_udf("lang string, score double")
-        def predicted(texts: pd.Series) -> pd.DataFrame:
-            return shared.value.predict(texts)
+        @F.arrow_udf("lang string, score double")
+        def predicted(texts: pa.Array) -> pa.Array:
+            found = [shared.value.predict(t.as_py()) for t in texts]
+            return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())], names=["lang", "score"])
 
         return predicted(text)
 
@@ -94,6 +93,7 @@ def train_language_model(rows: DataFrame, text_col: str = "text", lang_col: str
     Without any labelled row the model knows no language.  The counts that come
     to the driver are at most ``BUCKETS`` per language.
     """
+    bound_batches(rows.sparkSession)
     rows = rows.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text")).where("lang is not null and text is not null")
     sizes = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not sizes:

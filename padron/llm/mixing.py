@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType
 
 from padron.llm.running import running_totals
 from padron.llm.shingles import mix
-from padron.llm.storage import stored
+from padron.llm.storage import bound_batches, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 _WORDS = re.compile(WORD)
@@ -162,6 +162,7 @@ def mixed_documents(docs: DataFrame, uses: DataFrame, id_col: str = "doc_id", te
     the unbroken runs of taken words become rows of their own.  Documents that
     the mix leaves out are gone.  Ids must be unique and not null.
     """
+    bound_batches(docs.sparkSession)
     each = F.transform(F.sort_array(F.collect_list(F.struct("turn", "first_word", "words"))), lambda x: F.array(x["turn"], x["first_word"], x["words"]))
     runs = uses.groupBy(id_col).agg(F.flatten(each).alias("word runs taken"))
     taken = docs.join(runs, id_col).withColumn(text_col, F.explode(_taken_texts(text_col, "word runs taken")))

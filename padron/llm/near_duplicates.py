@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from padron.llm.components import connected_components
 from padron.llm.shingles import mix, shingle_set
-from padron.llm.storage import stored
+from padron.llm.storage import bound_batches, stored
 
 BANDS, ROWS = 36, 4  # a pair at 0.75 shares no band with probability (1 - 0.75**4)**36, one in a million
 COARSE, FINE = 256, 1024  # minima kept in the first and in the finer signature, two bits each
@@ -251,6 +251,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     or dropped together; a row without an id is kept, with a null component.
     Other columns of ``docs`` are not read.
     """
+    bound_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     marks = stored(texts.mapInArrow(_signatures, "id long, n long, same binary, bands array<long>, bits binary"), "signatures")
     classes = stored(marks.where("id is not null and same is not null").groupBy("same").agg(F.min("id").alias("first")), "classes")

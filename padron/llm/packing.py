@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from padron.llm.running import running_totals
-from padron.llm.storage import stored
+from padron.llm.storage import bound_batches, stored
 
 CAPACITY = 1024
 END_ID = 2
@@ -124,6 +124,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
     Only the number of pieces per length, at most ``capacity`` figures, comes
     to the driver, and the recipes made of them are as few.
     """
+    bound_batches(docs.sparkSession)
     schema = "id long, piece int, start long, length long, ids_crc32 long, piece_no long" + ", input_ids array<int>" * with_ids
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     pieces = stored(texts.mapInArrow(_pieces(tokenizer, capacity, end_id, with_ids), schema), "pieces")

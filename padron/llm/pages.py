@@ -17,13 +17,14 @@ from html.parser import HTMLParser
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from padron.llm.page_layouts import NAMES, made_up_page
-from padron.llm.storage import stored
+from padron.llm.storage import bound_batches, stored
 
 TRAINING_PAGES = 1500
 TREES, DEPTH = 30, 5
@@ -199,11 +200,13 @@ class PageModel:
 
     def column(self, html: Column) -> Column:
         """The main text for a column of whole pages."""
-        shared = SparkSession.active().sparkContext.broadcast(self)
+        spark = SparkSession.active()
+        bound_batches(spark)
+        shared = spark.sparkContext.broadcast(self)
 
-        @F.pandas_udf("string")
-        def extracted(pages: pd.Series) -> pd.Series:
-            return pages.map(shared.value.main_text, na_action=None)
+        @F.arrow_udf("string")
+        def extracted(pages: pa.Array) -> pa.Array:
+            return pa.array([shared.value.main_text(p.as_py()) for p in pages], pa.string())
 
         return extracted(html)
 

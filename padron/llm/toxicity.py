@@ -14,7 +14,6 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -22,7 +21,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from padron.llm.storage import stored
+from padron.llm.storage import bound_batches, stored
 
 ROWS_PER_CLASS = 4000
 TREES, DEPTH = 30, 4
@@ -157,12 +156,14 @@ class ToxicityModel:
 
 
 def _features(text: Column, learned: dict[str, float]) -> Column:
-    shared = SparkSession.active().sparkContext.broadcast(learned)
+    spark = SparkSession.active()
+    bound_batches(spark)
+    shared = spark.sparkContext.broadcast(learned)
 
-    @F.pandas_udf("array<double>")
-    def found(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("array<double>")
+    def found(texts: pa.Array) -> pa.Array:
         terms = Terms(shared.value)
-        return pd.Series([features(t, terms) for t in texts])
+        return pa.array([features(t.as_py(), terms) for t in texts], pa.list_(pa.float64()))
 
     return found(text)
 
