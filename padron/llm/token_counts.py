@@ -12,11 +12,13 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from padron.llm.storage import bound_batches
+
 SPACE = "▁"  # stands for the white space before a word
 MOST_NODES = 800_000  # a task starts a new trie beyond this
 
@@ -43,8 +45,8 @@ class WordTokens(dict):
 
     def __init__(self, scores: dict[str, float]):
         super().__init__()
-        self.scores = scores
-        self.ends = {piece[i:] for piece in scores for i in range(len(piece))}  # a piece can only start where these go on
+        # the score of every end of a piece, None if it is no piece itself: a piece can only start where these go on
+        self.ends = {piece[i:]: scores.get(piece[i:]) for piece in scores for i in range(len(piece))}
         self.byte = min(scores.values(), default=0.0) - 10
         self.root: tuple = (0.0, 0, {})
         self.nodes = 0
@@ -53,17 +55,16 @@ class WordTokens(dict):
         if self.nodes > MOST_NODES:
             self.clear()
             self.root, self.nodes = (0.0, 0, {}), 0
-        text, path, scores, ends = SPACE + word, [self.root], self.scores, self.ends
+        text, path, ends = SPACE + word, [self.root], self.ends
         for end, letter in enumerate(text, 1):
             node = path[-1][2].get(letter)
             if node is None:
-                size = len(letter.encode("utf-8", "surrogatepass"))
+                size = 1 if letter < "\x80" else len(letter.encode("utf-8", "surrogatepass"))
                 best, fewest = path[-1][0] + size * self.byte, path[-1][1] + size
                 for start in range(end - 1, -1, -1):
-                    piece = text[start:end]
-                    if piece not in ends:
+                    score = ends.get(text[start:end], 0)
+                    if score == 0:
                         break
-                    score = scores.get(piece)
                     if score is not None:
                         score += path[start][0]
                         if score > best or score == best and path[start][1] < fewest:
@@ -77,12 +78,14 @@ class WordTokens(dict):
 
 def token_count(text: Column, scores: dict[str, float]) -> Column:
     """Tokens of each whole text, word by word between white space; 0 for a null or empty text."""
-    shared = SparkSession.active().sparkContext.broadcast(scores)
+    spark = SparkSession.active()
+    bound_batches(spark)
+    shared = spark.sparkContext.broadcast(scores)
 
-    @F.pandas_udf("long")
-    def counted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("long")
+    def counted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = WordTokens(shared.value)
         for texts in batches:
-            yield pd.Series([sum(map(tokens.__getitem__, (t or "").split())) for t in texts], dtype="int64")
+            yield pa.array([sum(map(tokens.__getitem__, (t.as_py() or "").split())) for t in texts], pa.int64())
 
     return counted(text)
