@@ -74,25 +74,29 @@ def _pieces(spec: str, capacity: int, end_id: int, with_ids: bool):
 
 
 def fullest(room: int, supply: dict[int, int]) -> dict[int, int]:
-    """The combination of available lengths with the largest sum up to ``room``; long pieces are preferred.
+    """The combination of available lengths with the largest sum up to ``room``; of equal ones, that with the longest pieces.
 
-    Bit ``s`` of ``reach`` says that some combination of the lengths seen so far sums to ``s``.
+    Bit ``s`` of ``reach[i]`` says that some combination of the ``i`` shortest
+    lengths sums to ``s``.
     """
-    reach, steps, mask = 1, [], (1 << (room + 1)) - 1
-    for length in sorted((n for n in supply if n <= room and supply[n] > 0), reverse=True):
-        steps.append((length, reach))
+    lengths, mask = sorted(n for n, count in supply.items() if n <= room and count), (1 << (room + 1)) - 1
+    reach = [1]
+    for length in lengths:
+        sums = reach[-1]
         for _ in range(min(supply[length], room // length)):
-            wider = (reach | reach << length) & mask
-            if wider == reach:
+            wider = (sums | sums << length) & mask
+            if wider == sums:
                 break
-            reach = wider
-        if reach >> room & 1:
-            break
-    total, chosen = reach.bit_length() - 1, {}
-    for length, before in reversed(steps):
-        while not before >> total & 1:
-            total -= length
-            chosen[length] = chosen.get(length, 0) + 1
+            sums = wider
+        reach.append(sums)
+    total, chosen = reach[-1].bit_length() - 1, {}
+    for i in range(len(lengths) - 1, -1, -1):
+        count = min(supply[lengths[i]], total // lengths[i])
+        while count and not reach[i] >> (total - count * lengths[i]) & 1:
+            count -= 1
+        if count:
+            chosen[lengths[i]] = count
+            total -= count * lengths[i]
     return chosen
 
 
