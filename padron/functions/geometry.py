@@ -136,17 +136,16 @@ def trapezoid_edges_sql(geom: str) -> str:
     )
 
 
-def overlap_area_sql(edges_a: str, edges_b: str, oy: str) -> str:
-    """Area of the intersection of two valid polygons from their trapezoid edges.
+def overlap_area_sql(edges_a: str, edges_b: str, oy: str, x0: str, x1: str) -> str:
+    """Area of the intersection of two valid polygons between ``x0`` and ``x1``, from the trapezoid edges that reach there.
 
     Each edge pair sharing an x-range adds the signed integral of the lower
     of the two edges over that range (split where they cross).  ``oy`` is a
-    baseline near both shapes, for precision.  ``edges_b`` may already be
-    reduced to the x-range of ``edges_a``.  No intersection shape is built.
+    baseline near both shapes, for precision.  No intersection shape is built.
     """
     acc, a, acc2, b, t, b2 = (_v(n) for n in ("acc", "a", "acc2", "b", "t", "bb"))
-    lo = f"greatest({a}.xl, {b}.xl)"
-    hi = f"least({a}.xr, {b}.xr)"
+    lo = f"greatest({a}.xl, {b}.xl, {x0})"
+    hi = f"least({a}.xr, {b}.xr, {x1})"
 
     def y_at(e, x):
         return f"({e}.yl + ({x} - {e}.xl) * {e}.m - {oy})"
@@ -164,7 +163,7 @@ def overlap_area_sql(edges_a: str, edges_b: str, oy: str) -> str:
     straight = f"{t}.w * ({ml} + {mr}) / 2D"
     split = f"({u} * {t}.w) * ({ml} + {ym}) / 2D + ((1D - {u}) * {t}.w) * ({ym} + {mr}) / 2D"
     integral = f"{t}.s * (CASE WHEN {dl} * {dr} >= 0 THEN {straight} ELSE {split} END)"
-    near = f"filter({edges_b}, {b2} -> {b2}.xr > {a}.xl AND {b2}.xl < {a}.xr)"
+    near = f"filter({edges_b}, {b2} -> least({b2}.xr, {x1}) > greatest({a}.xl, {x0}) AND greatest({b2}.xl, {x0}) < least({a}.xr, {x1}))"
     inner = f"aggregate(transform({near}, {b} -> {terms}), 0D, ({acc2}, {t}) -> {acc2} + {integral})"
     return f"aggregate({edges_a}, 0D, ({acc}, {a}) -> {acc} + {inner})"
 

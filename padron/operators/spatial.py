@@ -15,7 +15,7 @@ Spark.  Both joins here turn it into a hash join on an integer grid cell:
 * :func:`polygon_pairs` (polygon overlay).  Envelopes are exploded to cells,
   equi-joined, and each pair is kept only in the cell holding the lower-left
   corner of the envelopes' intersection, so no distinct is needed.  Overlap
-  areas are integrated from edge pairs (:func:`geometry.overlap_area`).
+  areas are integrated from edge pairs, one vertical strip at a time.
 """
 
 from __future__ import annotations
@@ -72,12 +72,6 @@ def median_extent(df: DataFrame, geom_col: str = "geom") -> float:
     return float(value)
 
 
-def _fits_broadcast(df: DataFrame, bytes_expr: Column, limit: int) -> bool:
-    """Measure a small table's size with an aggregate before promising to broadcast it."""
-    total = df.select(F.sum(bytes_expr).alias("b")).first()["b"] or 0
-    return total <= limit
-
-
 # ---------------------------------------------------------------------------
 # point in polygon
 # ---------------------------------------------------------------------------
@@ -198,15 +192,16 @@ def polygon_pairs(left: DataFrame, right: DataFrame, left_key: str, right_key: s
 
     Returns ``left_key, right_key, overlap`` (square units, below 0.001 as 0).
     ``ordered`` keeps only pairs whose left key is below the right one, for a
-    layer compared with itself.  Inputs must already be restricted to valid geometries.  Both layers are
-    fixed-size boundary tables; the right one is joined back by key and
-    broadcast only when its measured size allows.
+    layer compared with itself.  Inputs must already be restricted to valid
+    geometries.
+
+    Outlines are cut into vertical strips, and a pair meets strip by strip: a
+    row holds the edges of one strip, never a whole outline, and the areas of
+    the strips add up.
     """
-    spark = left.sparkSession
     if cell_size is None:
         cell_size = max(median_extent(left, geom_col), median_extent(right, geom_col))
     s = float(cell_size)
-    limit = conf_int(spark, BROADCAST_KEY, DEFAULT_BROADCAST_BYTES)
 
     def cells(df: DataFrame, key: str, prefix: str) -> DataFrame:
         e = df.select(F.col(key).alias(f"{prefix}k"), G.envelope(geom_col).alias(f"{prefix}e")).where(F.col(f"{prefix}e").isNotNull())
@@ -225,30 +220,29 @@ def polygon_pairs(left: DataFrame, right: DataFrame, left_key: str, right_key: s
             & (F.floor(rx / F.lit(s)) == F.col("cx")) & (F.floor(ry / F.lit(s)) == F.col("cy"))
         )
         .where((F.col("lk") < F.col("rk")) if ordered else F.lit(True))
-        .select("lk", "rk", "le")
-    )
-
-    lg = left.select(F.col(left_key).alias("lk"), G.trapezoid_edges(geom_col).alias("lt"), G.geometry_edges(geom_col).alias("lsegs"))
-    rg = right.select(F.col(right_key).alias("rk"), G.trapezoid_edges(geom_col).alias("rt"), G.geometry_edges(geom_col).alias("rsegs"))
-    if _fits_broadcast(rg, F.expr("(size(rt) + size(rsegs)) * 48 + 64"), limit):
-        rg = F.broadcast(rg)
-    joined = materialize(spread(pairs).join(lg, "lk").join(rg, "rk"))
-    b1, b2 = G._v("b"), G._v("b")
-    near = joined.select(
-        "lk", "rk", "le", "lt", "lsegs",
-        F.expr(f"filter(rt, {b1} -> {b1}.xr >= le.xmin AND {b1}.xl <= le.xmax)").alias("nt"),
-        F.expr(f"filter(rsegs, {b2} -> greatest({b2}.x1, {b2}.x2) >= le.xmin AND least({b2}.x1, {b2}.x2) <= le.xmax)").alias("ns"),
+        .select("lk", "rk", F.col("le.ymin").alias("oy"), F.greatest("le.xmin", "re.xmin").alias("from_x"), F.least("le.xmax", "re.xmax").alias("to_x"))
     )
+    pairs = store(pairs, "polygon_pairs").withColumn("strip", F.explode(_cells(F.col("from_x"), F.col("to_x"), s)))
+
+    def strips(df: DataFrame, key: str, prefix: str) -> DataFrame:
+        """Per strip the outline's edges that reach it: trapezoid edges for areas, all edges for touching."""
+        e, f = G._v("e"), G._v("f")
+        whole = df.select(F.col(key).alias(f"{prefix}k"), G.envelope(geom_col).alias("e"), G.trapezoid_edges(geom_col).alias("t"), G.geometry_edges(geom_col).alias("g"))
+        cut = materialize(whole.where("e is not null")).withColumn("strip", F.explode(_cells(F.col("e.xmin"), F.col("e.xmax"), s)))
+        return cut.select(
+            f"{prefix}k", "strip",
+            F.expr(f"filter(t, {e} -> {e}.xr > strip * {s!r}D AND {e}.xl < (strip + 1) * {s!r}D)").alias(f"{prefix}t"),
+            F.expr(f"filter(g, {f} -> greatest({f}.x1, {f}.x2) >= strip * {s!r}D AND least({f}.x1, {f}.x2) <= (strip + 1) * {s!r}D)").alias(f"{prefix}g"))
+
+    lefts, rights = store(strips(left, left_key, "l"), "outline_strips"), store(strips(right, right_key, "r"), "outline_strips")
+    met = materialize(pairs.join(lefts.drop("lg"), ["lk", "strip"]).join(rights.drop("rg"), ["rk", "strip"]))
+    area = F.expr(G.overlap_area_sql("lt", "rt", "oy", f"(strip * {s!r}D)", f"((strip + 1) * {s!r}D)"))
+    areas = store(met.groupBy("lk", "rk").agg(F.sum(area).alias("raw")), "overlap_areas")
+
+    # pairs without a common area still count if their outlines touch
+    apart = areas.where(F.col("raw") < MIN_OVERLAP_M2).select("lk", "rk")
+    near = pairs.join(apart, ["lk", "rk"], "left_semi").join(lefts.drop("lt"), ["lk", "strip"]).join(rights.drop("rt"), ["rk", "strip"])
     a, b = G._v("a"), G._v("b")
-    near = materialize(near)
-    scored = near.select(
-        "lk", "rk", "lsegs", "ns",
-        F.expr(f"CASE WHEN size(nt) > 0 THEN {G.overlap_area_sql('lt', 'nt', 'le.ymin')} ELSE 0D END").alias("raw"),
-    )
-    touching = F.expr(f"size(ns) > 0 AND exists(lsegs, {a} -> exists(ns, {b} -> {G.segments_intersect_sql(a, b)}))")
-    scored = materialize(scored.select("lk", "rk", "raw", F.when(F.col("raw") >= MIN_OVERLAP_M2, F.lit(True)).otherwise(touching).alias("hit")))
-    out = scored.where("hit")
-    return out.select(
-        F.col("lk").alias(left_key), F.col("rk").alias(right_key),
-        F.when(F.col("raw") < MIN_OVERLAP_M2, F.lit(0.0)).otherwise(F.col("raw")).alias("overlap"),
-    )
+    touching = materialize(near).where(F.expr(f"exists(lg, {a} -> exists(rg, {b} -> {G.segments_intersect_sql(a, b)}))"))
+    out = areas.where(F.col("raw") >= MIN_OVERLAP_M2).unionByName(touching.select("lk", "rk").distinct().withColumn("raw", F.lit(0.0)))
+    return out.select(F.col("lk").alias(left_key), F.col("rk").alias(right_key), F.col("raw").alias("overlap"))

@@ -43,7 +43,7 @@ def _pt(x, y):
 def test_area_validity_overlap(shapes):
     df = with_validity(shapes, "g", "valid").select(
         "id", G.polygon_area("g").alias("area"), "valid",
-        F.expr(G.overlap_area_sql(G.trapezoid_edges_sql("g"), G.trapezoid_edges_sql("h"), "0D")).alias("ov"),
+        F.expr(G.overlap_area_sql(G.trapezoid_edges_sql("g"), G.trapezoid_edges_sql("h"), "0D", "-1000D", "1000D")).alias("ov"),
     )
     got = {r.id: (r.area, r.valid, r.ov) for r in df.collect()}
     assert got[1] == (96.0, True, 32.0)
