@@ -191,21 +191,6 @@ def segments_intersect_sql(a: str, b: str) -> str:
     return f"({box} AND {o1} * {o2} <= 0 AND {o3} * {o4} <= 0)"
 
 
-def proper_cross_sql(a: str, b: str) -> str:
-    o1, o2, o3, o4 = _o4(a, b)
-    return f"({o1} * {o2} < 0 AND {o3} * {o4} < 0)"
-
-
-def collinear_overlap_sql(a: str, b: str) -> str:
-    """Two segments on one line sharing more than a point."""
-    o1 = _orient(f"{a}.x1", f"{a}.y1", f"{a}.x2", f"{a}.y2", f"{b}.x1", f"{b}.y1")
-    o2 = _orient(f"{a}.x1", f"{a}.y1", f"{a}.x2", f"{a}.y2", f"{b}.x2", f"{b}.y2")
-    ox = f"least(greatest({a}.x1, {a}.x2), greatest({b}.x1, {b}.x2)) - greatest(least({a}.x1, {a}.x2), least({b}.x1, {b}.x2))"
-    oy = f"least(greatest({a}.y1, {a}.y2), greatest({b}.y1, {b}.y2)) - greatest(least({a}.y1, {a}.y2), least({b}.y1, {b}.y2))"
-    along_x = f"abs({a}.x2 - {a}.x1) >= abs({a}.y2 - {a}.y1)"
-    return f"({o1} = 0 AND {o2} = 0 AND (CASE WHEN {along_x} THEN {ox} > 0 ELSE {oy} > 0 END))"
-
-
 # ---------------------------------------------------------------------------
 # point in polygon
 # ---------------------------------------------------------------------------
@@ -268,10 +253,6 @@ def geometry_edges(geom: str) -> Column:
     return F.expr(geometry_edges_sql(_name(geom)))
 
 
-def point_in_geometry(pt: str, geom: str) -> Column:
-    return F.expr(point_in_geometry_sql(_name(pt), _name(geom)))
-
-
 def single_point(multipoint) -> Column:
     """The only member of a multipoint; NULL for NULL, empty or multi-member input."""
     mp = F.col(multipoint) if isinstance(multipoint, str) else multipoint

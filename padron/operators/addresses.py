@@ -38,21 +38,21 @@ def require_unique_key(df: DataFrame, key: str) -> None:
 AREA_KEYS = ["_cp_null", "cp", "gid", "estado_name", "municipio_name"]
 
 
-def area_layer(labelled: DataFrame) -> DataFrame:
+def area_layer(labelled: DataFrame, index: DataFrame | None = None) -> DataFrame:
     """Labelled postal rows in the order the point join prefers them: lowest cp, NULL last, then gid."""
     return labelled.select(
         F.col("cp").isNull().alias("_cp_null"), "cp", "gid", "estado_name", "municipio_name", "geom"
     )
 
 
-def validate(staged: DataFrame, labelled: DataFrame) -> DataFrame:
+def validate(staged: DataFrame, labelled: DataFrame, index: DataFrame | None = None) -> DataFrame:
     """Copy postcode, state and municipality of the containing area to each staged address.
 
     Every input row comes out exactly once.  Adds postcode_validado,
     estado_name, municipio_name (NULL for orphans) and the three-valued
     flag_postcode_match (plain text equality, NULL when either side is NULL).
     """
-    located = locate_points(staged, area_layer(labelled), "gid", "geom", AREA_KEYS)
+    located = locate_points(staged, area_layer(labelled), "gid", "geom", AREA_KEYS, index=index)
     return located.select(
         *[c for c in staged.columns],
         F.col("hit.cp").alias("postcode_validado"),

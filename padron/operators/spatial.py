@@ -138,7 +138,7 @@ def stored_index(areas: DataFrame, key_cols: list[str], geom_col: str = "geom")
 
 
 def area_hits(points: DataFrame, areas: DataFrame, id_col: str, geom_col: str, key_cols: list[str],
-              area_geom_col: str = "geom") -> DataFrame:
+              area_geom_col: str = "geom", index: DataFrame | None = None) -> DataFrame:
     """Per point row: ``hits``, the sorted array of area keys strictly containing it.
 
     ``points`` carries ``id_col`` and a multipoint ``geom_col``; every input
@@ -146,8 +146,9 @@ def area_hits(points: DataFrame, areas: DataFrame, id_col: str, geom_col: str, k
     multipoint is contained when it has a member and all members are.  Rows
     with at most one member (nearly all) are looked up as they are; the others
     are exploded, looked up per member and intersected with a small aggregate.
+    ``index`` may hold the stored index of the areas.
     """
-    index = stored_index(areas, key_cols, area_geom_col)
+    index = stored_index(areas, key_cols, area_geom_col) if index is None else index
     points = materialize(points)
     g = f"`{geom_col}`"
     hits = lambda pt: F.expr(f"array_sort({member_hits_sql(pt, 'cands')})")
@@ -169,9 +170,9 @@ def area_hits(points: DataFrame, areas: DataFrame, id_col: str, geom_col: str, k
 
 
 def locate_points(points: DataFrame, areas: DataFrame, id_col: str, geom_col: str, key_cols: list[str],
-                  area_geom_col: str = "geom") -> DataFrame:
+                  area_geom_col: str = "geom", index: DataFrame | None = None) -> DataFrame:
     """Left join of points to the first containing area in key order: adds ``hit`` (a key struct or NULL)."""
-    df = area_hits(points, areas, id_col, geom_col, key_cols, area_geom_col)
+    df = area_hits(points, areas, id_col, geom_col, key_cols, area_geom_col, index)
     return df.withColumn("hit", F.try_element_at(F.col("hits"), F.lit(1))).drop("hits")
 
 

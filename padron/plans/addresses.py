@@ -245,10 +245,9 @@ def cluster_points_spatially(spark: SparkSession, base: str, cell_size: float =
     ).withColumn(
         "cell_y", F.expr(f"CASE WHEN size(geom) > 0 THEN CAST(floor(get(geom, 0).y / {s!r}D) AS BIGINT) END")
     )
-    n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     path = work_dir(spark, "address_points_by_cell")
-    # gid in the range key splits a hot cell (a dense city) over several files
-    (df.repartitionByRange(n, "cell_x", "cell_y", "gid").sortWithinPartitions("cell_x", "cell_y", "gid")
+    # gid in the range key splits a hot cell (a dense city) over several files; their number follows the data
+    (df.repartitionByRange("cell_x", "cell_y", "gid").sortWithinPartitions("cell_x", "cell_y", "gid")
        .write.mode("errorifexists").parquet(path + "/data"))
     stored = spark.read.parquet(path + "/data")
     manifest = stored.select(

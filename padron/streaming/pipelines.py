@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import addresses as A
+from ..operators.spatial import stored_index
 from ..plans import archives as AP
 from ..plans import csv_addresses as C
+from ..session import store
 from ..sinks.commits import committed_keys, read_committed, write_attempt
 from ..sources import archives as AR
 
@@ -57,10 +59,12 @@ def read_batches(spark: SparkSession, out: str, columns: list[str]) -> DataFrame
 # ---------------------------------------------------------------------------
 
 def validation_handler(labelled: DataFrame, out: str) -> Callable[[DataFrame, int], None]:
-    """Validate each micro-batch of address rows against the fixed labelled postal layer."""
+    """Validate each micro-batch of address rows against the fixed labelled postal layer, indexed once."""
+    index = stored_index(A.area_layer(labelled), A.AREA_KEYS)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         staged = A.stage(batch)
-        validated = A.validate(staged, labelled).select(
+        validated = A.validate(staged, labelled, index).select(
             "gid", "postcode_original", "postcode_validado", "estado_name", "municipio_name", "flag_postcode_match")
         write_attempt(validated, out, batch_key(batch_id))
     return handle
@@ -82,10 +86,9 @@ def stream_validate(spark: SparkSession, source: str, schema: T.StructType, labe
 def csv_handler(postal: DataFrame, out: str) -> Callable[[DataFrame, int], None]:
     """Parse, quarantine and geocode each micro-batch of whole CSV files."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = C.parse_lines(batch).cache()
+        parsed = store(C.parse_lines(batch), "parsed_lines")
         write_attempt(C.quarantine(parsed), out + "/quarantine", batch_key(batch_id))
         write_attempt(C.geocode(C.loaded_records(parsed), postal), out + "/records", batch_key(batch_id))
-        parsed.unpersist()
     return handle
 
 
