@@ -151,7 +151,7 @@ def _edges(table: pa.Table) -> np.ndarray:
     return np.flatnonzero(np.r_[True, groups[1:] != groups[:-1], True])
 
 
-def _pair_up(first: np.ndarray, count: np.ndarray, limit: int = 1 << 19) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _pair_up(first: np.ndarray, count: np.ndarray, limit: int = 1 << 15) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Index pairs (row i, each of the ``count[i]`` rows from ``first[i]``), some rows at a time."""
     total, start = np.concatenate([[0], np.cumsum(count)]), 0
     while start < len(count):
