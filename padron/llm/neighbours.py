@@ -72,7 +72,7 @@ def nearest_neighbours(table: DataFrame, queries: str, k: int = 10, id_col: str
     sizes = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
     rows = rows.where(F.size("vector") == (sizes.length if sizes else 0))
     chosen = rows.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).collect()
-    pivots = np.array([r.vector for r in chosen]).reshape(len(chosen), -1)
+    pivots = np.array([r.vector for r in chosen]).reshape(len(chosen), sizes.length if sizes else 0)
     asked = rows.where(queries)
     shards, blocks = (max(1, -(-n // size)) for n, size in ((sizes["count"] if sizes else 0, SHARD), (asked.count(), QUERY_BLOCK)))
 
