@@ -57,6 +57,24 @@ def test_neighbours_against_all_distances(spark):
     assert hits >= 0.95 * len(rows)
 
 
+@pytest.mark.parametrize("spread", [0, 0.05])
+def test_large_group_hides_no_neighbour(spark, spread):
+    """A third of all vectors are equal or nearly so; both they and the others find their neighbours."""
+    rng = np.random.default_rng(11)
+    vectors = rng.normal(size=(6000, 24))
+    vectors[::3] = vectors[0] + spread * rng.normal(size=(2000, 24))
+    vectors = vectors.astype(np.float32)
+    exact, hits = vectors.astype(float), {True: [], False: []}
+    found = {}
+    for r in neighbours.nearest_neighbours(table(spark, vectors, [0] * len(vectors)), "id % 50 = 0").collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    for q in range(0, len(vectors), 50):
+        far = np.sqrt(((exact - exact[q])**2).sum(axis=1))
+        far[q] = np.inf
+        hits[q % 3 == 0].append(len(found[q] & {*np.lexsort((np.arange(len(far)), far))[:10].tolist()}) / 10)
+    assert np.mean(hits[True]) == 1 and np.mean(hits[False]) >= 0.95
+
+
 def test_few_and_no_vectors(spark):
     assert neighbours.nearest_neighbours(table(spark, [], []), "id % 2 = 0").collect() == []
     assert near_vectors.near_duplicate_vectors(table(spark, [], [])).collect() == []
