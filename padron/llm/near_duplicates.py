@@ -11,8 +11,8 @@ threshold, and a group of duplicates is everything reachable over links.
 3. Classes that share a band key are candidates.  Within a key each class is
    paired with its most similar predecessor, judged by counting equal bits and
    correcting for chance.  These few pairs are confirmed on the full sets.
-4. What is left are keys whose classes lie in different groups.  There every
-   pair across groups whose finer signature allows the threshold is confirmed
+4. What is left are keys whose classes lie in different groups.  There, among
+   all classes that resemble any other, every pair across groups whose finer signature allows the threshold is confirmed
    on the full sets, so a group cannot miss a link.
 
 Keys with many members are dealt out in blocks, so no task has to hold one.
@@ -171,14 +171,17 @@ def _alike(n: np.ndarray, left: np.ndarray, right: np.ndarray, threshold: float)
 
 
 def _closest_predecessors(threshold: float):
-    """Pair every member of a block with the earlier member whose signature is most similar."""
+    """Pair every member of a block with the earlier member whose signature is most similar.
+
+    A member that is in none of these pairs but resembles a later one is paired with itself.
+    """
     least = least_estimate(threshold, COARSE)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, edges in _whole_groups(batches):
             ids, n, bits = table.column("id").to_numpy(), table.column("n").to_numpy(), _matrix(table.column("bits"))
             first = np.repeat(edges[:-1], np.diff(edges))
-            found = []
+            found, resembling = [], []
             for left, right in _pair_up(first, np.arange(len(ids)) - first):
                 room = _alike(n, left, right, threshold)
                 left, right = left[room], right[room]
@@ -189,8 +192,11 @@ def _closest_predecessors(threshold: float):
                 left, right = left[order], right[order]
                 best = np.r_[True, left[1:] != left[:-1]] if len(left) else np.empty(0, bool)
                 found.append(np.stack([ids[left[best]], ids[right[best]]]))
+                resembling.append(np.unique(ids[right]))
             if found:
-                pairs = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1)
+                pairs = np.concatenate(found, axis=1)
+                alone = np.setdiff1d(np.concatenate(resembling), pairs)
+                pairs = np.unique(np.sort(np.concatenate([pairs, [alone, alone]], axis=1), axis=0), axis=1)
                 yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
 
     return run
@@ -270,7 +276,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).union(shared.where(F.col("size") > BLOCK).select("id")).distinct()
     sets = stored(texts.join(wanted, "id", "left_semi").mapInArrow(_sets, "id long, n long, members binary, bits binary, bands binary"), "shingle-sets")
-    links = stored(_links(pairs, sets, threshold), "confirmed-links")
+    links = stored(_links(pairs.where("a < b"), sets, threshold), "confirmed-links")
     groups = connected_components(links)
 
     placed = shared.join(wanted, "id", "left_semi").join(groups.withColumnRenamed("node", "id"), "id", "left")

@@ -66,6 +66,17 @@ def test_signature_estimates_similarity():
     assert nd.similarity(bits[0], bits[0])[0] == 1
 
 
+def test_members_that_are_nobodys_closest_stay_in_sight():
+    rng = np.random.default_rng(4)
+    last = rng.integers(0, 2**32, nd.COARSE, dtype=np.uint32)
+    early, closer = last.copy(), last.copy()
+    early[:64], closer[-56:] = rng.integers(0, 2**32, 64, dtype=np.uint32), rng.integers(0, 2**32, 56, dtype=np.uint32)
+    bits = [nd.packed(v) for v in (early, closer, last)]
+    batch = pa.RecordBatch.from_pydict({"g": [1, 1, 1], "id": [10, 11, 12], "n": [90, 90, 90], "bits": bits})
+    pairs = {(a, b) for out in nd._closest_predecessors(0.75)(iter([batch])) for a, b in zip(*out.to_pydict().values(), strict=True)}
+    assert pairs == {(11, 12), (10, 10)}
+
+
 def test_shingle_hashes_follow_words():
     assert len(shingle_set("A b\tC d e f")) == len(shingles("A b\tC d e f")) == 2
     assert (shingle_set("A b C d e f") == shingle_set(" a  b c\nd E f ")).all()
