@@ -5,7 +5,7 @@ documents are linked when their sets' Jaccard similarity reaches the
 threshold, and a group of duplicates is everything reachable over links.
 
 1. One pass over the texts takes the minima of many hash functions.  Runs of
-   full minima form band keys; of each minimum only the low bits are kept,
+   full minima form band keys; of each minimum only two hashed bits are kept,
    packed into a short signature.
 2. Documents with equal sets fall into one class; only its smallest id goes on.
 3. Classes that share a band key are candidates.  Within a key each class is
@@ -58,8 +58,12 @@ def minima(shingles: np.ndarray, count: int) -> np.ndarray:
 
 
 def packed(values: np.ndarray) -> bytes:
-    """The two low bits of every value, side by side."""
-    bits = (values[:, None] >> np.array([0, 1], dtype=np.uint32)) & np.uint32(1)
+    """Two bits of every value's hash, side by side.
+
+    A value's own low bits would not do: the factors are odd, so the lowest one
+    is the same for a shingle under every hash function.
+    """
+    bits = (mix(values.astype(np.uint64))[:, None] >> np.array([0, 1], dtype=np.uint64)) & np.uint64(1)
     return np.packbits(bits.astype(np.uint8)).tobytes()
 
 

@@ -66,6 +66,15 @@ def test_signature_estimates_similarity():
     assert nd.similarity(bits[0], bits[0])[0] == 1
 
 
+@pytest.mark.parametrize("count", [nd.COARSE, nd.FINE])
+def test_short_texts_are_not_underrated(count):
+    """Texts of 7 and 8 words that share 3 of 4 shingles lie exactly at 0.75."""
+    pairs = [[shingle_set(" ".join(f"w{i}x{j}" for j in range(n))) for n in (7, 8)] for i in range(2000)]
+    assert all(len(np.intersect1d(*p)) == 3 and len(np.union1d(*p)) == 4 for p in pairs)
+    left, right = (np.stack([np.frombuffer(nd.packed(nd.minima(p[side], count)), np.uint64) for p in pairs]) for side in (0, 1))
+    assert nd.similarity(left, right).min() >= nd.least_estimate(0.75, count)
+
+
 def test_members_that_are_nobodys_closest_stay_in_sight():
     rng = np.random.default_rng(4)
     last = rng.integers(0, 2**32, nd.COARSE, dtype=np.uint32)
