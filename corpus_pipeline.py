@@ -38,18 +38,30 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> D
     return known.withColumn("lang", F.coalesce("lang", "language found.lang")).select(*(f"`{c}`" for c in docs.columns))
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a column ``row`` that is unique even where ids are missing or repeated, and orders rows by id.
+
+    The table is stored, since another read could number the rows differently.
+    """
+    return stored(docs.withColumn("row", F.struct("doc_id", F.monotonically_increasing_id().alias("number"))), "numbered-rows")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, and one row of each id; rows without an id stay."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    no_id = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    left = docs.join(dropped, "doc_id", "left_anti").withColumn("row without id", no_id)
-    return left.dropDuplicates(["doc_id", "row without id"]).select(*(f"`{c}`" for c in docs.columns))
+    """Keep one row of each group of near duplicates, that with the smallest id; ids may be missing or repeated."""
+    rows = numbered(docs).withColumn("number", F.col("row.number"))
+    groups = near_duplicates(rows, id_col="number").select("number", "component_id")
+    groups = stored(groups.join(rows.select("number", "doc_id"), "number"), "duplicate-groups")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "number"))["number"]
+    dropped = groups.join(groups.groupBy("component_id").agg(first.alias("number")), "number", "left_anti")
+    return rows.join(dropped, "number", "left_anti").select(*(f"`{c}`" for c in docs.columns))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Bring the sources to their target weights by repeating and leaving out blocks of words; ``n_chars`` follows the text."""
-    _, uses = mix_sources(docs, queries.SOURCE_WEIGHTS)
-    return mixed_documents(docs, uses).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    rows = numbered(docs)
+    _, uses = mix_sources(rows, queries.SOURCE_WEIGHTS, id_col="row")
+    mixed = mixed_documents(rows, uses, id_col="row").select(*(f"`{c}`" for c in docs.columns))
+    return mixed.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

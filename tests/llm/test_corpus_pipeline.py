@@ -29,6 +29,18 @@ def test_stages_drop_what_they_should(spark, tmp_path):
     assert {*left["packing"]} == {*left["source mix"]} <= {*left["near duplicates"]}
 
 
+def test_missing_and_repeated_ids_lose_no_text(spark):
+    rng = random.Random(13)
+    texts = [sentence(rng, "en", 60) for _ in range(6)]
+    ids = [None, None, 7, 7, 8, 9]
+    rows = [(i, t, "en", "a", len(t)) for i, t in zip(ids, texts, strict=True)]
+    docs = spark.createDataFrame([*rows, (3, texts[4], "en", "a", len(texts[4]))], DOCS)
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted((r.doc_id or 0, r.text) for r in left.collect()) == sorted((3 if i == 8 else i or 0, t) for i, t in zip(ids, texts, strict=True))
+    mixed = corpus_pipeline.mix_by_source(spark, left, "").collect()
+    assert sorted(w for r in mixed for w in r.text.split()) == sorted(w for t in texts for w in t.split())
+
+
 def test_empty_corpus(spark, tmp_path):
     spark.createDataFrame([], DOCS).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
