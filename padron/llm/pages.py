@@ -32,15 +32,15 @@ TREES, DEPTH = 30, 5
 # Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose text is never shown as prose.
-HIDDEN = frozenset("head title script style noscript template iframe object svg canvas form button select textarea option datalist".split())
+HIDDEN = frozenset("head title script style noscript template iframe object svg canvas button select textarea option datalist".split())
 # Elements that start a block of their own.
 BLOCKS = frozenset("""
-    html body address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer h1 h2 h3
+    html body address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3
     h4 h5 h6 header hgroup legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul
 """.split()) | HIDDEN
 # An opening tag on the left ends open elements on the right; every block ends a paragraph.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}, "body": {"head"}}
-KINDS = ["article main", "section div", "p blockquote pre", "h1", "h2 h3 h4 h5 h6", "ul ol menu dl li dt dd", "nav", "aside", "header", "footer", "table tr td th"]
+KINDS = ["article main", "section div", "p blockquote pre", "h1", "h2 h3 h4 h5 h6", "ul ol menu dl li dt dd", "nav", "aside", "header", "footer", "table tr td th", "form"]
 KIND = {tag: i for i, tags in enumerate(KINDS) for tag in tags.split()}
 GOOD = frozenset(NAMES["article"].split())
 BAD = frozenset(w for kind, names in NAMES.items() if kind != "article" for name in names.split() for w in name.split("-")) - {"site", "top", "text", "list"}
@@ -120,6 +120,8 @@ class Page(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if tag == "svg":  # HTML's own elements stay open in spite of the slash
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in BLOCKS:

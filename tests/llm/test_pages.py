@@ -33,6 +33,16 @@ def test_article_among_the_usual_parts(model):
     assert model.main_text(page) == "The big <story> & more\nIt began on a cold morning, in the hills.\nYes.\nThe end came quickly after that."
 
 
+def test_article_in_a_page_wide_form(model):
+    page = """<html><body><form method="post" action="./" id="aspnetForm"><div class="nav"><a href=1>Home</a> <a href=2>News</a></div>
+        <div class="content"><h1>The river rose again</h1><p><svg class="icon"/>By noon the water had reached the old bridge, and the road was closed.</p>
+        <p>Nobody was hurt, but the market moved to the upper square for the rest of the week.</p></div>
+        <div class="footer">&copy; Daily News</div></form></body></html>"""
+    assert model.main_text(page).split("\n") == [
+        "The river rose again", "By noon the water had reached the old bridge, and the road was closed.",
+        "Nobody was hurt, but the market moved to the upper square for the rest of the week."]
+
+
 def test_odd_pages(spark, model):
     pages = [None, "", "no markup at all here", "<p>open <b>ends", "<<<>>> &", "<div>" * 3000 + "deep text is here", "<script>only()</script>", "<p>" + "long text " * 50000]
     table = spark.createDataFrame([(p,) for p in pages], "html string").select(model.column(F.col("html")).alias("text"))
