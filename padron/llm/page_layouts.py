@@ -22,7 +22,7 @@ NAMES = {
     "footer": "footer bottom copyright site-footer legal",
     "article": "content post article entry story main text post-body article-body",
 }
-TAGS = {"header": ["header", "div"], "menu": ["nav", "div", "ul"], "sidebar": ["aside", "div"], "comments": ["section", "div", "ol"], "form": ["form", "form", "div"], "footer": ["footer", "div"]}
+TAGS = {"header": ["header", "div"], "menu": ["nav", "div", "ul"], "sidebar": ["aside", "div"], "comments": ["section", "div", "ol"], "footer": ["footer", "div"]}
 
 
 def _words(rng: random.Random, low: int, high: int) -> str:
@@ -54,14 +54,16 @@ def _part(rng: random.Random, kind: str) -> str:
 
 def made_up_page(seed: int) -> str:
     """A page whose layout, names and texts follow from ``seed``."""
-    rng = random.Random(seed)
+    rng, forms = random.Random(seed), random.Random(f"forms {seed}")
     main = lambda tag, text: f"<{tag} data-main>{text}</{tag}>"
     blocks = [main("p", _words(rng, 1, rng.choice([8, 60, 300]))) for _ in range(rng.choice([1, 2, 4, 8, 15]))]
     for _ in range(rng.randint(0, 3)):
         extra = rng.choice([main("h2", _words(rng, 1, 8)), "<ul>" + "".join(main("li", _words(rng, 1, 20)) for _ in range(4)) + "</ul>",
                             f"<blockquote>{main('p', _words(rng, 3, 50))}</blockquote>", main("div", _words(rng, 3, 80)),
-                            _part(rng, "advert"), _part(rng, "share"), _part(rng, "notice"), _part(rng, "sidebar"), _part(rng, "form")])
+                            _part(rng, "advert"), _part(rng, "share"), _part(rng, "notice"), _part(rng, "sidebar")])
         blocks.insert(rng.randint(0, len(blocks)), extra)
+    if forms.random() < 0.1:
+        blocks.insert(forms.randint(0, len(blocks)), f"<form>{_words(forms, 1, 30)}</form>")
     title = main("h1", _words(rng, 1, 14)) if rng.random() < 0.9 else ""
     comments = _part(rng, "comments") if rng.random() < 0.4 else ""
     inside = rng.random() < 0.5
@@ -75,6 +77,6 @@ def made_up_page(seed: int) -> str:
     above = [_part(rng, k) for k in ("header", "header", "menu", "notice", "advert", "form") if rng.random() < 0.5]
     below = [_part(rng, k) for k in ("sidebar", "advert", "share", "menu", "notice") if rng.random() < 0.3]
     page = "".join(above) + body + comments * (not inside) + "".join(below) + (_part(rng, "footer") if rng.random() < 0.8 else "")
-    if rng.random() < 0.2:  # some site frameworks put the whole body in one form
-        page = f'<form method="post" id="{rng.choice(["form1", "aspnetForm", "main"])}">{page}</form>'
+    if forms.random() < 0.1:  # some site frameworks put the whole body in one form
+        page = f'<form method="post" id="{forms.choice(["form1", "aspnetForm", "main"])}">{page}</form>'
     return f"<html><body>{f'<div>{page}</div>' if rng.random() < 0.3 else page}</body></html>"

@@ -141,19 +141,23 @@ class Page(HTMLParser):
         """One row for each element; attribute words and element kinds count for what they enclose, too."""
         whole, out = max(1, self.elements[0].chars), []
         around = [(0.0, 0.0, -1.0)] * len(self.elements)
+        siblings: dict[tuple[int, str], tuple[int, int]] = {}  # number and characters of a parent's children with one tag
+        for e in self.elements[1:]:
+            count, chars = siblings.get((e.parent, e.tag), (0, 0))
+            siblings[e.parent, e.tag] = count + 1, chars + e.chars
         for i, e in enumerate(self.elements):
             good, bad = float(e.tag in ("article", "main") or not GOOD.isdisjoint(e.names)), float(not BAD.isdisjoint(e.names))
             parent = self.elements[max(0, e.parent)]
             outer = around[max(0, e.parent)]
             kind = KIND.get(e.tag, -1)
             around[i] = (max(good, outer[0]), max(bad, outer[1]), float(kind) if kind in (0, 6, 7, 8, 9) else outer[2])
-            alike = [c for c in parent.children if self.elements[c].tag == e.tag]
+            alike, alike_chars = siblings.get((e.parent, e.tag), (0, 0))
             row = [0.0] * (len(KINDS) + 1)
             row[kind] = 1.0
             out.append([
                 *row, good, bad, *outer, e.depth, math.log1p(e.chars), math.log1p(e.words), e.linked / max(1, e.chars), e.chars / e.tags,
                 e.sentences / max(1, e.words), e.chars / whole, e.chars / max(1, parent.chars), parent.linked / max(1, parent.chars), parent.chars / whole,
-                len(parent.children), len(alike), sum(self.elements[c].chars for c in alike[:50]) / max(1, whole), len(e.children),
+                len(parent.children), alike, alike_chars / whole, len(e.children),
             ])
         return out
 

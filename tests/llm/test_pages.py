@@ -43,6 +43,11 @@ def test_article_in_a_page_wide_form(model):
         "Nobody was hurt, but the market moved to the upper square for the rest of the week."]
 
 
+def test_siblings_share_of_a_long_article():
+    rows = Page("<body>" + "<p>One more line.</p>" * 200 + "</body>").features()
+    assert [row[-3:-1] for row in rows[2:]] == [[200, 1.0]] * 200
+
+
 def test_odd_pages(spark, model):
     pages = [None, "", "no markup at all here", "<p>open <b>ends", "<<<>>> &", "<div>" * 3000 + "deep text is here", "<script>only()</script>", "<p>" + "long text " * 50000]
     table = spark.createDataFrame([(p,) for p in pages], "html string").select(model.column(F.col("html")).alias("text"))
