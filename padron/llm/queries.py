@@ -15,13 +15,16 @@ from padron.llm.language import LanguageModel, train_language_model
 from padron.llm.mixing import mix_sources
 from padron.llm.near_duplicates import near_duplicates
 from padron.llm.near_vectors import near_duplicate_vectors
+from padron.llm.negatives import LARGEST, hard_negatives
 from padron.llm.neighbours import nearest_neighbours
 from padron.llm.packing import pack_documents
 from padron.llm.pages import train_page_model
+from padron.llm.quality import THRESHOLD, train_quality_model
 from padron.llm.sharding import balanced_shards
 from padron.llm.storage import stored
 from padron.llm.token_counts import piece_scores, token_count
 from padron.llm.toxicity import ToxicityModel, train_toxicity_model
+from padron.llm.whitening import fit_whitening, on_grid, whitened_vectors
 from padron.sources.tables import read_table
 
 SOURCE_WEIGHTS = [5, 2, 1]
@@ -110,3 +113,27 @@ def token_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Count the tokens of every document under a unigram vocabulary of 32,000 pieces."""
     scores = piece_scores(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return read_table(spark, tables, "documents").select("doc_id", token_count(F.col("text"), scores).alias("n_tokens"))
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Score the quality of every document from its whole text, learned from three quarters of the labels; 0.7 and more counts as good."""
+    docs, labels = (read_table(spark, tables, name) for name in ("documents", "labels"))
+    unseen = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    score = train_quality_model(docs, labels.where(~unseen)).column(F.col("text"))
+    scored = docs.select("doc_id", unseen.alias("held_out"), score.alias("score"))
+    return scored.select("*", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Whiten all embeddings onto their 32 leading components, on a grid of 64 places a unit."""
+    grid = F.transform(on_grid(F.col("embedding"), 64), lambda x: x + 1_000_000)
+    rows = stored(read_table(spark, tables, "embeddings").select("vec_id", grid.alias("grid")), "embedding-grid")
+    return whitened_vectors(rows, fit_whitening(rows, 32), "vec_id")
+
+
+def hard_negative_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Mine hard negatives for every hundredth embedding; the label of every seventh one is moved on by one first."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read_table(spark, tables, "embeddings").select(
+        F.col("vec_id").alias("id"), label.alias("label"), on_grid(F.col("embedding"), 256, LARGEST).alias("grid"))
+    return hard_negatives(rows, "id % 100 = 0")
