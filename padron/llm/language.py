@@ -82,7 +82,7 @@ class LanguageModel:
             found = [shared.value.predict(t.as_py()) for t in texts]
             return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())], names=["lang", "score"])
 
-        return predicted(text)
+        return predicted.asNondeterministic()(text)  # keeps the optimizer from copying the call
 
 
 def train_language_model(rows: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = ROWS_PER_LANGUAGE) -> LanguageModel:

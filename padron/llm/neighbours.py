@@ -12,6 +12,8 @@ neither crowds out other neighbours.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -27,6 +29,7 @@ LEAST_RERANKED = 512
 CROWD = 64  # vectors with the same nearest pivot that fill up that share; more of them fill no more of it
 PIVOT_CHOICE = 2048  # rows from which the pivots are taken
 SHARD, QUERY_BLOCK = 4096, 2048
+RESULT = {"query_id": "long", "rank": "int", "vec_id": "long", "score": "double"}
 
 
 def spread_out(vectors: np.ndarray, count: int) -> np.ndarray:
@@ -97,18 +100,22 @@ def nearest_neighbours(table: DataFrame, queries: str, k: int = 10, id_col: str
 
     Returns ``query_id, rank`` (from 1), ``vec_id`` and ``score`` (the
     Euclidean distance), nearest first, ties to the smaller id; fewer rows if
-    there are fewer candidates.  Only vectors of the most frequent length take
-    part, and none that ``usable_vectors`` leaves out; equal vectors are
-    ordinary neighbours.  The pivots are up to ``PIVOTS`` vectors far from each
+    there are fewer candidates.  Vectors of different lengths are
+    searched apart, and those that ``usable_vectors`` leaves out take no part;
+    equal vectors are ordinary neighbours.  The pivots are up to ``PIVOTS`` vectors far from each
     other, out of rows chosen by a hash of their id; every row is indexed.
     """
     rows = stored(usable_vectors(table, id_col, vector_col), "vectors")
-    sizes = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    rows = rows.where(F.size("vector") == (sizes.length if sizes else 0))
+    sizes = rows.groupBy(F.size("vector").alias("length")).agg(F.count("*").alias("all"), F.count_if(F.expr(queries)).alias("asked")).where("asked > 0").collect()
+    found = [_neighbours_of_length(rows.where(F.size("vector") == r.length), queries, r["all"], r.asked, k, reranked) for r in sizes]
+    return reduce(DataFrame.union, found) if found else rows.select(*(F.lit(0).cast(t).alias(c) for c, t in RESULT.items())).where("false")
+
+
+def _neighbours_of_length(rows: DataFrame, queries: str, total: int, asking: int, k: int, reranked: float) -> DataFrame:
     chosen = rows.orderBy(F.xxhash64("id"), "id").limit(PIVOT_CHOICE).collect()
-    pivots = spread_out(np.array([r.vector for r in chosen]).reshape(len(chosen), sizes.length if sizes else 0), PIVOTS)
+    pivots = spread_out(np.array([r.vector for r in chosen]), PIVOTS)
     asked = rows.where(queries)
-    shards, blocks = (max(1, -(-n // size)) for n, size in ((sizes["count"] if sizes else 0, SHARD), (asked.count(), QUERY_BLOCK)))
+    shards, blocks = -(-total // SHARD), -(-asking // QUERY_BLOCK)
 
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     index = rows.select("*", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"), every(blocks).alias("block"))

@@ -22,6 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,17 +49,30 @@ def encoder(spec: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@functools.lru_cache(maxsize=1)
+def _steady_encoder(spec: str) -> tokenizers.Tokenizer:
+    return tokenizers.Tokenizer.from_str(spec)
+
+
+def token_ids(text: str, spec: str) -> np.ndarray:
+    """Ids of a whole text, without special tokens around it."""
+    try:
+        return encoder(spec).encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # the fast engine refuses texts with a million white spaces in a row
+        return np.array(_steady_encoder(spec).encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+
+
 def _pieces(spec: str, capacity: int, end_id: int, with_ids: bool):
     names = ["id", "piece", "start", "length", "ids_crc32", "piece_no", *["input_ids"] * with_ids]
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, rows, held = encoder(spec), [], 0
+        rows, held = [], 0
         piece_no = itertools.count(TaskContext.get().partitionId() << 40)  # unique, and fixed once the pieces are stored
         pack = lambda: pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=False)], names=names)
         for batch in batches:
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.append(encode.encode_to_numpy(text.as_py() or "", allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(token_ids(text.as_py() or "", spec), end_id).astype("<u4")
                 ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
                 for piece, end in enumerate(ends):
                     part = ids[max(0, end - capacity) if piece else 0:end]

@@ -33,13 +33,15 @@ TREES, DEPTH = 30, 5
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose text is never shown as prose.
 HIDDEN = frozenset("head title script style noscript template iframe object svg canvas button select textarea option datalist".split())
+# Elements that may stand in a page's head; any other one ends it, with or without an end tag.
+HEAD = frozenset("base link meta title script style noscript template".split())
 # Elements that start a block of their own.
 BLOCKS = frozenset("""
     html body address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3
     h4 h5 h6 header hgroup legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul
 """.split()) | HIDDEN
 # An opening tag on the left ends open elements on the right; every block ends a paragraph.
-ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}, "body": {"head"}}
+ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 KINDS = ["article main", "section div", "p blockquote pre", "h1", "h2 h3 h4 h5 h6", "ul ol menu dl li dt dd", "nav", "aside", "header", "footer", "table tr td th", "form"]
 KIND = {tag: i for i, tags in enumerate(KINDS) for tag in tags.split()}
 GOOD = frozenset(NAMES["article"].split())
@@ -69,7 +71,7 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.elements = [Element("", -1, 0)]
         self.blocks: list[tuple[int, str]] = []
-        self.open, self.hidden, self.links = [0], 0, 0
+        self.open, self.hidden, self.link = [0], 0, 0  # link: number of elements around the open link
         self.text: list[str] = []
         self.linked = 0
         self.feed(html)
@@ -97,16 +99,24 @@ class Page(HTMLParser):
         for i in self.open[count:]:
             self.hidden -= self.elements[i].tag in HIDDEN
         del self.open[count:]
+        if self.link > count:
+            self.link = 0
+
+    def end_head(self) -> None:
+        if self.elements[self.open[-1]].tag == "head":
+            self.leave(len(self.open) - 1)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD:
+            self.end_head()
         if tag not in BLOCKS:
             self.elements[self.open[-1]].tags += 1
-            self.links += tag == "a"
+            if tag == "a":
+                self.link = len(self.open)
             if tag in ("br", "hr"):
                 self.text.append("\n")
             return
         self.flush()
-        self.links = 0
         while self.elements[self.open[-1]].tag in ENDS.get(tag, ()) or self.elements[self.open[-1]].tag == "p":
             self.leave(len(self.open) - 1)
         found = dict(attrs)
@@ -125,7 +135,8 @@ class Page(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in BLOCKS:
-            self.links -= tag == "a" and self.links > 0
+            if tag == "a":
+                self.link = 0
             return
         for at in range(len(self.open) - 1, 0, -1):
             if self.elements[self.open[at]].tag == tag:
@@ -133,9 +144,11 @@ class Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         if not self.hidden:
             self.text.append(data)
-            self.linked += len(data) if self.links else 0
+            self.linked += len(data) if self.link else 0
 
     def features(self) -> list[list[float]]:
         """One row for each element; attribute words and element kinds count for what they enclose, too."""
@@ -205,7 +218,7 @@ class PageModel:
         return "\n".join(text for element, text in page.blocks if keep[element])
 
     def column(self, html: Column) -> Column:
-        """The main text for a column of whole pages."""
+        """The main text for a column of whole pages; an empty string for a null or empty page."""
         spark = SparkSession.active()
         bound_batches(spark)
         shared = spark.sparkContext.broadcast(self)

@@ -21,6 +21,7 @@ from padron.llm.storage import bound_batches
 
 SPACE = "▁"  # stands for the white space before a word
 MOST_NODES = 800_000  # a task starts a new trie beyond this
+SHARED = 64  # letters of a word that the trie holds; what follows in longer words is counted without it
 
 
 def piece_scores(path: str) -> dict[str, float]:
@@ -47,6 +48,7 @@ class WordTokens(dict):
         super().__init__()
         # the score of every end of a piece, None if it is no piece itself: a piece can only start where these go on
         self.ends = {piece[i:]: scores.get(piece[i:]) for piece in scores for i in range(len(piece))}
+        self.longest = max(map(len, scores), default=1)
         self.byte = min(scores.values(), default=0.0) - 10
         self.root: tuple = (0.0, 0, {})
         self.nodes = 0
@@ -56,23 +58,30 @@ class WordTokens(dict):
             self.clear()
             self.root, self.nodes = (0.0, 0, {}), 0
         text, path, ends = SPACE + word, [self.root], self.ends
+        first = 0  # the place in the text that the path begins at
         for end, letter in enumerate(text, 1):
-            node = path[-1][2].get(letter)
+            node = path[-1][2].get(letter) if end <= SHARED else None
+            if len(path) > 2 * self.longest + SHARED:
+                first += len(path) - self.longest
+                del path[:-self.longest]
             if node is None:
                 size = 1 if letter < "\x80" else len(letter.encode("utf-8", "surrogatepass"))
                 best, fewest = path[-1][0] + size * self.byte, path[-1][1] + size
-                for start in range(end - 1, -1, -1):
+                for start in range(end - 1, first - 1, -1):
                     score = ends.get(text[start:end], 0)
                     if score == 0:
                         break
                     if score is not None:
-                        score += path[start][0]
-                        if score > best or score == best and path[start][1] < fewest:
-                            best, fewest = score, path[start][1] + 1
-                node = path[-1][2][letter] = (best, fewest, {})
-                self.nodes += 1
+                        score += path[start - first][0]
+                        if score > best or score == best and path[start - first][1] < fewest:
+                            best, fewest = score, path[start - first][1] + 1
+                node = (best, fewest, {} if end <= SHARED else None)
+                if end <= SHARED:
+                    path[-1][2][letter] = node
+                    self.nodes += 1
             path.append(node)
-        self[word] = path[-1][1]
+        if len(text) <= SHARED:
+            self[word] = path[-1][1]
         return path[-1][1]
 
 

@@ -165,7 +165,7 @@ def _features(text: Column, learned: dict[str, float]) -> Column:
         terms = Terms(shared.value)
         return pa.array([features(t.as_py(), terms) for t in texts], pa.list_(pa.float64()))
 
-    return found(text)
+    return found.asNondeterministic()(text)  # keeps the optimizer from copying the call
 
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",

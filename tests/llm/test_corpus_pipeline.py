@@ -37,6 +37,9 @@ def test_missing_and_repeated_ids_lose_no_text(spark):
     docs = spark.createDataFrame([*rows, (3, texts[4], "en", "a", len(texts[4]))], DOCS)
     left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
     assert sorted((r.doc_id or 0, r.text) for r in left.collect()) == sorted((3 if i == 8 else i or 0, t) for i, t in zip(ids, texts, strict=True))
+    named = docs.selectExpr("*", "'r' AS row", "'n' AS number")
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.mix_by_source):
+        assert {(r.row, r.number) for r in stage(spark, named, "").collect()} == {("r", "n")}
     mixed = corpus_pipeline.mix_by_source(spark, left, "").collect()
     assert sorted(w for r in mixed for w in r.text.split()) == sorted(w for t in texts for w in t.split())
 

@@ -8,7 +8,7 @@ import pytest
 from helpers import DOCS, documents
 from tokenizers import Tokenizer
 
-from padron.llm.packing import encoder, fullest, pack_documents, recipes
+from padron.llm.packing import encoder, fullest, pack_documents, recipes, token_ids
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -28,6 +28,12 @@ def test_tokens_equal_the_tokenizer_files_own(spec):
         assert encoder(spec).encode(text, allowed_special="all") == own.encode(text, add_special_tokens=False).ids
 
 
+def test_very_long_white_space(spec):
+    own = Tokenizer.from_file(FILE)
+    for text in ("a" + " " * 1_500_000 + "b", "\n" * 1_500_000):
+        assert token_ids(text, spec).tolist() == own.encode(text, add_special_tokens=False).ids
+
+
 def test_every_token_has_one_place_in_a_full_sequence(spark, spec):
     rng = random.Random(2)
     texts = [" ".join(rng.choices(["one", "zwei", "très", "!!", "42"], k=int(rng.expovariate(1 / 30)))) for _ in range(200)]

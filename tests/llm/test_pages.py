@@ -63,3 +63,13 @@ def test_selection_never_keeps_an_element_in_a_dropped_one():
     assert all(keep[e.parent] for i, e in enumerate(page.elements) if i and keep[i])
     assert keep == [True, True, True, True, True, False]
     assert selection(page, np.array([0.9, 0.9, 0.05, 0.7, 0.7, 0.6]))[2:5] == [False] * 3
+
+
+def test_head_ends_without_a_tag():
+    for page in ("<head><title>T</title><p>Article text", "<title>T</title><p>Article text", "<html><head><meta charset=x>Article <b>text</b>", "<head><title>T</title></head><body>Article text"):
+        assert [text for _, text in Page(page).blocks] == ["Article text"]
+
+
+def test_links_around_blocks():
+    page = Page("<body><a href=x><div>linked <p>text</p></div></a><div>free<a>in</a></div><p><a>left open</p><p>free again</p>")
+    assert sum(e.linked for e in page.elements if e.parent == -1) == sum(map(len, ("linked", "text", "in", "left open")))

@@ -9,7 +9,9 @@ def test_shards_are_contiguous_and_balanced(spark):
     sizes = [16 + int(rng.expovariate(1 / 500)) for _ in range(3000)]
     rows = [(i * 3, n, "x") for i, n in enumerate(sizes)]
     rng.shuffle(rows)
-    got = balanced_shards(spark.createDataFrame(rows, "doc_id long, bytes long, one string"), 40, "doc_id", "bytes").orderBy("shard", "slot").collect()
+    table = spark.createDataFrame(rows, "doc_id long, bytes long, one string").selectExpr("*", "doc_id AS row", "one AS size", "one AS sum_before")
+    got = balanced_shards(table, 40, "doc_id", "bytes").orderBy("shard", "slot").collect()
+    assert all((r.one, r.row, r.size, r.sum_before) == ("x", r.doc_id, "x", "x") for r in got)
     assert [r.doc_id for r in got] == [i * 3 for i in range(3000)]
     totals = {k: [*g] for k, g in groupby(got, key=lambda r: r.shard)}
     assert [*totals] == [*range(40)]

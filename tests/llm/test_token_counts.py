@@ -32,3 +32,14 @@ def test_texts_are_the_sum_of_their_words(spark):
     texts = [None, "", " \n ", "the", "the the\tthe", "the " * 30000, "x" * 50000]
     rows = spark.createDataFrame([(t,) for t in texts], "text string").select(token_count(F.col("text"), scores).alias("n")).collect()
     assert [r.n for r in rows][:6] == [0, 0, 0, 1, 3, 30000] and rows[6].n > 0
+
+
+def test_long_words_are_counted_without_the_trie(monkeypatch):
+    rng = random.Random(12)
+    scores = {"".join(rng.choices("abc", k=rng.randint(1, 5))): -rng.uniform(1, 9) for _ in range(40)}
+    word = "".join(rng.choices("abcx", k=3000))
+    whole = WordTokens(scores)
+    monkeypatch.setattr(token_counts, "SHARED", 10**6)
+    expected = WordTokens(scores)[word]
+    monkeypatch.setattr(token_counts, "SHARED", 20)
+    assert whole[word] == expected and whole.nodes <= 20 and word not in whole.keys()

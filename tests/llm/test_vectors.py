@@ -75,6 +75,12 @@ def test_large_group_hides_no_neighbour(spark, spread):
     assert np.mean(hits[True]) == 1 and np.mean(hits[False]) >= 0.95
 
 
+def test_lengths_are_searched_apart(spark):
+    vectors = [[1, 0], [1, 1, 1], [2, 0], [1, 1, 2], [1, 1, 9]]
+    rows = neighbours.nearest_neighbours(table(spark, vectors, [0] * 5), "id < 2").collect()
+    assert sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in rows) == [(0, 1, 2, 1.0), (1, 1, 3, 1.0), (1, 2, 4, 8.0)]
+
+
 def test_few_and_no_vectors(spark):
     assert neighbours.nearest_neighbours(table(spark, [], []), "id % 2 = 0").collect() == []
     assert near_vectors.near_duplicate_vectors(table(spark, [], [])).collect() == []
