@@ -38,29 +38,33 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> D
     return known.withColumn("lang", F.coalesce("lang", "language found.lang")).select(*(f"`{c}`" for c in docs.columns))
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a column ``row`` that is unique even where ids are missing or repeated, and orders rows by id.
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a key that is unique even where ids are missing or repeated, and orders rows by id; and the key's name.
 
-    The table is stored, since another read could number the rows differently.
+    The key is a struct of ``doc_id`` and ``number``, under a name that no
+    column of ``docs`` has.  The table is stored, since another read could number
+    the rows differently.
     """
-    return stored(docs.withColumn("row", F.struct("doc_id", F.monotonically_increasing_id().alias("number"))), "numbered-rows")
+    name = "row" + "_" * max(len(c) for c in docs.columns)
+    return stored(docs.withColumn(name, F.struct("doc_id", F.monotonically_increasing_id().alias("number"))), "numbered-rows"), name
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep one row of each group of near duplicates, that with the smallest id; ids may be missing or repeated."""
-    rows = numbered(docs).withColumn("number", F.col("row.number"))
-    groups = near_duplicates(rows, id_col="number").select("number", "component_id")
-    groups = stored(groups.join(rows.select("number", "doc_id"), "number"), "duplicate-groups")
+    rows, key = numbered(docs)
+    keys = rows.select(f"{key}.number", f"{key}.doc_id", "text")
+    groups = near_duplicates(keys, id_col="number").select("number", "component_id")
+    groups = stored(groups.join(keys.drop("text"), "number"), "duplicate-groups")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "number"))["number"]
     dropped = groups.join(groups.groupBy("component_id").agg(first.alias("number")), "number", "left_anti")
-    return rows.join(dropped, "number", "left_anti").select(*(f"`{c}`" for c in docs.columns))
+    return rows.join(dropped, F.col(f"{key}.number") == dropped["number"], "left_anti").select(*(f"`{c}`" for c in docs.columns))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Bring the sources to their target weights by repeating and leaving out blocks of words; ``n_chars`` follows the text."""
-    rows = numbered(docs)
-    _, uses = mix_sources(rows, queries.SOURCE_WEIGHTS, id_col="row")
-    mixed = mixed_documents(rows, uses, id_col="row").select(*(f"`{c}`" for c in docs.columns))
+    rows, key = numbered(docs)
+    _, uses = mix_sources(rows, queries.SOURCE_WEIGHTS, id_col=key)
+    mixed = mixed_documents(rows, uses, id_col=key).select(*(f"`{c}`" for c in docs.columns))
     return mixed.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
