@@ -17,6 +17,7 @@ from ..functions import projection as P
 from ..functions import text as X
 from ..functions import wkb as W
 from ..operators import addresses as A
+from ..operators.nearest import TIE, by_distance, nearest_segments
 from ..operators.repair import repair_geometries
 from ..operators.spatial import locate_points, points_in_areas, stored_index, with_candidates
 from ..session import replace_table, store, stored_once, work_dir
@@ -161,6 +162,34 @@ def orphan_points(spark: SparkSession, base: str) -> DataFrame:
         "gid", "postcode_original", X.is_zero_placeholder("postcode_original").alias("original_zero"))
 
 
+def nearest_areas(orphans: DataFrame, areas: DataFrame) -> DataFrame:
+    """For each address ``gid`` with a point in ``geom`` the nearest of ``areas`` (``gid, cp, geom``), as ``gid, found``.
+
+    ``found`` holds ``key.cp``, ``key.area_gid`` and ``distance``, which is 0 for an
+    address in the area or on its edge; a hole does not belong to an area.
+    Among areas equally near to the millimetre the lowest postcode counts, then
+    the lowest gid.
+    """
+    key = F.struct("cp", F.col("gid").alias("area_gid"))
+    edges = areas.select(key.alias("key"), F.explode(G.geometry_edges("geom")).alias("e")).select("key", "e.*")
+    members = store(orphans.select("gid", F.explode("geom").alias("p"), (F.size("geom") > 1).alias("several")).select("gid", "p", "p.x", "p.y", "several"), "orphan_members")
+    near = members.join(nearest_segments(members, edges, zero_below=TIE), ["x", "y"]).select("gid", by_distance("distance", "key").alias("found"))
+    # an address with several members may have one inside an area, although it is in none as a whole
+    named = areas.withColumnRenamed("gid", "area_gid")
+    inside = points_in_areas(members.where("several").select("gid", F.array("p").alias("geom")), named, "gid", "geom", ["cp", "area_gid"])
+    inside = inside.select("gid", by_distance(F.lit(0.0), "hit").alias("found"))
+    return near.union(inside).groupBy("gid").agg(F.min("found").alias("found"))
+
+
+def suggest_orphan_postcodes(spark: SparkSession, base: str) -> DataFrame:
+    """Suggest the postcode of the nearest named postal area for every address that lies in none."""
+    orphans = validated_addresses(spark, base).where(F.col("postcode_validado").isNull()).select("gid", "postcode_original", "geom")
+    areas = label_postal_areas_full(spark, base).where("cp IS NOT NULL AND size(geom) > 0").select("gid", "cp", "geom")
+    found = orphans.join(nearest_areas(orphans, areas), "gid", "left")
+    return found.select("gid", "postcode_original", F.col("found.key.cp").alias("suggested_cp"), F.col("found.key.area_gid").alias("area_gid"),
+                        F.col("found.distance").alias("distance_m"))
+
+
 def postcode_corrections(spark: SparkSession, base: str) -> DataFrame:
     v = validated_addresses(spark, base)
     return v.where(~F.col("flag_postcode_match")).select(
