@@ -20,11 +20,12 @@ from ..operators import addresses as A
 from ..operators.nearest import TIE, by_distance, nearest_segments
 from ..operators.repair import repair_geometries
 from ..operators.spatial import locate_points, points_in_areas, stored_index, with_candidates
+from ..operators.territory import territory_changes
 from ..session import replace_table, store, stored_once, work_dir
 from ..sinks.csv_export import read_product_csv, write_product_csv
 from ..sources.tables import ADDRESS_POINTS, Tables, table_path
 from .csv_addresses import geocode_csv_addresses
-from .postal import LABEL_INPUTS, label_postal_areas_full, labelled_layer
+from .postal import LABEL_INPUTS, label_postal_areas_full, labelled_layer, repaired_inputs
 from .postal_files import load_postal_shapefiles
 
 CELL_SIZE_M = 10_000.0
@@ -304,10 +305,34 @@ def product_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return changed.select("gid", *(f"{c}_{when}" for c in PRODUCT_VALUES for when in ("before", "after")))
 
 
+def delivered_postal_areas(spark: SparkSession, base: str) -> DataFrame:
+    """The polygons of the new postal delivery with repaired shapes, stored once per session and input state."""
+    def build() -> DataFrame:
+        return repair_geometries(load_postal_shapefiles(spark, base).select("gid", "cp", "source_file", "geom")).drop("was_valid")
+    return stored_once(spark, "delivered_postal", [table_path(base, "postal_files")], build)
+
+
+def edition_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per postcode of two postal layers with valid shapes: added, removed, same or redrawn, with its areas.
+
+    Land below a square metre counts as none.
+    """
+    codes = before.select("cp", F.lit(1).alias("b"), F.lit(0).alias("a")).unionByName(after.select("cp", F.lit(0).alias("b"), F.lit(1).alias("a")))
+    codes = codes.where("cp IS NOT NULL").groupBy("cp").agg(F.max("b").alias("b"), F.max("a").alias("a"))
+    land = lambda c: F.when(F.col(c) >= 1, F.col(c)).otherwise(0.0)
+    out = codes.join(territory_changes(before, after, "cp"), "cp", "left").withColumns({c: land(c) for c in ("before", "after", "changed")})
+    status = F.when(F.col("b") == 0, "added").when(F.col("a") == 0, "removed").when(F.col("changed") == 0, "same").otherwise("redrawn")
+    return out.select("cp", status.alias("status"), F.col("before").alias("area_before_m2"), F.col("after").alias("area_after_m2"), F.col("changed").alias("changed_m2"))
+
+
+def postal_edition_changes(spark: SparkSession, base: str) -> DataFrame:
+    """What the new postal delivery changes in the land of each postcode."""
+    return edition_changes(repaired_inputs(spark, base)[0], delivered_postal_areas(spark, base))
+
+
 def product_diff_between_runs(spark: SparkSession, base: str) -> DataFrame:
     """What the new postal delivery changes in the product; the results of both runs are stored side by side."""
-    delivered = repair_geometries(load_postal_shapefiles(spark, base).select("gid", "cp", "source_file", "geom")).drop("was_valid")
-    areas = labelled_layer(spark, base, store(delivered, "delivered_postal"))
+    areas = labelled_layer(spark, base, delivered_postal_areas(spark, base))
     before = store(A.final_projection(validated_addresses(spark, base)), "product_before")
     after = store(A.final_projection(A.validate(staging_table(spark, base), areas)), "product_after")
     return product_changes(before, after)
