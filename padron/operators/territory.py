@@ -58,7 +58,7 @@ def covered(side: np.ndarray, polygon: np.ndarray, edges: np.ndarray, width: flo
     middle, wide, step = (cuts[1:] + cuts[:-1]) / 2, np.diff(cuts), max(1, _AT_ONCE // len(x1))
     for start in range(0, len(middle), step):
         x = middle[start:start + step]
-        strip, edge = np.nonzero((x1 < x[:, None]) & (x2 > x[:, None]))
+        strip, edge = np.nonzero((x1 <= x[:, None]) & (x2 > x[:, None]))  # an even number of each polygon's edges, also on a vertex
         y = np.clip(y1[edge] + (x[strip] - x1[edge]) * slope[edge], 0, height)
         order = np.lexsort((y, polygon[edge], strip))
         first = np.r_[True, (np.diff(strip[order]) != 0) | (np.diff(polygon[edge][order]) != 0)]

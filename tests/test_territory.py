@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from padron.functions.geometry import polygon_area
 from padron.operators import territory
 from padron.plans.addresses import edition_changes
 
@@ -50,6 +51,21 @@ def test_crossing_slopes_and_holes(spark):
     assert got == {"s": pytest.approx(24.0), "h": pytest.approx(73.0)}
 
 
+def test_single_polygons_have_their_own_area(spark):
+    """Rings around whole and odd coordinates, whose corners lie on the borders of their cell."""
+    rng = random.Random(4)
+    rows = []
+    for i in range(300):
+        angles = sorted(rng.uniform(0, 6.28) for _ in range(9))
+        x, y = rng.uniform(1e6, 4e6), rng.uniform(1e5, 2e6)
+        ring = [(x + (r := rng.uniform(2e4, 5e4)) * np.cos(a).item(), y + r * np.sin(a).item()) for a in angles]
+        rows.append((i, str(i), [[[*ring, ring[0]]]]))
+    table = spark.createDataFrame(rows, LAYER)
+    own = {r.cp: r.a for r in table.select("cp", polygon_area("geom").alias("a")).collect()}
+    for r in territory.territory_changes(table, table, "cp").collect():
+        assert (r.before, r.after, r.changed) == (pytest.approx(own[r.cp], rel=1e-9), pytest.approx(own[r.cp], rel=1e-9), 0)
+
+
 def test_status_of_each_postcode(spark):
     before = [(1, "01", [[box(0, 0, 10, 10)]]), (2, "02", [[box(20, 0, 10, 10)]]), (3, "03", [[box(40, 0, 10, 10)]]), (4, None, [[box(0, 0, 5, 5)]]), (5, "05", None), (6, "06", [])]
     after = [(1, "01", [[box(0, 0, 5, 10)]]), (2, "01", [[box(5, 0, 5, 10)]]), (3, "02", [[box(20, 0, 10, 12)]]), (4, "04", [[box(60, 0, 0.5, 0.5)]]), (5, "05", [])]
