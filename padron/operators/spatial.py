@@ -42,6 +42,12 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
 
+def spread_few_files(df: DataFrame) -> DataFrame:
+    """Deal the rows out to all cores if they come from far fewer files than there are cores."""
+    files = len(df.inputFiles())
+    return spread(df) if 0 < 4 * files <= df.sparkSession.sparkContext.defaultParallelism else df
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Make every column a plain attribute before array loops refer to it.
 
@@ -149,7 +155,7 @@ def area_hits(points: DataFrame, areas: DataFrame, id_col: str, geom_col: str, k
     ``index`` may hold the stored index of the areas.
     """
     index = stored_index(areas, key_cols, area_geom_col) if index is None else index
-    points = materialize(points)
+    points = materialize(spread_few_files(points))
     g = f"`{geom_col}`"
     hits = lambda pt: F.expr(f"array_sort({member_hits_sql(pt, 'cands')})")
     single = F.expr(f"coalesce(size({g}) <= 1, true)")
