@@ -28,6 +28,7 @@ BLOCK_BYTES = 1 << 20
 DEGREE = 8  # products between two Rayleigh-Ritz steps
 TOLERANCE = 2e-14  # residual of a certified component, in units of the largest eigenvalue
 ROUNDS = 60
+STEPS = 8  # products with a single vector that find the lower end of the spectrum
 NO_VARIANCE = 1e-11  # share of the largest eigenvalue below which a component only holds rounding errors
 LARGEST = 2.0**31  # grid places lie within this distance of 0
 
@@ -145,8 +146,29 @@ def total_variance(blocks: DataFrame, count: int, sums: list[int]) -> float:
     return blocks.mapInArrow(run, "v double").agg(F.sum("v")).first()[0] / count
 
 
+def least_eigenvalue(product, length: int, steps: int = STEPS) -> float:
+    """A value that the spectrum of a positive semi-definite matrix hardly goes below, from a few Lanczos steps.
+
+    It lies under the smallest value that the steps find by the size of the part
+    that they have not explored.
+    """
+    basis, left = np.zeros((length, 0)), np.random.default_rng(2).normal(size=(length, 1))
+    small = np.zeros((0, 0))
+    while True:
+        norm = np.linalg.norm(left)
+        if basis.shape[1] == min(steps, length) or norm <= 1e-12 * np.abs(small).max(initial=0):
+            return max(0.0, np.linalg.eigvalsh(small)[0] - norm)
+        basis = np.hstack([basis, left / norm])
+        left = product(basis[:, -1:])
+        small = np.pad(small, (0, 1))
+        small[:, -1:] = basis.T @ left
+        small[-1] = small[:, -1]
+        for _ in range(2):
+            left = left - basis @ (basis.T @ left)
+
+
 def leading_components(product, length: int, wanted: int, degree: int = DEGREE) -> tuple[np.ndarray, np.ndarray, int]:
-    """The ``wanted`` largest eigenvalues, their unit vectors as columns, and the number of products taken.
+    """The ``wanted`` largest eigenvalues, their unit vectors as columns, and the number of products with wide matrices.
 
     ``product(Q)`` multiplies a positive semi-definite matrix of ``length`` rows
     with Q.  The search keeps half as many further directions, since the filter
@@ -154,7 +176,7 @@ def leading_components(product, length: int, wanted: int, degree: int = DEGREE)
     """
     width = min(length, wanted + max(8, wanted // 2))
     q = np.linalg.qr(np.random.default_rng(1).normal(size=(length, width)))[0]
-    vq, products = product(q), 1
+    vq, products, least = product(q), 1, None
     for _ in range(ROUNDS):
         small = q.T @ vq
         values, turn = np.linalg.eigh((small + small.T) / 2)
@@ -163,11 +185,12 @@ def leading_components(product, length: int, wanted: int, degree: int = DEGREE)
         residual = np.linalg.norm(vq[:, :wanted] - q[:, :wanted] * values[:wanted], axis=0)
         if width == length or not values[0] > 0 or residual.max() <= TOLERANCE * values[0]:
             return values[:wanted], q[:, :wanted], products
-        # Chebyshev polynomial of the matrix, mapped so that the unwanted values, from 0 to the last one kept, lie between -1 and 1
-        half = max(values[-1], 1e-3 * values[0]) / 2
-        before, now = q, (vq - half * q) / half
+        # Chebyshev polynomial of the matrix, mapped so that the unwanted values, up to the last one kept, lie between -1 and 1
+        least = least_eigenvalue(product, length) if least is None else least
+        middle, half = (values[-1] + least) / 2, max(values[-1] - least, 1e-3 * values[0]) / 2
+        before, now = q, (vq - middle * q) / half
         for _ in range(degree - 1):
-            before, now = now, 2 * (product(now) - half * now) / half - before
+            before, now = now, 2 * (product(now) - middle * now) / half - before
         q = np.linalg.qr(now / np.linalg.norm(now, axis=0))[0]
         vq, products = product(q), products + degree
     raise ArithmeticError(f"no certified components after {products} products; largest residual {residual.max() / values[0]:.1e}")
