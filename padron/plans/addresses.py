@@ -9,7 +9,7 @@ stored validation result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import geometry as G
@@ -260,37 +260,69 @@ def orphan_reasons(spark: SparkSession, base: str) -> DataFrame:
     return joined.select("gid", reason.alias("reason"))
 
 
-def cluster_points_spatially(spark: SparkSession, base: str, cell_size: float = CELL_SIZE_M) -> DataFrame:
-    """Write address points range-partitioned and sorted by grid cell, with a per-file range manifest.
+def along_curve(cell_x: str, cell_y: str) -> Column:
+    """Place of a grid cell on a Z-shaped curve through all cells, on which neighbours mostly stay close; NULL without a cell.
 
-    Parquet keeps min/max statistics per file and row group, so a filter on
-    cell or coordinates skips the files that cannot match.  The manifest
-    lists each written file's cell and coordinate ranges for planners that
-    prune before opening files.
+    The bits of both cell numbers take turns.
     """
-    t = Tables(spark, base)
-    s = float(cell_size)
-    df = t.address_points.withColumn(
-        "cell_x", F.expr(f"CASE WHEN size(geom) > 0 THEN CAST(floor(get(geom, 0).x / {s!r}D) AS BIGINT) END")
-    ).withColumn(
-        "cell_y", F.expr(f"CASE WHEN size(geom) > 0 THEN CAST(floor(get(geom, 0).y / {s!r}D) AS BIGINT) END")
-    )
-    path = work_dir(spark, "address_points_by_cell")
+    bits = [f"shiftleft(shiftright({cell} + {1 << 29}L, {i}) & 1L, {2 * i + n})" for i in range(30) for n, cell in enumerate((cell_y, cell_x))]
+    return F.expr(" | ".join(bits))
+
+
+def write_clustered(points: DataFrame, path: str, cell_size: float = CELL_SIZE_M) -> None:
+    """Write address points, cell by cell along a curve, to ``path/data``, and the range of each file to ``path/manifest``.
+
+    A file's range spans all members of its addresses, so an area query knows
+    which files to open before it opens any.
+    """
+    cell = lambda axis: F.expr(f"CASE WHEN size(geom) > 0 THEN CAST(floor(get(geom, 0).{axis} / {float(cell_size)!r}D) AS BIGINT) END")
+    df = points.withColumn("cell_x", cell("x")).withColumn("cell_y", cell("y"))
     # gid in the range key splits a hot cell (a dense city) over several files; their number follows the data
-    (df.repartitionByRange("cell_x", "cell_y", "gid").sortWithinPartitions("cell_x", "cell_y", "gid")
+    curve = along_curve("cell_x", "cell_y")
+    (df.repartitionByRange(curve, "gid").sortWithinPartitions(curve, "gid")
        .write.mode("errorifexists").parquet(path + "/data"))
-    stored = spark.read.parquet(path + "/data")
-    manifest = stored.select(
-        F.input_file_name().alias("file"), "cell_x", "cell_y",
-        F.expr("get(geom, 0).x").alias("x"), F.expr("get(geom, 0).y").alias("y"),
-    ).groupBy("file").agg(
-        F.min("cell_x").alias("min_cell_x"), F.max("cell_x").alias("max_cell_x"),
-        F.min("cell_y").alias("min_cell_y"), F.max("cell_y").alias("max_cell_y"),
-        F.min("x").alias("min_x"), F.max("x").alias("max_x"), F.min("y").alias("min_y"), F.max("y").alias("max_y"),
-        F.count(F.lit(1)).alias("n_rows"),
-    )
+    end = lambda pick, axis: pick(F.transform("geom", lambda p: p[axis]))
+    ranges = df.sparkSession.read.parquet(path + "/data").select(
+        F.col("_metadata.file_path").alias("file"), "cell_x", "cell_y",
+        *(end(pick, axis).alias(f"{name}_{axis}") for name, pick in (("min", F.array_min), ("max", F.array_max)) for axis in "xy"))
+    manifest = ranges.groupBy("file").agg(
+        *(pick(f"cell_{axis}").alias(f"{name}_cell_{axis}") for name, pick in (("min", F.min), ("max", F.max)) for axis in "xy"),
+        *(pick(f"{name}_{axis}").alias(f"{name}_{axis}") for name, pick in (("min", F.min), ("max", F.max)) for axis in "xy"),
+        F.count(F.lit(1)).alias("n_rows"))
     manifest.write.mode("errorifexists").parquet(path + "/manifest")
-    return stored
+
+
+def cluster_points_spatially(spark: SparkSession, base: str, cell_size: float = CELL_SIZE_M) -> DataFrame:
+    """Store the address points by grid cell, for area queries, and return the stored rows."""
+    path = work_dir(spark, "address_points_by_cell")
+    write_clustered(Tables(spark, base).address_points, path, cell_size)
+    return spark.read.parquet(path + "/data")
+
+
+def files_in_window(spark: SparkSession, path: str, window: tuple[float, float, float, float]) -> list[str]:
+    """Files of a clustered store whose range meets the window (xmin, ymin, xmax, ymax)."""
+    xmin, ymin, xmax, ymax = map(F.lit, window)
+    meets = (F.col("min_x") <= xmax) & (F.col("max_x") >= xmin) & (F.col("min_y") <= ymax) & (F.col("max_y") >= ymin)
+    return sorted(r.file for r in spark.read.parquet(path + "/manifest").where(meets).select("file").collect())
+
+
+def read_window(spark: SparkSession, path: str, window: tuple[float, float, float, float]) -> DataFrame:
+    """Addresses of a clustered store with a member in the window or on its border; other files are not opened."""
+    xmin, ymin, xmax, ymax = map(F.lit, window)
+    schema = spark.read.parquet(path + "/data").schema
+    files = files_in_window(spark, path, window)
+    rows = spark.read.schema(schema).parquet(*files) if files else spark.createDataFrame([], schema)
+    inside = F.exists("geom", lambda p: p["x"].between(xmin, xmax) & p["y"].between(ymin, ymax))
+    return rows.where(inside).drop("cell_x", "cell_y")
+
+
+def addresses_in_window(spark: SparkSession, base: str) -> DataFrame:
+    """Fetch the addresses in the bounding rectangle of the first municipality that has a shape."""
+    t = Tables(spark, base)
+    path = work_dir(spark, "address_points_by_cell")
+    write_clustered(t.address_points, path)
+    first = t.municipalities.select("cvegeo", G.envelope("geom").alias("e")).where("e IS NOT NULL").orderBy("cvegeo").select("e.*").first()
+    return read_window(spark, path, tuple(first)) if first else t.address_points.where("false")
 
 
 PRODUCT_VALUES = ["postcode", "estado", "cidade"]
