@@ -1,9 +1,9 @@
 """Validity audit and even-odd repair of polygon layers.
 
-The audit is a column expression (:func:`geometry.is_valid`) evaluated in the
-JVM.  Repair touches only the rows the audit rejects: the valid rows pass
-through untouched (vertex for vertex) and never reach Python; the few invalid
-rows are rebuilt on executors in Arrow batches (``mapInArrow``).
+The audit checks shapes in Arrow batches (see :mod:`padron.functions.validity`).
+Repair touches only the rows the audit rejects: the valid rows pass through
+untouched (vertex for vertex); the few invalid rows are rebuilt on executors in
+Arrow batches (``mapInArrow``).
 
 Rebuilding follows the even-odd rule over the geometry's linework: a point is
 inside when it lies inside an odd number of the input rings.  The edges are
