@@ -135,7 +135,7 @@ def with_candidates(points: DataFrame, point: str, index: DataFrame) -> DataFram
         points = points.withColumns({"_cx": F.expr(f"CAST(floor({point}.x / {width}D) AS BIGINT)"), "_cy": F.expr(f"CAST(floor({point}.y / {width}D) AS BIGINT)")})
         points = points.join(F.broadcast(cells) if small else cells, ["_cx", "_cy"], "left").drop("_cx", "_cy")
         names.append(f"_cands{i}")
-    every = F.flatten(F.array_compact(F.array(*names))) if names else F.array()
+    every = F.flatten(F.array_compact(F.array(*names))) if names else F.array().cast(index.schema["cands"].dataType)
     return points.withColumn("cands", every).drop(*names)
 
 

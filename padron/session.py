@@ -49,11 +49,16 @@ def replace_table(df: DataFrame, name: str) -> DataFrame:
     The new data is complete before the name moves; what the name stood for
     is left where it is.
     """
-    spark = df.sparkSession
-    path = work_dir(spark, name)
+    path = work_dir(df.sparkSession, name)
     df.write.mode("errorifexists").parquet(path)
+    return point_table(df.sparkSession, name, path)
+
+
+def point_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Let the catalog table ``name`` stand for the Parquet files in ``path``; earlier files stay where they are."""
+    schema = spark.read.parquet(path).schema
     spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-    return spark.catalog.createTable(name, path, source="parquet", schema=df.schema)
+    return spark.catalog.createTable(name, path, source="parquet", schema=schema)
 
 
 _STORED: dict[tuple, str] = {}
