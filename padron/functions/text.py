@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 def _c(col) -> Column:
@@ -30,6 +34,13 @@ def postcode_class(code) -> Column:
     return F.when(code.isNull(), F.lit("null")).when(is_zero_placeholder(code), F.lit("zero")).otherwise(F.lit("other"))
 
 
+@F.arrow_udf(StringType())
+def folded(names: pa.Array) -> pa.Array:
+    """Text without case and accents: canonically decomposed, marks dropped."""
+    plain = lambda name: "".join(c for c in unicodedata.normalize("NFD", name) if not unicodedata.category(c).startswith("M")).casefold()
+    return pa.array([None if n is None else plain(n) for n in names.to_pylist()], pa.string())
+
+
 def natural_key(name) -> Column:
     """Sort key comparing digit runs by numeric value and other text by code point.
 

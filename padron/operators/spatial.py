@@ -193,6 +193,24 @@ def points_in_areas(points: DataFrame, areas: DataFrame, id_col: str, geom_col:
 # polygon overlay
 # ---------------------------------------------------------------------------
 
+def envelope_pairs(left: DataFrame, right: DataFrame, left_key: str, right_key: str, cell_size: float, geom_col: str = "geom") -> DataFrame:
+    """Pairs of shapes whose envelopes meet, each once: the keys ``lk, rk`` and the envelopes ``le, re``."""
+    s = float(cell_size)
+
+    def cells(df: DataFrame, key: str, prefix: str) -> DataFrame:
+        e = df.select(F.col(key).alias(f"{prefix}k"), G.envelope(geom_col).alias(f"{prefix}e")).where(F.col(f"{prefix}e").isNotNull())
+        e = e.select("*", F.explode(_cells(F.col(f"{prefix}e.xmin"), F.col(f"{prefix}e.xmax"), s)).alias("cx"))
+        return e.select("*", F.explode(_cells(F.col(f"{prefix}e.ymin"), F.col(f"{prefix}e.ymax"), s)).alias("cy"))
+
+    rx = F.greatest(F.col("le.xmin"), F.col("re.xmin"))
+    ry = F.greatest(F.col("le.ymin"), F.col("re.ymin"))
+    met = cells(left, left_key, "l").join(cells(right, right_key, "r"), ["cx", "cy"]).where(
+        (F.col("le.xmin") <= F.col("re.xmax")) & (F.col("re.xmin") <= F.col("le.xmax"))
+        & (F.col("le.ymin") <= F.col("re.ymax")) & (F.col("re.ymin") <= F.col("le.ymax"))
+        & (F.floor(rx / F.lit(s)) == F.col("cx")) & (F.floor(ry / F.lit(s)) == F.col("cy")))
+    return met.drop("cx", "cy")
+
+
 def polygon_pairs(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                   cell_size: float | None = None, geom_col: str = "geom", ordered: bool = False) -> DataFrame:
     """Intersecting (touching included) pairs of two polygon layers with their overlap area.
@@ -210,25 +228,9 @@ def polygon_pairs(left: DataFrame, right: DataFrame, left_key: str, right_key: s
         cell_size = max(median_extent(left, geom_col), median_extent(right, geom_col))
     s = float(cell_size)
 
-    def cells(df: DataFrame, key: str, prefix: str) -> DataFrame:
-        e = df.select(F.col(key).alias(f"{prefix}k"), G.envelope(geom_col).alias(f"{prefix}e")).where(F.col(f"{prefix}e").isNotNull())
-        e = e.select("*", F.explode(_cells(F.col(f"{prefix}e.xmin"), F.col(f"{prefix}e.xmax"), s)).alias("cx"))
-        return e.select("*", F.explode(_cells(F.col(f"{prefix}e.ymin"), F.col(f"{prefix}e.ymax"), s)).alias("cy"))
-
-    lc = cells(left, left_key, "l")
-    rc = cells(right, right_key, "r")
-    rx = F.greatest(F.col("le.xmin"), F.col("re.xmin"))
-    ry = F.greatest(F.col("le.ymin"), F.col("re.ymin"))
-    pairs = (
-        lc.join(rc, ["cx", "cy"])
-        .where(
-            (F.col("le.xmin") <= F.col("re.xmax")) & (F.col("re.xmin") <= F.col("le.xmax"))
-            & (F.col("le.ymin") <= F.col("re.ymax")) & (F.col("re.ymin") <= F.col("le.ymax"))
-            & (F.floor(rx / F.lit(s)) == F.col("cx")) & (F.floor(ry / F.lit(s)) == F.col("cy"))
-        )
-        .where((F.col("lk") < F.col("rk")) if ordered else F.lit(True))
-        .select("lk", "rk", F.col("le.ymin").alias("oy"), F.greatest("le.xmin", "re.xmin").alias("from_x"), F.least("le.xmax", "re.xmax").alias("to_x"))
-    )
+    boxes = envelope_pairs(left, right, left_key, right_key, s, geom_col)
+    pairs = boxes.where((F.col("lk") < F.col("rk")) if ordered else F.lit(True)).select(
+        "lk", "rk", F.col("le.ymin").alias("oy"), F.greatest("le.xmin", "re.xmin").alias("from_x"), F.least("le.xmax", "re.xmax").alias("to_x"))
     pairs = store(pairs, "polygon_pairs").withColumn("strip", F.explode(_cells(F.col("from_x"), F.col("to_x"), s)))
 
     def strips(df: DataFrame, key: str, prefix: str) -> DataFrame:

@@ -17,6 +17,7 @@ from ..functions import projection as P
 from ..functions import text as X
 from ..functions import wkb as W
 from ..operators import addresses as A
+from ..operators.merging import merge_records
 from ..operators.nearest import TIE, by_distance, nearest_segments
 from ..operators.repair import repair_geometries
 from ..operators.spatial import locate_points, points_in_areas, stored_index, with_candidates
@@ -398,3 +399,8 @@ def consolidate_address_sources(spark: SparkSession, base: str) -> DataFrame:
     found = {"postcode": "cp", "estado": "estado_name", "cidade": "municipio_name"}
     values = [F.coalesce(F.col(f"hit.{found[c]}"), F.col(f"own.{c}")).alias(c) for c in ("estado", "cidade", "postcode")]
     return store(located.select("source", "source_id", *values[:2], *columns[2:], values[2]), "consolidated_addresses")
+
+
+def merge_duplicate_addresses(spark: SparkSession, base: str) -> DataFrame:
+    """The consolidated addresses with each real address once, stored."""
+    return store(merge_records(consolidate_address_sources(spark, base)), "merged_addresses")

@@ -8,15 +8,12 @@ cuts the lineage for the jobs that build on it.
 
 from __future__ import annotations
 
-import unicodedata
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from ..functions import geometry as G
 from ..functions import projection as P
+from ..functions import text as X
 from ..operators import labeling as L
 from ..operators.repair import audit_validity, repair_geometries
 from ..operators.spatial import polygon_pairs
@@ -194,13 +191,6 @@ def label_postal_areas_by_hierarchy(spark: SparkSession, base: str) -> DataFrame
     return store(out, "postal_labelled_hierarchy")
 
 
-@F.arrow_udf(StringType())
-def _fold(names: pa.Array) -> pa.Array:
-    """Names without case and accents: canonically decomposed, marks dropped."""
-    plain = lambda name: "".join(c for c in unicodedata.normalize("NFD", name) if not unicodedata.category(c).startswith("M")).casefold()
-    return pa.array([None if n is None else plain(n) for n in names.to_pylist()], pa.string())
-
-
 def compare_labeling_methods(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     h = L.enrich_by_hierarchy(t.postal_areas, t.jurisdiction_shapes, t.jurisdictions).select(
@@ -210,8 +200,8 @@ def compare_labeling_methods(spark: SparkSession, base: str) -> DataFrame:
     j = lay.join(h, "gid")
     return j.select(
         "gid", "cp", "state_h", "municipality_h", "state_l", "municipality_l",
-        (_fold(F.col("state_h")) == _fold(F.col("state_l"))).alias("same_state"),
-        (_fold(F.col("municipality_h")) == _fold(F.col("municipality_l"))).alias("same_municipality"),
+        (X.folded(F.col("state_h")) == X.folded(F.col("state_l"))).alias("same_state"),
+        (X.folded(F.col("municipality_h")) == X.folded(F.col("municipality_l"))).alias("same_municipality"),
     )
 
 

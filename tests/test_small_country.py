@@ -16,6 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from padron.functions import projection as P
+from padron.functions.text import folded
 from padron.plans import addresses, csv_addresses, hierarchy, open_addresses, postal
 from padron.sources.tables import read_table
 
@@ -81,7 +82,7 @@ def test_postal_labels(spark, country):
 
 def test_names_differ_unless_canonically_equal(spark):
     pairs = [("Peñón", "PEÑON", True), ("Norté", "norte", True), ("1º", "1o", False), ("Ø", "o", False)]
-    got = spark.createDataFrame(pairs, "a string, b string, same boolean").select((postal._fold("a") == postal._fold("b")).alias("got"), "same").collect()
+    got = spark.createDataFrame(pairs, "a string, b string, same boolean").select((folded("a") == folded("b")).alias("got"), "same").collect()
     assert all(r.got == r.same for r in got)
 
 
