@@ -121,7 +121,7 @@ def archive_handler(state: str) -> Callable[[DataFrame, int], None]:
         spark = batch.sparkSession
         expanded = spark.read.parquet(write_attempt(AR.expand(batch), state + "/arrived", _version(batch_id)))
         write_attempt(expanded.where(F.col("error").isNotNull()).drop("content"), state + "/failures", batch_key(batch_id))
-        write_attempt(AR.route(expanded), state + "/members", _version(batch_id))
+        write_attempt(AR.route_contents(expanded), state + "/members", _version(batch_id))
         past = [k for k in committed_keys(spark, state + "/members") if k <= _version(batch_id)]
         names = read_committed(spark, state + "/members", past).select("member", "chain", "v")
         base = F.regexp_extract("member", r"^([^.]*)", 1).alias("base")

@@ -103,7 +103,7 @@ def test_expand_route_and_decode(spark):
     kept = {r.member: (r.theme, r.source, r.copies) for r in routed.collect()}
     assert kept["2ne.dbf"] == ("ne", "b/y_s.zip", 2)
     assert kept["2v.shp"][0] == "v"
-    decoded = AR.decode_sets(AR.shapefile_sets(routed)).collect()
+    decoded = AR.decode_sets(AR.shapefile_sets(AR.read_members(files, routed))).collect()
     summary = {r.source_file: (r.n_rows, r.error) for r in decoded if r.record_no is None}
     assert summary["2ne.shp"] == (1, None)
     assert summary["10ne.shp"][0] is None and summary["10ne.shp"][1] == "dbf missing"
