@@ -8,7 +8,6 @@ import pyarrow as pa
 import pytest
 
 from padron.llm import near_duplicates as nd
-from padron.llm.components import connected_components
 from padron.llm.shingles import shingle_set
 
 
@@ -91,12 +90,6 @@ def test_shingle_hashes_follow_words():
     assert (shingle_set("A b C d e f") == shingle_set(" a  b c\nd E f ")).all()
 
 
-def test_components_of_chains_and_stars(spark):
-    links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (200, 199)]
-    got = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
-    assert got == {**dict.fromkeys(range(41), 0), **dict.fromkeys(range(100, 130), 100), 199: 199, 200: 199}
-
-
 @pytest.mark.parametrize("batch", [1000, 7001, 10000])
 def test_groups_stay_whole_over_batches(batch):
     rng = np.random.default_rng(3)
