@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.labeling import state_level
-from ..session import work_dir
+from ..session import store, work_dir
 from ..sources.tables import JURISDICTION_SHAPES, JURISDICTIONS, Tables, table_path
 
 
@@ -59,47 +57,33 @@ def attach_jurisdiction_attributes(spark: SparkSession, base: str) -> DataFrame:
 def ancestors(jurisdictions: DataFrame) -> DataFrame:
     """Top ancestor of every row by pointer jumping: O(log depth) rounds of a self-join.
 
-    Chain ends become self-loops of length 0 (a NULL parent: complete; a
-    parent that matches no row: broken).  Each round replaces every pointer
-    by its pointer's pointer and adds the lengths.  After enough rounds for
-    the longest possible chain, a row still not pointing at a chain end sits
-    on or behind a cycle.  Lineage is cut with ``checkpoint()`` every round.
+    A chain ends at a row with a NULL parent (complete) or with a parent that
+    matches no row (broken).  In each round every row that has not reached an end
+    takes over the pointer of the row it points at, which doubles its reach.  Rows
+    are left when a round brings none of them to an end: these sit on or behind a
+    cycle.  Each round is stored, so plans stay as short as the first one.
     """
-    spark = jurisdictions.sparkSession
     j = jurisdictions.select("osm_id", "parent_id").dropDuplicates(["osm_id"])
     ids = j.select(F.col("osm_id").alias("parent_id"), F.lit(True).alias("known"))
-    state = (
-        j.join(ids, "parent_id", "left")
-        .select(
-            "osm_id",
-            F.when(F.col("known"), F.col("parent_id")).otherwise(F.col("osm_id")).alias("anc"),
-            F.when(F.col("known"), F.lit(1)).otherwise(F.lit(0)).alias("dist"),
-            F.when(F.col("known"), F.lit(None).cast("boolean")).otherwise(F.col("parent_id").isNull()).alias("end_complete"),
-        )
-    ).checkpoint()
-    n = max(state.count(), 1)
-    for _ in range(int(math.ceil(math.log2(n))) + 2):
-        hop = state.select(F.col("osm_id").alias("anc"), F.col("anc").alias("anc2"), F.col("dist").alias("dist2"))
-        state = (
-            state.join(hop, "anc", "left")
-            .select(
-                "osm_id",
-                F.col("anc2").alias("anc"),
-                (F.col("dist") + F.col("dist2")).alias("dist"),
-                "end_complete",
-            )
-        )
-        ends = state.where(F.col("end_complete").isNotNull()).select(F.col("osm_id").alias("anc"), F.col("end_complete").alias("ec"))
-        state = state.join(ends, "anc", "left").select(
-            "osm_id", "anc", F.least(F.col("dist"), F.lit(n + 1)).alias("dist"),
-            F.coalesce(F.col("end_complete"), F.col("ec")).alias("end_complete"),
-        ).checkpoint()
-    resolved = F.col("end_complete").isNotNull()
+    known = F.col("known").isNotNull()
+    state = store(j.join(ids, "parent_id", "left").select(
+        "osm_id",
+        F.when(known, F.col("parent_id")).otherwise(F.col("osm_id")).alias("anc"),
+        F.when(known, 1).otherwise(0).cast("long").alias("dist"),
+        F.when(~known, F.col("parent_id").isNull()).alias("complete"),
+    ), "ancestors")
+    left, before = state.where("complete IS NULL").count(), None
+    while left and left != before:
+        hop = state.select(F.col("osm_id").alias("anc"), F.col("anc").alias("next"), F.col("dist").alias("more"), F.col("complete").alias("end"))
+        moved = state.where("complete IS NULL").join(hop, "anc").select("osm_id", F.col("next").alias("anc"), (F.col("dist") + F.col("more")).alias("dist"), F.col("end").alias("complete"))
+        state = store(state.where("complete IS NOT NULL").union(moved), "ancestors")
+        left, before = state.where("complete IS NULL").count(), left
+    resolved = F.col("complete").isNotNull()
     return state.select(
         "osm_id",
         F.when(resolved, F.col("anc")).alias("root_osm_id"),
         F.when(resolved, F.col("dist")).cast("int").alias("depth"),
-        F.coalesce(F.col("end_complete"), F.lit(False)).alias("complete"),
+        F.coalesce("complete", F.lit(False)).alias("complete"),
     )
 
 

@@ -122,6 +122,23 @@ def test_ancestors_with_broken_links_and_cycles(spark):
     assert got[6] == (None, None, False) and got[8] == (None, None, False) and got[9] == (None, None, False)
 
 
+def test_ancestors_of_a_broad_hierarchy_take_few_rounds(spark):
+    n = 3000
+    parent = lambda i: None if i == 0 else 0 if i < 50 else i % 49 + 1
+    df = spark.createDataFrame([(i, parent(i)) for i in range(n)], "osm_id long, parent_id long")
+    spark.sparkContext.setJobGroup("broad-hierarchy", "ancestors")
+    got = {r.osm_id: (r.root_osm_id, r.depth, r.complete) for r in ancestors(df).collect()}
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("broad-hierarchy")
+    spark.sparkContext.setJobGroup("", "")
+    assert got == {i: (0, 0 if i == 0 else 1 if i < 50 else 2, True) for i in range(n)}
+    assert len(jobs) < 40
+
+
+def test_ancestors_of_a_long_chain(spark):
+    df = spark.createDataFrame([(i, i - 1 if i else None) for i in range(37)], "osm_id long, parent_id long")
+    assert sorted(map(tuple, ancestors(df).collect())) == [(i, 0, i, True) for i in range(37)]
+
+
 def test_read_shapefile_folder(spark, tmp_path):
     (tmp_path / "a").mkdir()
     (tmp_path / "a" / "5ne.shp").write_bytes(_shp([(1.0, 2.0), (3.0, 4.0)]))
