@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions.geometry import _v
 from ..session import store
+from .spatial import materialize
 
 RATIO = 8  # a cell of the next grid spans this many on either side
 PER_CELL = 8  # segments in the cell of an average segment
@@ -89,7 +90,8 @@ def _promising(boxes: DataFrame) -> DataFrame:
     """Add ``reach``, within which the place surely has a segment, and keep the boxes that come as near."""
     acc, b, c = _v("acc"), _v("b"), _v("c")
     reach = F.expr(f"aggregate(boxes, CAST('Infinity' AS DOUBLE), ({acc}, {b}) -> least({acc}, {_reaches(b)}))")
-    return boxes.withColumn("reach", reach).withColumn("boxes", F.expr(f"filter(boxes, {c} -> {_within(c)} <= reach + {2 * TIE})"))
+    # once per place, not once per box
+    return materialize(boxes.withColumn("reach", reach)).withColumn("boxes", F.expr(f"filter(boxes, {c} -> {_within(c)} <= reach + {2 * TIE})"))
 
 
 def nearest_segments(places: DataFrame, segments: DataFrame, zero_below: float = 0.0) -> DataFrame:
