@@ -7,7 +7,8 @@ part of it.  For every block, each vector visits the grid cells that its part
 reaches, and the pairs found in any block are verified on the whole vectors.
 
 Equal vectors are compared once and counted as often as they occur.  Cells
-with many vectors are dealt out in tiles, and a tile returns how many links
+with many vectors are dealt out in tiles, which are large, since every vector is
+sent once for each tile across from it, and compared in small steps.  A tile returns how many links
 each vector has and which linked set it belongs to, never the pairs.
 """
 
@@ -28,7 +29,9 @@ from padron.operators.components import connected_components
 BLOCK_DIMS = 16
 GRID_DIMS = 2  # coordinates of a block that the grid uses
 CELL_RADII = 4  # width of a cell in search radii
-TILE = 2048
+TILE = 16384  # vectors on either side of a tile
+TILE_VALUES = 1 << 20  # and their components
+PAIRS = 1 << 18  # pairs that are compared at once
 _SLACK = 1e-9
 
 
@@ -51,11 +54,12 @@ def _cells(cosine: float, seeking: bool):
             for rows in ([batch] if len({len(v) for v in batch.column("vector")}) < 2 else (batch.slice(i, 1) for i in range(len(batch)))):
                 if not rows.num_rows:
                     continue
-                vectors = matrix(pa.chunked_array([rows.column("vector")]))
+                vectors = matrix(pa.chunked_array([rows.column("vector")])).astype(np.float64)
                 turned = vectors / np.linalg.norm(vectors, axis=1)[:, None] @ rotation(vectors.shape[1])
                 for block, (dims, budget) in enumerate(parts(vectors.shape[1], cosine)):
                     radius = budget**0.5
-                    point = turned[:, dims][:, :GRID_DIMS] / (CELL_RADII * radius)
+                    # most parts lie near 0, which is in the middle of a cell
+                    point = turned[:, dims][:, :GRID_DIMS] / (CELL_RADII * radius) + 0.5
                     reach = (1 + 1e-6) / CELL_RADII if seeking else 0.0
                     low, high = np.floor(point - reach).astype(np.int64), np.floor(point + reach).astype(np.int64)
                     for step in itertools.product((0, 1), repeat=point.shape[1]):
@@ -68,36 +72,50 @@ def _cells(cosine: float, seeking: bool):
     return run
 
 
+def _joined(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The smallest node of each node's linked set, after ``left`` and ``right`` are linked, too."""
+    while (apart := root[left] != root[right]).any():
+        left, right = root[left[apart]], root[right[apart]]
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _links(cosine: float):
     """Links between the seeking and the resident vectors of a tile, found in the first block that brings them together."""
 
     def run(seeking: pa.Table, resident: pa.Table) -> pa.Table:
         out = pd.DataFrame({"id": [], "links": [], "root": []}, dtype="int64")
         if seeking.num_rows and resident.num_rows:
-            a, b = matrix(seeking["vector"]), matrix(resident["vector"])
+            a, b = (matrix(side["vector"]).astype(np.float64) for side in (seeking, resident))
             ids, others, copies = seeking["id"].to_numpy(), resident["id"].to_numpy(), resident["copies"].to_numpy()
-            unit_a, unit_b = (v / np.linalg.norm(v, axis=1)[:, None] for v in (a, b))
+            size_a, size_b = (np.linalg.norm(v, axis=1) for v in (a, b))
             turn, block, blocks = rotation(a.shape[1]), seeking["block"][0].as_py(), parts(a.shape[1], cosine)
-            turned_a, turned_b = unit_a @ turn, unit_b @ turn
+            turned_a, turned_b = a / size_a[:, None] @ turn, b / size_b[:, None] @ turn
             dims, budget = blocks[block]
             x, y = turned_a[:, dims], turned_b[:, dims]
-            close = (x**2).sum(axis=1)[:, None] + (y**2).sum(axis=1) - 2 * x @ y.T <= budget + _SLACK
-            i, j = np.nonzero(close & (ids[:, None] != others))
-            near = lambda part, most: ((turned_a[i, part] - turned_b[j, part])**2).sum(axis=1) <= most
-            first = near(dims, budget)
-            for part, most in blocks[:block]:
-                first &= ~near(part, most)
-            i, j = i[first], j[first]
-            linked = np.einsum("ij,ij->i", a[i], b[j]) / (np.linalg.norm(a[i], axis=1) * np.linalg.norm(b[j], axis=1)) >= cosine
-            i, j = i[linked], j[linked]
-            nodes, at = np.unique(np.concatenate([ids[i], others[j]]), return_inverse=True)
-            left, right, root, before = at[:len(i)], at[len(i):], np.arange(len(nodes)), None
-            while before is None or (root != before).any():
-                before = root.copy()
-                np.minimum.at(root, left, before[right])
-                np.minimum.at(root, right, root[left])
-            links = np.bincount(left, weights=copies[j], minlength=len(nodes)).astype(np.int64)
-            out = pd.DataFrame({"id": nodes, "links": links, "root": nodes[root]})
+            square_x, square_y = (x**2).sum(axis=1), (y**2).sum(axis=1)
+            nodes, at = np.unique(np.concatenate([ids, others]), return_inverse=True)
+            links, linked_to, root = np.zeros(len(nodes), np.int64), np.zeros(len(nodes), bool), np.arange(len(nodes))
+            near = lambda i, j, part, most: ((turned_a[i, part] - turned_b[j, part])**2).sum(axis=1) <= most
+            step = max(1, PAIRS // len(b))
+            for start in range(0, len(a), step):
+                rows = slice(start, start + step)
+                close = square_x[rows, None] + square_y - 2 * x[rows] @ y.T <= budget + _SLACK
+                i, j = np.nonzero(close & (ids[rows, None] != others))
+                i += start
+                first = near(i, j, dims, budget)
+                for part, most in blocks[:block]:
+                    first &= ~near(i, j, part, most)
+                i, j = i[first], j[first]
+                linked = np.einsum("ij,ij->i", a[i], b[j]) / (size_a[i] * size_b[j]) >= cosine
+                i, j = i[linked], j[linked]
+                left, right = at[i], at[len(ids) + j]
+                np.add.at(links, left, copies[j])
+                linked_to[left] = linked_to[right] = True
+                root = _joined(root, left, right)
+            out = pd.DataFrame({"id": nodes, "links": links, "root": nodes[root]})[linked_to]
         return pa.Table.from_pandas(out, preserve_index=False)
 
     return run
@@ -117,12 +135,14 @@ def near_duplicate_vectors(table: DataFrame, cosine: float = 0.93, id_col: str =
     rows = stored(usable_vectors(table, id_col, vector_col, label).where("label is not null").select("*", *same), "vectors")
     classes = stored(rows.groupBy("same", "too").agg(F.min("id").alias("first"), F.count("*").alias("copies")), "vector-classes")
     heads = rows.join(classes.withColumnRenamed("first", "id"), ["id", "same", "too"]).select("id", "copies", "label", "vector")
-    heads = stored(heads.dropDuplicates(["id", "label", "vector"]), "vector-heads")
+    # single-precision vectors travel as they came; every sum is in double precision
+    kind = "array<float>" if table.select(vector_col).dtypes[0][1] == "array<float>" else "array<double>"
+    heads = stored(heads.dropDuplicates(["id", "label", "vector"]).withColumn("vector", F.col("vector").cast(kind)), "vector-heads")
 
-    schema = "id long, copies long, label string, vector array<double>, block int, cell string"
+    schema = f"id long, copies long, label string, vector {kind}, block int, cell string"
     key = F.xxhash64("label", F.size("vector"), "block", "cell").alias("key")
     seeking, resident = (heads.mapInArrow(_cells(cosine, s), schema).select("*", key) for s in (True, False))
-    sizes = [side.select("key").groupBy("key").agg(F.ceil(F.count("*") / TILE).cast("int").alias(name)) for side, name in ((seeking, "rows"), (resident, "columns"))]
+    sizes = [side.select("key", F.size("vector").alias("n")).groupBy("key").agg(F.ceil(F.greatest(F.count("*") / TILE, F.sum("n") / TILE_VALUES)).cast("int").alias(name)) for side, name in ((seeking, "rows"), (resident, "columns"))]
     tiles = stored(sizes[0].join(sizes[1], "key"), "tiles")
     own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))

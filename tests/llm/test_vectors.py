@@ -1,6 +1,7 @@
 """Vector operators against comparisons of all pairs."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from padron.llm import near_vectors, neighbours
@@ -40,6 +41,13 @@ def test_links_match_all_pairs(spark, tile, monkeypatch):
     assert linked.sum() > 300
 
 
+def test_vectors_are_sent_to_few_cells():
+    vectors = np.random.default_rng(12).normal(size=(1000, 64)).astype(np.float32)
+    rows = pa.table({"id": range(1000), "copies": [1] * 1000, "label": ["1"] * 1000, "vector": pa.array(list(vectors), pa.list_(pa.float32()))})
+    sent = sum(b.num_rows for b in near_vectors._cells(0.93, seeking=True)(rows.to_batches()))
+    assert sent <= 2.5 * 1000 * len(near_vectors.parts(64, 0.93))
+
+
 def test_neighbours_against_all_distances(spark):
     vectors = made_up_vectors(np.random.default_rng(10), 900)
     rows = neighbours.nearest_neighbours(table(spark, [*vectors, *ODD], [0] * (len(vectors) + len(ODD))), "id % 20 = 0").collect()
