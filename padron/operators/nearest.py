@@ -94,6 +94,15 @@ def _promising(boxes: DataFrame) -> DataFrame:
     return materialize(boxes.withColumn("reach", reach)).withColumn("boxes", F.expr(f"filter(boxes, {c} -> {_within(c)} <= reach + {2 * TIE})"))
 
 
+def _promising_in(places: DataFrame, grid: DataFrame) -> DataFrame:
+    """The promising boxes of all cells ``cx, cy`` that a place looks at, as ``x, y, boxes, reach``.
+
+    Each cell is thinned out before the cells of a place come together, so few boxes travel.
+    """
+    cells = _promising(places.join(grid.select("cx", "cy", "boxes"), ["cx", "cy"]).select("x", "y", "boxes"))
+    return _promising(cells.groupBy("x", "y").agg(F.flatten(F.collect_list("boxes")).alias("boxes")))
+
+
 def nearest_segments(places: DataFrame, segments: DataFrame, zero_below: float = 0.0) -> DataFrame:
     """For each distinct place ``x, y`` the nearest of ``segments`` (``key, x1, y1, x2, y2``), as ``x, y, key, distance``.
 
@@ -115,9 +124,8 @@ def nearest_segments(places: DataFrame, segments: DataFrame, zero_below: float =
         corner = lambda axis: F.floor(F.col(axis) / width - 0.5).cast("long")
         around = waiting.select("x", "y", F.explode(F.sequence(corner("x"), corner("x") + 1)).alias("cx"), corner("y").alias("low"))
         around = around.select("x", "y", "cx", F.explode(F.expr("sequence(low, low + 1)")).alias("cy"))
-        seen = around.join(grid.select("cx", "cy", "boxes"), ["cx", "cy"]).groupBy("x", "y").agg(F.flatten(F.collect_list("boxes")).alias("boxes"))
         # a segment may reach out of its cell by half its piece's length
-        sure = store(_promising(seen).where(F.col("reach") + 2 * TIE <= width / 2 - size / 2), "settled_places")
+        sure = store(_promising_in(around, grid).where(F.col("reach") + 2 * TIE <= width / 2 - size / 2), "settled_places")
         settled.append(sure.select("x", "y", "boxes"))
         waiting = store(waiting.join(sure, ["x", "y"], "left_anti"), "waiting_places")
         if waiting.isEmpty():
@@ -132,8 +140,7 @@ def nearest_segments(places: DataFrame, segments: DataFrame, zero_below: float =
         here = [s for s in (settled[level], pairs) if s is not None]
         here = reduce(DataFrame.union, here).select("x", "y", F.explode("boxes").alias("box")).select("x", "y", "box.cx", "box.cy")
         if level:
-            inner = here.join(grids[level - 1].select("cx", "cy", "boxes"), ["cx", "cy"]).groupBy("x", "y").agg(F.flatten(F.collect_list("boxes")).alias("boxes"))
-            pairs = _promising(inner).select("x", "y", "boxes")
+            pairs = _promising_in(here, grids[level - 1]).select("x", "y", "boxes")
         else:
             pairs = here
     distance = segment_distance(*map(F.col, ("x", "y", "x1", "y1", "x2", "y2")))
