@@ -4,7 +4,8 @@ A labelled good document is preferred to a labelled poor one.  The chance of
 that preference is the logistic function of the difference of both scores, and
 a score is linear in a few dense features of the text, so the weights are fitted
 by logistic loss on feature differences.  The threshold is a quantile of the
-labelled documents' scores: as many lie below it as are labelled poor.
+labelled documents' scores: as many lie below it as are labelled poor.  Every
+labelled document takes part in the pairs, the features' knots and the threshold.
 """
 
 from __future__ import annotations
@@ -18,18 +19,21 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from padron.llm.running import running_totals
 from padron.llm.storage import bound_batches, stored
 
-ROWS_PER_CLASS = 4000
 PARTNERS = 12  # good documents that each poor one is compared with, and the other way round
+PAIRS = 100_000  # with more labelled documents than a twelfth of this, fewer partners each give as many pairs; all have one at least
 KNOTS = [0.02, 0.15, 0.5, 0.85, 0.98]  # quantiles at which a feature's slope may change
 THRESHOLD = 0.7  # score at the cut between poor and good
 MARGIN = 0.02  # share of either class that may lie on the wrong side of the cut without moving it
 PENALTY = 0.001
+STEPS = 1000  # evenly spaced quantiles that describe the scores of a class
+ACCURACY = 100_000  # a quantile is off by at most one row in so many
 
 _ENDS, _COMMON = b".!?", b".,;:!?'\"()-"
 _LETTERS = np.array([chr(b).isalpha() for b in range(128)] + [False] * 128)
@@ -114,60 +118,72 @@ class QualityModel:
 def preference_pairs(rows: DataFrame, partners: int = PARTNERS) -> DataFrame:
     """Pairs ``good, poor`` of feature vectors: each row of a class with ``partners`` rows of the other.
 
-    ``rows`` has ``id, label, features`` and is a bounded sample.
+    ``rows`` has ``id, label, features``.  The column ``first`` tells which row
+    looked for the other: 1 for the good one, 0 for the poor one.
     """
-    order = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")) - 1
-    placed = rows.select("label", "features", order.alias("place"))
-    sizes = {r.label: r["count"] for r in placed.groupBy("label").count().collect()}
+    sizes = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
+    numbered = running_totals(rows.select("id", "label", "features", F.xxhash64("id").alias("turn"), F.lit(1).alias("one")), ["turn", "id"], {"place": "one"}, group="label")
+    placed = stored(numbered.select("label", "features", "place"), "numbered-features")
     sides = []
     for label, name in ((0, "poor"), (1, "good")):
         other = "good" if name == "poor" else "poor"
         mine = placed.where(F.col("label") == label).select(F.col("features").alias(name), F.explode(F.sequence(F.lit(0), F.lit(partners - 1))).alias("turn"), "place")
-        partner = F.pmod(F.xxhash64("place", "turn", F.lit(label)), F.lit(sizes[1 - label])).cast("int")
+        partner = F.pmod(F.xxhash64("place", "turn", F.lit(label)), F.lit(sizes[1 - label]))
         theirs = placed.where(F.col("label") == 1 - label).select(F.col("features").alias(other), F.col("place").alias("partner"))
-        sides.append(mine.withColumn("partner", partner).join(theirs, "partner").select("good", "poor"))
+        sides.append(mine.withColumn("partner", partner).join(theirs, "partner").select("good", "poor", F.lit(label).alias("first")))
     return sides[0].union(sides[1])
 
 
-def train_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
-                        per_class: int = ROWS_PER_CLASS) -> QualityModel:
+def _matrix(rows: pa.Array) -> np.ndarray:
+    return rows.flatten().to_numpy(zero_copy_only=False).reshape(-1, FEATURES)
+
+
+def train_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> QualityModel:
     """Learn to rank the documents that ``labels`` marks 1 (good) above those it marks 0 (poor); other labels are left out.
 
-    At most about ``per_class`` documents of each label are used, chosen by a
-    hash of their id.  If only one label occurs, every text gets that label as
-    its score; without labels it gets 1.
+    All labelled documents are used.  If only one label occurs, every text gets
+    that label as its score; without labels it gets 1.
     """
     labels = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
     totals = {r.label: r["count"] for r in labels.groupBy("label").count().collect()}
     if len(totals) < 2:
         return QualityModel(float(min(totals, default=1)))
-    share = {y: min(1.0, per_class / n) for y, n in totals.items()}
-    limit = F.when(F.col("label") == 1, share[1]).otherwise(share[0])
-    chosen = labels.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < limit * 1_000_000)
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     bound_batches(docs.sparkSession)
-    rows = texts.join(F.broadcast(chosen), "id").select("id", "label", "text")  # at most about twice per_class labels
-    rows = stored(rows.repartition(docs.sparkSession.sparkContext.defaultParallelism).select("id", "label", _features("text").alias("features")), "quality-features")
-    sample = rows.select("label", "features").collect()
-    found, label = np.array([r.features for r in sample]).reshape(-1, FEATURES), np.array([r.label for r in sample])
-    if len({*label.tolist()}) < 2:
+    # features are taken before the join, so that no text is sent between tasks
+    found = docs.select(F.col(id_col).alias("id"), _features(F.coalesce(F.col(text_col), F.lit(""))).alias("features"))
+    rows = stored(found.join(labels, "id").select("id", "label", "features"), "quality-features")
+    sizes = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
+    if len(sizes) < 2:
         return QualityModel(totals[1] / (totals[0] + totals[1]))
 
-    knots = np.concatenate([found.min(axis=0)[None], np.quantile(found, KNOTS, axis=0), found.max(axis=0)[None]])
+    feature = [F.col("features")[i] for i in range(FEATURES)]
+    places = [F.concat(F.array(F.min(x)), F.percentile_approx(x, KNOTS, ACCURACY), F.array(F.max(x))) for x in feature]
+    knots = np.array(rows.agg(F.array(*places)).first()[0]).T
     shared = docs.sparkSession.sparkContext.broadcast(knots)
 
     @F.arrow_udf("array<double>")
     def difference(good: pa.Array, poor: pa.Array) -> pa.Array:
-        good, poor = (basis(np.array(side.to_pylist(), dtype=float).reshape(-1, FEATURES), shared.value) for side in (good, poor))
-        return pa.array(list(good - poor), pa.list_(pa.float64()))
-
-    pairs = preference_pairs(rows).select(difference("good", "poor").alias("d"))
-    won = pairs.select(F.lit(1.0).alias("label"), array_to_vector("d").alias("features"))
-    lost = pairs.select(F.lit(0.0).alias("label"), array_to_vector(F.transform("d", lambda x: -x)).alias("features"))
-    fitted = LogisticRegression(fitIntercept=False, standardization=False, regParam=PENALTY, maxIter=100).fit(stored(won.union(lost), "preference-pairs"))
-
+        found = basis(_matrix(good), shared.value) - basis(_matrix(poor), shared.value)
+        return pa.ListArray.from_arrays(np.arange(len(found) + 1, dtype=np.int32) * found.shape[1], found.ravel())
+
+    # a pair counts the same from either end, so each is given once, as won (1) or as lost (0)
+    pairs = preference_pairs(rows, min(PARTNERS, math.ceil(PAIRS / sum(sizes.values()))))
+    signed = F.transform(difference("good", "poor"), lambda x: x * (2 * F.col("first") - 1))
+    compared = pairs.select(F.col("first").cast("double").alias("label"), array_to_vector(signed).alias("features"))
+    fitted = LogisticRegression(fitIntercept=False, standardization=False, regParam=PENALTY, maxIter=100).fit(stored(compared, "preference-pairs"))
     model = QualityModel(0.0, knots, fitted.coefficients.toArray())
-    model.cut = quantile_cut(model.raw(found), label, {y: totals[y] / (label == y).sum() for y in totals})
+    weights = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.arrow_udf("double")
+    def raw(rows: pa.Array) -> pa.Array:
+        return pa.array(weights.value.raw(_matrix(rows)), pa.float64())
+
+    scores = rows.select("label", raw("features").alias("score"))
+    steps = {y: min(n, STEPS) for y, n in sizes.items()}
+    spread = [F.percentile_approx(F.when(F.col("label") == y, F.col("score")), [(i + 0.5) / steps[y] for i in range(steps[y])], ACCURACY) for y in (0, 1)]
+    poor, good = scores.agg(*(q.alias(f"class {y}") for y, q in enumerate(spread))).first()
+    label = np.repeat([0, 1], [len(poor), len(good)])
+    model.cut = quantile_cut(np.array(poor + good), label, {y: totals[y] / steps[y] for y in totals})
     return model
 
 

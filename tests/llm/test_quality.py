@@ -33,6 +33,14 @@ def test_unseen_texts_are_ranked_and_cut(spark):
     assert found[902] < Q.THRESHOLD
 
 
+def test_every_labelled_text_counts(spark):
+    short = spark.range(12_000).selectExpr("id as doc_id", "repeat('some words ', int(2 + id % 9)) as text", "int(id % 2) as quality")
+    longest = spark.range(12_000, 12_010).selectExpr("id as doc_id", "repeat('some words ', int(id - 11900)) as text", "1 as quality")
+    table = short.union(longest)
+    model = Q.train_quality_model(table.select("doc_id", "text"), table.select("doc_id", "quality"))
+    assert np.isclose(model.knots[0][0], np.log(4)) and np.isclose(model.knots[-1][0], np.log(218))
+
+
 def test_one_or_no_label(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     for labels, score in (([(1, 0)], 0.0), ([(1, 1), (2, 1)], 1.0), ([(1, None)], 1.0)):
