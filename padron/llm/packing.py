@@ -20,12 +20,14 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import tiktoken
 import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from padron.llm.running import running_totals
 from padron.llm.storage import bound_batches, stored
@@ -62,9 +64,19 @@ def token_ids(text: str, spec: str) -> np.ndarray:
         return np.array(_steady_encoder(spec).encode(text, add_special_tokens=False).ids, dtype=np.uint32)
 
 
+def narrow(ids: np.ndarray) -> bytes:
+    """Ids in two bytes each if all of them fit, else in four."""
+    return ids.astype("<u2" if ids.max() < 1 << 16 else "<u4").tobytes()
+
+
+@F.pandas_udf(ArrayType(IntegerType()))
+def _wide(packed: pd.Series, length: pd.Series) -> pd.Series:
+    return pd.Series([np.frombuffer(p, f"<u{len(p) // n}").astype(np.int32) for p, n in zip(packed, length, strict=True)])
+
+
 def _pieces(spec: str, capacity: int, end_id: int, with_ids: bool):
-    names = ["id", "piece", "start", "length", "ids_crc32", "piece_no", *["input_ids"] * with_ids]
-    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
+    names = ["id", "piece", "start", "length", "ids_crc32", "piece_no", *["packed_ids"] * with_ids]
+    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
@@ -76,7 +88,7 @@ def _pieces(spec: str, capacity: int, end_id: int, with_ids: bool):
                 ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
                 for piece, end in enumerate(ends):
                     part = ids[max(0, end - capacity) if piece else 0:end]
-                    rows.append((key, piece, end - len(part), len(part), zlib.crc32(part.tobytes()), next(piece_no), *[part.astype(np.int32)] * with_ids))
+                    rows.append((key, piece, end - len(part), len(part), zlib.crc32(part.tobytes()), next(piece_no), *[narrow(part)] * with_ids))
                 held += len(ids)
                 if held > _BATCH_TOKENS:
                     yield pack()
@@ -140,10 +152,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
     the end token.  Other columns of ``docs`` are not read.
 
     Only the number of pieces per length, at most ``capacity`` figures, comes
-    to the driver, and the recipes made of them are as few.
+    to the driver, and the recipes made of them are as few.  Token ids travel
+    once, packed as narrowly as they fit.
     """
     bound_batches(docs.sparkSession)
-    schema = "id long, piece int, start long, length long, ids_crc32 long, piece_no long" + ", input_ids array<int>" * with_ids
+    schema = "id long, piece int, start long, length long, ids_crc32 long, piece_no long" + ", packed_ids binary" * with_ids
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     pieces = stored(texts.mapInArrow(_pieces(tokenizer, capacity, end_id, with_ids), schema), "pieces")
     supply = {r.length: r["count"] for r in pieces.groupBy("length").count().collect()}
@@ -166,5 +179,5 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
                           F.expr("first_sequence + (rank - low) div copies").alias("sequence_id"),
                           F.expr("first_offset + (rank - low) % copies * length").alias("offset"))
     if with_ids:
-        placed = placed.join(pieces.select("piece_no", "input_ids"), "piece_no")
+        placed = placed.join(pieces.select("piece_no", "packed_ids"), "piece_no").withColumn("input_ids", _wide("packed_ids", "length")).drop("packed_ids")
     return placed.drop("piece_no").withColumnRenamed("id", id_col)

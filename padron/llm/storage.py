@@ -14,11 +14,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     The copy lies below the folder that ``spark.checkpoint.dir`` names, in a
     folder of its own, so its lineage is cut and later steps read only the
-    columns they need.
+    columns they need.  Zstandard makes copies of texts about a third smaller
+    than Spark's usual compression.
     """
     spark = df.sparkSession
     path = work_dir(spark, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -8,7 +8,8 @@ import pytest
 from helpers import DOCS, documents
 from tokenizers import Tokenizer
 
-from padron.llm.packing import encoder, fullest, pack_documents, recipes, token_ids
+from padron.llm.packing import encoder, fullest, narrow, pack_documents, recipes, token_ids
+from padron.llm.storage import stored
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -59,6 +60,22 @@ def test_every_token_has_one_place_in_a_full_sequence(spark, spec):
     assert len(by_sequence) <= -(-sum(r.length for r in rows) // 64) + 2
 
 
+def test_token_ids_take_two_bytes_where_they_fit():
+    assert narrow(np.array([2, 65_535], "<u4")) == b"\x02\x00\xff\xff"
+    assert narrow(np.array([2, 65_536], "<u4")) == b"\x02\x00\x00\x00\x00\x00\x01\x00"
+
+
+def test_ids_above_two_bytes_come_back_whole(spark, spec):
+    rows = pack_documents(documents(spark, ["one two", "", None]), spec, end_id=70_000, with_ids=True).collect()
+    own = Tokenizer.from_file(FILE)
+    assert sorted((r.doc_id, r.input_ids) for r in rows) == [(0, [*own.encode("one two", add_special_tokens=False).ids, 70_000]), (1, [70_000]), (2, [70_000])]
+
+
+def test_stored_texts_are_compressed_well(spark):
+    table = stored(documents(spark, ["one two"]), "texts")
+    assert all(name.endswith(".zstd.parquet") for name in table.inputFiles()) and [r.text for r in table.collect()] == ["one two"]
+
+
 def test_fullest_combination_against_brute_force():
     rng = random.Random(3)
     for _ in range(200):
