@@ -9,9 +9,9 @@ Spark.  Both joins here turn it into a hash join on an integer grid cell:
   its left side -- exactly the edges a rightward ray from a point in that cell
   can cross.  A point joins one index row per grid level in use.  The index is
   built from the fixed area table, so it is broadcast when its measured size is
-  under ``padron.index.broadcastMaxBytes``; otherwise both sides shuffle on the
-  cell and adaptive execution splits hot cells (a capital city holds a large
-  share of all points).
+  under ``padron.index.broadcastMaxBytes``; grid levels beyond it shuffle both
+  sides on the cell, and adaptive execution splits hot cells (a capital city
+  holds a large share of all points).
 * :func:`polygon_pairs` (polygon overlay).  Envelopes are exploded to cells,
   equi-joined, and each pair is kept only in the cell holding the lower-left
   corner of the envelopes' intersection, so no distinct is needed.  Overlap
@@ -21,9 +21,11 @@ Spark.  Both joins here turn it into a hash join on an integer grid cell:
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions import geometry as G
 from ..session import conf_int, store
@@ -91,6 +93,7 @@ def build_area_index(areas: DataFrame, key_cols: list[str], geom_col: str = "geo
     xmax, ymax, edges)`` for one part of one area: ``k`` holds the key columns
     in sort order (the caller puts its preference first, e.g. "cp NULL last,
     then gid") and each edge carries its ring number ``r`` (0 for the shell).
+    Candidates stand in the order of their keys.
     """
     keys = F.struct(*[F.col(c) for c in key_cols]).alias("k")
     parts = areas.select(keys, F.explode(F.col(geom_col)).alias("part")).where(F.size("part") > 0)
@@ -110,33 +113,49 @@ def build_area_index(areas: DataFrame, key_cols: list[str], geom_col: str = "geo
         F.col("k"), F.col("env.xmin").alias("xmin"), F.col("env.ymin").alias("ymin"),
         F.col("env.xmax").alias("xmax"), F.col("env.ymax").alias("ymax"), edges.alias("edges"),
     )
-    return cells.groupBy("level", "cx", "cy").agg(F.collect_list(cand).alias("cands"))
+    return cells.groupBy("level", "cx", "cy").agg(F.sort_array(F.collect_list(cand)).alias("cands"))
+
+
+def _contains_sql(pt: str, c: str) -> str:
+    return (f"{pt}.x >= {c}.xmin AND {pt}.x <= {c}.xmax AND {pt}.y >= {c}.ymin AND {pt}.y <= {c}.ymax "
+            f"AND {G.strictly_inside_sql(f'{pt}.x', f'{pt}.y', f'{c}.edges')}")
 
 
 def member_hits_sql(pt: str, cands: str) -> str:
     """Keys of the candidates strictly containing one point, in candidate order, without repeats."""
     c, h = G._v("c"), G._v("h")
-    test = (f"{pt}.x >= {c}.xmin AND {pt}.x <= {c}.xmax AND {pt}.y >= {c}.ymin AND {pt}.y <= {c}.ymax "
-            f"AND {G.strictly_inside_sql(f'{pt}.x', f'{pt}.y', f'{c}.edges')}")
-    return f"array_distinct(transform(filter({cands}, {c} -> {test}), {h} -> {h}.k))"
+    return f"array_distinct(transform(filter({cands}, {c} -> {_contains_sql(pt, c)}), {h} -> {h}.k))"
 
 
-def with_candidates(points: DataFrame, point: str, index: DataFrame) -> DataFrame:
-    """Add ``cands``, the areas of a stored index that may contain the SQL expression ``point``; one lookup per level in use."""
+def first_hit_sql(pt: str, cands: str) -> str:
+    """Key of the first candidate strictly containing one point, or NULL; later ones are not tested."""
+    acc, c = G._v("acc"), G._v("c")
+    return f"aggregate({cands}, get({cands}, -1).k, ({acc}, {c}) -> CASE WHEN {acc} IS NOT NULL THEN {acc} WHEN {_contains_sql(pt, c)} THEN {c}.k END)"
+
+
+def with_candidates(points: DataFrame, point: str, index: DataFrame, keep: Callable[[str, str], str] = lambda point, cands: cands,
+                    merge: Callable[[Column], Column] = lambda levels: F.flatten(F.array_compact(levels))) -> DataFrame:
+    """Add ``cands``, the areas of a stored index that may contain the SQL expression ``point``; one lookup per level in use.
+
+    ``keep`` gives the SQL for what stays of each level's candidates.  It is
+    applied right after the lookup, so no outlines travel to the next one.
+    ``merge`` makes ``cands`` of the array of what stayed.
+    """
     acc, c = G._v("acc"), G._v("c")
     size = F.expr(f"size(cands) * 64 + aggregate(cands, 0L, ({acc}, {c}) -> {acc} + size({c}.edges)) * 40")
-    levels = index.groupBy("level").agg(F.sum(size).alias("bytes")).orderBy("level").collect()
-    limit = conf_int(points.sparkSession, BROADCAST_KEY, DEFAULT_BROADCAST_BYTES)
-    small = sum(r["bytes"] for r in levels) <= limit
+    levels = index.groupBy("level").agg(F.sum(size).alias("bytes")).orderBy("bytes", "level").collect()
+    room = conf_int(points.sparkSession, BROADCAST_KEY, DEFAULT_BROADCAST_BYTES)
     names = []
-    for i, level in enumerate(r["level"] for r in levels):
-        cells = index.where(F.col("level") == level).select(F.col("cx").alias("_cx"), F.col("cy").alias("_cy"), F.col("cands").alias(f"_cands{i}"))
+    for i, (level, used) in enumerate(levels):
+        room -= used
+        cells = index.where(F.col("level") == level).select(F.col("cx").alias("_cx"), F.col("cy").alias("_cy"), F.col("cands").alias("_cands"))
         width = repr(4.0 ** level)
         points = points.withColumns({"_cx": F.expr(f"CAST(floor({point}.x / {width}D) AS BIGINT)"), "_cy": F.expr(f"CAST(floor({point}.y / {width}D) AS BIGINT)")})
-        points = points.join(F.broadcast(cells) if small else cells, ["_cx", "_cy"], "left").drop("_cx", "_cy")
+        points = points.join(F.broadcast(cells) if room >= 0 else cells, ["_cx", "_cy"], "left")
+        points = points.withColumn(f"_cands{i}", F.expr(keep(point, "_cands"))).drop("_cx", "_cy", "_cands")
         names.append(f"_cands{i}")
-    every = F.flatten(F.array_compact(F.array(*names))) if names else F.array().cast(index.schema["cands"].dataType)
-    return points.withColumn("cands", every).drop(*names)
+    none = index.select(F.expr(keep("CAST(NULL AS STRUCT<x: DOUBLE, y: DOUBLE>)", "cands")).alias("c")).schema["c"].dataType
+    return points.withColumn("cands", merge(F.array(*names) if names else F.array().cast(T.ArrayType(none)))).drop(*names)
 
 
 def stored_index(areas: DataFrame, key_cols: list[str], geom_col: str = "geom") -> DataFrame:
@@ -144,7 +163,7 @@ def stored_index(areas: DataFrame, key_cols: list[str], geom_col: str = "geom")
 
 
 def area_hits(points: DataFrame, areas: DataFrame, id_col: str, geom_col: str, key_cols: list[str],
-              area_geom_col: str = "geom", index: DataFrame | None = None) -> DataFrame:
+              area_geom_col: str = "geom", index: DataFrame | None = None, first_only: bool = False) -> DataFrame:
     """Per point row: ``hits``, the sorted array of area keys strictly containing it.
 
     ``points`` carries ``id_col`` and a multipoint ``geom_col``; every input
@@ -152,21 +171,26 @@ def area_hits(points: DataFrame, areas: DataFrame, id_col: str, geom_col: str, k
     multipoint is contained when it has a member and all members are.  Rows
     with at most one member (nearly all) are looked up as they are; the others
     are exploded, looked up per member and intersected with a small aggregate.
-    ``index`` may hold the stored index of the areas.
+    ``index`` may hold the stored index of the areas.  With ``first_only`` just
+    the first of the ``hits`` is sure to be there, and NULL may stand for none.
     """
     index = stored_index(areas, key_cols, area_geom_col) if index is None else index
     points = materialize(spread_few_files(points))
     g = f"`{geom_col}`"
-    hits = lambda pt: F.expr(f"array_sort({member_hits_sql(pt, 'cands')})")
+    every = F.array_sort(F.array_distinct("cands"))
     single = F.expr(f"coalesce(size({g}) <= 1, true)")
 
     fast = points.where(single).withColumn("_pt", F.expr(f"get({g}, 0)"))
-    fast = with_candidates(fast, "_pt", index).withColumn("hits", F.coalesce(hits("_pt"), F.array())).drop("_pt", "cands")
+    if first_only:
+        fast = with_candidates(fast, "_pt", index, first_hit_sql, F.array_min).withColumn("hits", F.array("cands"))
+    else:
+        fast = with_candidates(fast, "_pt", index, member_hits_sql).withColumn("hits", every)
+    fast = fast.drop("_pt", "cands")
 
     slow = points.where(~single)
     row = F.struct(*[F.col(f"`{c}`") for c in slow.columns]).alias("_row")
     members = slow.select(row, F.col(id_col).alias("_pid"), F.explode(geom_col).alias("_pt"))
-    members = with_candidates(members, "_pt", index).withColumn("_h", hits("_pt"))
+    members = with_candidates(members, "_pt", index, member_hits_sql).withColumn("_h", every)
     a2, h2 = G._v("a"), G._v("h")
     slow = (
         members.groupBy("_pid").agg(F.first("_row").alias("_row"), F.collect_list("_h").alias("_hs"))
@@ -178,7 +202,7 @@ def area_hits(points: DataFrame, areas: DataFrame, id_col: str, geom_col: str, k
 def locate_points(points: DataFrame, areas: DataFrame, id_col: str, geom_col: str, key_cols: list[str],
                   area_geom_col: str = "geom", index: DataFrame | None = None) -> DataFrame:
     """Left join of points to the first containing area in key order: adds ``hit`` (a key struct or NULL)."""
-    df = area_hits(points, areas, id_col, geom_col, key_cols, area_geom_col, index)
+    df = area_hits(points, areas, id_col, geom_col, key_cols, area_geom_col, index, first_only=True)
     return df.withColumn("hit", F.try_element_at(F.col("hits"), F.lit(1))).drop("hits")
 
 
