@@ -84,11 +84,13 @@ def stream_validate(spark: SparkSession, source: str, schema: T.StructType, labe
 # ---------------------------------------------------------------------------
 
 def csv_handler(postal: DataFrame, out: str) -> Callable[[DataFrame, int], None]:
-    """Parse, quarantine and geocode each micro-batch of whole CSV files."""
+    """Parse, quarantine and geocode each micro-batch of whole CSV files; the fixed postal areas are indexed once."""
+    index = stored_index(C.area_layer(postal), C.AREA_KEYS)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = store(C.parse_lines(batch), "parsed_lines")
         write_attempt(C.quarantine(parsed), out + "/quarantine", batch_key(batch_id))
-        write_attempt(C.geocode(C.loaded_records(parsed), postal), out + "/records", batch_key(batch_id))
+        write_attempt(C.geocode(C.loaded_records(parsed), postal, index), out + "/records", batch_key(batch_id))
     return handle
 
 
