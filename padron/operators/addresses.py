@@ -62,18 +62,21 @@ def validate(staged: DataFrame, labelled: DataFrame, index: DataFrame | None = N
     )
 
 
+def with_degrees(staged: DataFrame) -> DataFrame:
+    """Add ``latitude`` and ``longitude`` of the address's one point."""
+    staged = staged.withColumn("_pt", G.single_point("geom"))
+    staged = staged.withColumn("_deg", P.to_degrees(F.col("_pt.x"), F.col("_pt.y")))
+    return staged.withColumns({"latitude": F.col("_deg.lat"), "longitude": F.col("_deg.lon")}).drop("_pt", "_deg")
+
+
 def final_projection(validated: DataFrame) -> DataFrame:
     """The exported columns: gid, estado, cidade, via, hnum, nsvia, latitude, longitude, postcode."""
-    staged = validated.withColumn("_pt", G.single_point("geom"))
-    staged = staged.withColumn("_deg", P.to_degrees(F.col("_pt.x"), F.col("_pt.y")))
-    deg = F.col("_deg")
-    return staged.select(
+    return with_degrees(validated).select(
         "gid",
         F.col("estado_name").alias("estado"),
         F.col("municipio_name").alias("cidade"),
         "via", "hnum", "nsvia",
-        deg["lat"].alias("latitude"),
-        deg["lon"].alias("longitude"),
+        "latitude", "longitude",
         F.coalesce(F.col("postcode_validado"), F.col("postcode_original")).alias("postcode"),
     )
 

@@ -378,9 +378,7 @@ def consolidate_address_sources(spark: SparkSession, base: str) -> DataFrame:
     own = lambda postcode, estado, cidade: F.struct(*(F.col(v).alias(c) if v else F.lit(None).cast("string").alias(c)
                                                       for c, v in zip(PRODUCT_VALUES, (postcode, estado, cidade), strict=True))).alias("own")
 
-    staged = staging_table(spark, base)
-    degrees = A.final_projection(staged.select("*", *(F.lit(None).cast("string").alias(c) for c in ("postcode_validado", "estado_name", "municipio_name"))))
-    points = staged.select("gid", "geom", "postcode_original").join(degrees.drop("postcode"), "gid").select(
+    points = A.with_degrees(staging_table(spark, base)).select(
         F.lit("points").alias("source"), F.col("gid").cast("string").alias("source_id"), *columns[2:], own("postcode_original", None, None), "geom")
 
     at = F.when(F.col("x").isNotNull(), F.array(F.struct("x", "y")))
